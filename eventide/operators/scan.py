@@ -215,3 +215,26 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, value: str,
     first = df.groupBy(*keys).agg(
         F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))["v"].alias(out))
     return first
+
+
+def smallest_at_or_above(values: DataFrame, value: str, thresholds: DataFrame,
+                         threshold: str, out: str,
+                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """For each distinct ``threshold``, the smallest ``value`` that is at or
+    above it (null if none): an as-of lookup done as one ordered scan.
+
+    Values and thresholds are merged and scanned in descending order with a
+    running minimum over values; a value sorts before an equal threshold.
+    The scan is the bucketed global scan, so no task sees more than one
+    bucket of the merged data.
+    """
+    merged = (values.select(F.col(value).cast("long").alias("_v"), F.lit(0).alias("_kind"))
+              .distinct()
+              .unionByName(thresholds.select(F.col(threshold).cast("long").alias("_v"),
+                                             F.lit(1).alias("_kind")).distinct())
+              .withColumn("_neg", -F.col("_v")))
+    scanned = global_running(merged, ["_neg", "_kind"],
+                             {"_best": ("min", F.when(F.col("_kind") == 0, F.col("_v")))},
+                             rows_per_bucket=rows_per_bucket)
+    return scanned.where(F.col("_kind") == 1).select(F.col("_v").alias(threshold),
+                                                     F.col("_best").alias(out))

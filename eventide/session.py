@@ -64,3 +64,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventide`` importable in Python workers (pandas UDFs,
+    ``mapInPandas``, stateful functions) by zipping it once per session into
+    the shared checkpoint root and adding it with ``addPyFile``."""
+    import zipfile
+
+    if spark.conf.get("eventide.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = run_folder(spark, "pyfiles").replace("file:", "", 1)
+    archive = os.path.join(folder, "eventide.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("eventide.shipped", "true")
