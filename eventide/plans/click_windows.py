@@ -306,9 +306,12 @@ def periodic_user_views_job(spark: SparkSession, base: str, period_ms: int = 100
     """Every ``period_ms`` from a user's first click, the user's cumulative
     click count, including idle periods, up to the last event time.
 
-    Each click is counted at the first tick at or after it; per-tick counts
-    are pre-aggregated and a running sum over the user's ticks finishes the
-    job.  A user's tick count is bounded by the time span, not by the data.
+    Each click is counted at the first tick at or after it.  A running sum
+    runs only over the ticks where a user's count changes (at most one row
+    per click, and per user at most the number of ticks, which the time
+    span bounds); each constant stretch of ticks is then expanded with
+    ``sequence``, so the large tick-level output is generated in place and
+    never shuffled or sorted.
     """
     from pyspark.sql import Window
 
@@ -317,18 +320,34 @@ def periodic_user_views_job(spark: SparkSession, base: str, period_ms: int = 100
     if horizon is None:
         return spark.createDataFrame([], "user_name string, tick long, views long")
     h = F.lit(int(horizon))
-    first = first_per_key(c, ["user_name"], "seq", "ts", "f")
-    ticks = first.where(F.col("f") + period_ms <= h).select(
-        "user_name", "f", F.explode(F.sequence(
-            F.lit(1).cast("long"), F.call_function("div", h - F.col("f"), F.lit(period_ms))
-        )).alias("k"))
+    first = first_per_key(c, ["user_name"], "seq", "ts", "f").withColumn(
+        "last_k", F.call_function("div", h - F.col("f"), F.lit(period_ms)))
+    first = first.where(F.col("last_k") >= 1)
     kidx = F.greatest(F.lit(1).cast("long"), F.call_function(
         "div", F.col("ts") - F.col("f") + F.lit(period_ms - 1), F.lit(period_ms)))
-    per_tick = c.join(first, "user_name").withColumn("k", kidx).groupBy("user_name", "k").agg(
-        F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("user_name").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    out = ticks.join(per_tick, ["user_name", "k"], "left").withColumn(
-        "views", F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast("long"))
+    changes = (c.join(first, "user_name").withColumn("k", kidx)
+               .where(F.col("k") <= F.col("last_k"))
+               .groupBy("user_name", "k").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.first("last_k").alias("last_k"),
+                                               F.first("f").alias("f")))
+    w = Window.partitionBy("user_name").orderBy("k")
+    runs = (changes.withColumn("views", F.sum("_n").over(
+                w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+            .withColumn("_next", F.coalesce(F.lead("k").over(w), F.col("last_k") + 1))
+            .withColumn("_first", F.min("k").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                 Window.unboundedFollowing))))
+    # The expansion multiplies rows; spread the small change table over all
+    # cores first so that AQE's coalescing of it does not serialise the output.
+    runs = runs.repartition(spark.sparkContext.defaultParallelism)
+    counted = runs.select("user_name", "f", "views", F.explode(
+        F.sequence(F.col("k"), F.col("_next") - 1)).alias("k"))
+    leading = runs.where((F.col("k") == F.col("_first")) & (F.col("_first") > 1)).select(
+        "user_name", "f", F.lit(0).cast("long").alias("views"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_first") - 1)).alias("k"))
+    idle = first.join(changes.select("user_name").distinct(), "user_name", "left_anti").select(
+        "user_name", "f", F.lit(0).cast("long").alias("views"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("last_k"))).alias("k"))
+    out = counted.unionByName(leading).unionByName(idle)
     return out.select("user_name", (F.col("f") + F.col("k") * period_ms).alias("tick"), "views")
 
 

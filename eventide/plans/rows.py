@@ -18,7 +18,7 @@ from eventide.functions.text import code_points, split_all, trim_control
 from eventide.functions.timefmt import millis_to_ts, minimal_fraction_text, ts_to_millis
 from eventide.operators.scan import global_running
 from eventide.sources.lines import click_lines, sensor_readings
-from eventide.sources.tables import clicks, read_table
+from eventide.sources.tables import clicks, distinct_clicks, read_table
 
 HOT_USER = "rennick.vale"
 SECOND_USER = "odessa.quill"
@@ -40,7 +40,7 @@ def filter_user(spark: SparkSession, base: str, user: str = HOT_USER) -> DataFra
     """Clicks of one user, compared exactly.  The filter is pushed into the
     Parquet scan before de-duplication."""
     df = read_table(spark, base, "click_events", ["seq", "user_name", "url", "ts"])
-    return df.where(F.col("user_name") == user).dropDuplicates(["seq"])
+    return distinct_clicks(df.where(F.col("user_name") == user))
 
 
 FILTER_USER_SQL = (DISTINCT_CLICKS_CTE +

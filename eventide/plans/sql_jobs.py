@@ -235,7 +235,7 @@ def register_weighted_average(spark: SparkSession, name: str = WEIGHTED_AVERAGE_
     return name
 
 
-def udaf_weighted_average(spark: SparkSession, base: str, slices: int = 64,
+def udaf_weighted_average(spark: SparkSession, base: str, slices: int = 16,
                           divisor: str = "rows") -> DataFrame:
     """Weighted average click time per user (weight 1), dividing by the row
     count, truncated, through the registered aggregate function."""

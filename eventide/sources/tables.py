@@ -28,11 +28,15 @@ def read_table(spark: SparkSession, base: str, name: str,
 def distinct_clicks(df: DataFrame) -> DataFrame:
     """One row per ``seq``: replayed clicks are exact copies of one click.
 
-    This is a hash aggregate on ``seq`` with map-side partial
-    de-duplication; ``seq`` is unique per click, so the shuffle is even no
-    matter how skewed users are.
+    Because copies are equal in every column, ``distinct`` over the selected
+    columns (which always include ``seq``) is the same as de-duplicating on
+    ``seq``, and it plans as a hash aggregate with map-side partial
+    de-duplication instead of a sort.  Filters on the selected columns are
+    pushed below it into the Parquet scan.  The shuffle is keyed by every
+    column, including the unique ``seq``, so it stays even however skewed
+    users are.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def clicks(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
