@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, with_previous
+from eventide.operators.scan import ROWS_PER_BUCKET, global_running, with_previous
 from eventide.operators.windows import to_timestamps, tumble
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.session import ship_package
@@ -222,9 +222,14 @@ def payment_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
 
 def rules_in_force(rules: DataFrame) -> DataFrame:
     """Each rule with the half-open interval ``[valid_from, valid_to)`` in
-    which it is the rule in force (the next rule's start ends it)."""
-    w = Window.orderBy("valid_from", "rule_id")
-    return rules.withColumn("valid_to", F.lead("valid_from").over(w))
+    which it is the rule in force: the next rule in ``(valid_from, rule_id)``
+    order ends it.  ``valid_to`` is the smallest ``valid_from`` among later
+    rules, an exclusive running minimum in descending order (bucketed, so
+    it holds for any number of rules)."""
+    ordered = rules.withColumn("_nf", -F.col("valid_from")).withColumn("_nr", -F.col("rule_id"))
+    run = global_running(ordered, ["_nf", "_nr"], {"valid_to": ("min", F.col("valid_from"))},
+                         inclusive=False)
+    return run.drop("_nf", "_nr")
 
 
 def action_rule_alert_job(spark: SparkSession, base: str,

@@ -34,7 +34,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def stream_clicks(spark: SparkSession, folder: str, max_files: int | None = None,
-                  dedup_delay: str = "10 minutes") -> DataFrame:
-    """``click_events`` as a stream, one row per ``seq``."""
+                  dedup_delay: str = "10 minutes", event_time_delay: str | None = None
+                  ) -> DataFrame:
+    """``click_events`` as a stream, one row per ``seq``.
+
+    By default the watermark is on arrival time (``received_at``).  With
+    ``event_time_delay`` it is on the event time ``et`` instead (added from
+    ``ts``), for jobs that close event-time windows; copies share ``et``, so
+    the same watermark bounds the de-duplication state.
+    """
+    from pyspark.sql import functions as F
+
     s = stream_table(spark, folder, "click_events", max_files)
-    return s.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
+    if event_time_delay:
+        s = s.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", event_time_delay)
+    else:
+        s = s.withWatermark("received_at", dedup_delay)
+    return s.dropDuplicatesWithinWatermark(["seq"])

@@ -99,3 +99,21 @@ def test_upsert_rerun_leaves_store_unchanged(spark, source):
     assert sorted(rows_of(store.read(spark, "clicks"))) == before
     sensors = dict(rows_of(jobs.sensor_latest_upsert_job(spark, source)))
     assert sensors and all(isinstance(v, float) for v in sensors.values())
+
+
+def test_sliding_top_urls_stream_equals_batch(spark, source):
+    from eventide.plans.click_windows import sliding_top_urls_job
+    from eventide.streaming.windows import sliding_top_urls_stream
+
+    folder, out = tempfile.mkdtemp(prefix="top-in-"), tempfile.mkdtemp(prefix="top-out-")
+    split_into(source, "click_events", folder, 3, "received_at", 3)
+    clicks = pd.read_parquet(os.path.join(source, "click_events.parquet"))
+    # A made-up click far in the future moves the watermark past every real window.
+    closer = clicks.iloc[:1].copy()
+    closer["seq"], closer["ts"] = -1, clicks.ts.max() + 10 * 3600 * 1000
+    closer["url"] = "./closer"
+    closer["received_at"] = clicks.received_at.max()
+    path = os.path.join(folder, "click_events", "part-999.parquet")
+    closer.to_parquet(path, index=False)
+    got = rows_of(sliding_top_urls_stream(spark, folder, out=out, max_files=1, delay="5 hours"))
+    assert_same_rows(got, rows_of(sliding_top_urls_job(spark, source)), "stream top urls")
