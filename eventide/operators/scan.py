@@ -50,12 +50,20 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def add_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-               max_buckets: int = MAX_BUCKETS) -> tuple[DataFrame, int]:
+               max_buckets: int = MAX_BUCKETS,
+               order: Sequence[str] | None = None) -> tuple[DataFrame, int]:
     """Adds ``_bucket``, equal-width ranges of the numeric ``order_col``, and
     returns the number of buckets.  One bucket means the data is small
-    enough for a plain window."""
+    enough for a plain window.
+
+    The sizing pass uses only duplicate-insensitive aggregates: ``min``,
+    ``max`` and the distinct count of the full ``order`` key, which is
+    unique per row.  Catalyst therefore drops an upstream ``distinct`` (such
+    as replay removal) from this pass, which shuffles only the order key.
+    """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+                   F.count_distinct(*[F.col(c) for c in (order or [order_col])]).alias("n")
+                   ).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n or lo is None:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
@@ -67,15 +75,19 @@ def add_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BU
         BUCKET, F.call_function("div", F.col(order_col) - F.lit(int(lo)), F.lit(width))), buckets
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
-                    broadcast: bool = False) -> DataFrame:
-    renamed = right
-    for i, c in enumerate(on):
-        renamed = renamed.withColumnRenamed(c, f"_rk{i}")
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    cond = [left[c].eqNullSafe(renamed[f"_rk{i}"]) for i, c in enumerate(on)]
-    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(on))])
+def _with_join_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Adds non-null stand-ins for ``keys``: the key as text (empty when
+    null) and a null flag.  Equality on the pair is null-safe equality on the
+    key, and because windows, summaries and joins all use these same plain
+    columns, a sort-merge join reuses the window's hash partitioning instead
+    of shuffling the large side again."""
+    names = []
+    for i, k in enumerate(keys):
+        text = F.col(k) if dict(df.dtypes)[k] == "string" else F.col(k).cast("string")
+        df = df.withColumn(f"_jk{i}", F.coalesce(text, F.lit(""))).withColumn(
+            f"_jn{i}", F.col(k).isNull())
+        names += [f"_jk{i}", f"_jn{i}"]
+    return df, names
 
 
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -88,28 +100,29 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``max``/``min`` accept structs, which gives arg-max style results.
     """
     keys, order = list(keys), list(order)
-    data, buckets = add_bucket(df, order[0], rows_per_bucket)
+    data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order)
     if buckets == 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         for name, (kind, expr) in aggs.items():
             data = data.withColumn(name, _AGG[kind](expr).over(w))
         return data.drop(BUCKET)
-    part = keys + [BUCKET]
+    data, jkeys = _with_join_keys(data, keys)
+    part = jkeys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = data
     for name, (kind, expr) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _AGG[kind](expr).over(w))
     totals = data.groupBy(*part).agg(
         *[_AGG[kind](expr).alias(f"_tot_{name}") for name, (kind, expr) in aggs.items()])
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
+    earlier = Window.partitionBy(*jkeys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[
         _CARRY[kind](f"_tot_{name}").over(earlier).alias(f"_car_{name}")
         for name, (kind, _) in aggs.items()])
-    out = _null_safe_join(local, carry, part)
+    out = local.join(carry, part, "left")
     for name, (kind, _) in aggs.items():
         out = out.withColumn(name, _combine(kind, F.col(f"_car_{name}"), F.col(f"_loc_{name}")))
-    return out.drop(BUCKET, *[f"_loc_{n}" for n in aggs], *[f"_car_{n}" for n in aggs])
+    return out.drop(BUCKET, *jkeys, *[f"_loc_{n}" for n in aggs], *[f"_car_{n}" for n in aggs])
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
@@ -118,12 +131,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: i
     """Adds ``out``: an array of up to ``k`` structs (``payload`` fields) of the
     rows just before each row of its key in ``order``, oldest first."""
     keys, order, payload = list(keys), list(order), list(payload)
-    data, buckets = add_bucket(df, order[0], rows_per_bucket)
+    data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order)
     data = data.withColumn("_rec", F.struct(*[F.col(c) for c in payload]))
     if buckets == 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-k, -1)
         return data.withColumn(out, F.collect_list("_rec").over(w)).drop(BUCKET, "_rec")
-    part = keys + [BUCKET]
+    data, jkeys = _with_join_keys(data, keys)
+    part = jkeys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     local = data.withColumn("_lprev", F.collect_list("_rec").over(w.rowsBetween(-k, -1)))
     last_first = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
@@ -134,14 +148,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: i
                  .groupBy(*part)
                  .agg(F.transform(F.sort_array(F.collect_list(ordered)),
                                   lambda x: x["_r"]).alias("_tail")))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-k, -1)
+    earlier = Window.partitionBy(*jkeys).orderBy(BUCKET).rowsBetween(-k, -1)
     carry = tails.select(*part, F.flatten(F.collect_list("_tail").over(earlier)).alias("_ctail"))
-    joined = _null_safe_join(local, carry, part)
+    joined = local.join(carry, part, "left")
     full = F.concat(F.coalesce(F.col("_ctail"), F.array().cast(joined.schema["_lprev"].dataType)),
                     F.col("_lprev"))
     start = F.greatest(F.size(full) - F.lit(k) + 1, F.lit(1))
     return (joined.withColumn(out, F.slice(full, start, F.lit(k)))
-                  .drop(BUCKET, "_rec", "_lprev", "_ctail"))
+                  .drop(BUCKET, *jkeys, "_rec", "_lprev", "_ctail"))
 
 
 def global_running(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[str, Column]],
@@ -151,7 +165,7 @@ def global_running(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple
     With ``inclusive=False`` a row sees only the rows strictly before it.
     """
     order = list(order)
-    data, buckets = add_bucket(df, order[0], rows_per_bucket)
+    data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order)
     upper = 0 if inclusive else -1
     if buckets == 1:
         # Bounded by rows_per_bucket rows, so one ordered task is fine.
@@ -171,7 +185,7 @@ def global_running(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple
     carry = totals.select(BUCKET, *[
         _CARRY[kind](f"_tot_{name}").over(earlier).alias(f"_car_{name}")
         for name, (kind, _) in aggs.items()])
-    out = _null_safe_join(local, carry, [BUCKET], broadcast=True)
+    out = local.join(F.broadcast(carry), BUCKET, "left")
     for name, (kind, _) in aggs.items():
         out = out.withColumn(name, _combine(kind, F.col(f"_car_{name}"), F.col(f"_loc_{name}")))
     return out.drop(BUCKET, *[f"_loc_{n}" for n in aggs], *[f"_car_{n}" for n in aggs])
@@ -192,18 +206,19 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: str, value: str,
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return data.withColumn(out, F.transform(F.collect_list(item).over(w),
                                                 lambda x: x["v"])).drop(BUCKET)
-    part = keys + [BUCKET]
+    data, jkeys = _with_join_keys(data, keys)
+    part = jkeys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = data.withColumn("_lh", F.transform(F.collect_list(item).over(w), lambda x: x["v"]))
     totals = data.groupBy(*part).agg(
         F.transform(F.sort_array(F.collect_list(item)), lambda x: x["v"]).alias("_th"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
+    earlier = Window.partitionBy(*jkeys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*part, F.flatten(F.collect_list("_th").over(earlier)).alias("_ch"))
-    joined = _null_safe_join(local, carry, part)
+    joined = local.join(carry, part, "left")
     empty = F.array().cast(joined.schema["_lh"].dataType)
     return (joined.withColumn(out, F.concat(F.coalesce(F.col("_ch"), empty), F.col("_lh")))
-                  .drop(BUCKET, "_lh", "_ch"))
+                  .drop(BUCKET, *jkeys, "_lh", "_ch"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, value: str,
