@@ -188,12 +188,12 @@ def tumble_close_report(spark: SparkSession, base: str, size_ms: int = 10000,
     window closed are dropped.
     """
     lines = click_lines(spark, base)
-    run = global_running(lines, ["line_no"], {"_mi": ("max", F.col("ts"))}, inclusive=True,
-                         rows_per_bucket=rows_per_bucket)
-    w = tumble(run, "ts", size_ms)
-    # M_{i-1} < e + delay  <=>  the line is not before a close; M_{i-1} <= M_i.
-    before = global_running(w, ["line_no"], {"_mb": ("max", F.col("ts"))}, inclusive=False,
+    # One scan: M_{i-1} (exclusive) and M_i = greatest(M_{i-1}, ts_i).
+    before = global_running(lines, ["line_no"], {"_mb": ("max", F.col("ts"))}, inclusive=False,
                             rows_per_bucket=rows_per_bucket)
+    before = tumble(before.withColumn("_mi", F.greatest(F.col("_mb"), F.col("ts"))), "ts",
+                    size_ms)
+    run = before
     counted = before.where(F.col("_mb").isNull()
                            | (F.col("_mb") < F.col("window_end") + F.lit(delay_ms)))
     per_window = counted.groupBy("user_name", "window_start", "window_end").agg(
