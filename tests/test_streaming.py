@@ -117,3 +117,18 @@ def test_sliding_top_urls_stream_equals_batch(spark, source):
     closer.to_parquet(path, index=False)
     got = rows_of(sliding_top_urls_stream(spark, folder, out=out, max_files=1, delay="5 hours"))
     assert_same_rows(got, rows_of(sliding_top_urls_job(spark, source)), "stream top urls")
+
+
+def test_keyed_process_stream_equals_batch(spark, source):
+    from eventide.plans.custom_jobs import keyed_process_job, keyed_process_stream_job
+
+    folder, out = tempfile.mkdtemp(prefix="kp-in-"), tempfile.mkdtemp(prefix="kp-out-")
+    split_into(source, "click_events", folder, 2, "ts", 2)
+    clicks = pd.read_parquet(os.path.join(source, "click_events.parquet"))
+    # A made-up click of a made-up user, far later, moves the watermark past every timer.
+    closer = clicks.iloc[:1].copy()
+    closer["seq"], closer["ts"], closer["user_name"] = -1, clicks.ts.max() + 10 * 3600 * 1000, "~closer"
+    closer.to_parquet(os.path.join(folder, "click_events", "part-999.parquet"), index=False)
+    got = [r for r in rows_of(keyed_process_stream_job(spark, folder, out=out, max_files=1,
+                                                       delay="5 hours")) if r[0] != "~closer"]
+    assert_same_rows(got, rows_of(keyed_process_job(spark, source)), "keyed process stream")
