@@ -132,3 +132,94 @@ def test_keyed_process_stream_equals_batch(spark, source):
     got = [r for r in rows_of(keyed_process_stream_job(spark, folder, out=out, max_files=1,
                                                        delay="5 hours")) if r[0] != "~closer"]
     assert_same_rows(got, rows_of(keyed_process_job(spark, source)), "keyed process stream")
+
+
+def _with_closer(source, folder, table, extra):
+    """Adds a made-up row far in the future so the watermark passes every
+    real row (closing windows, firing timers and expiring pending state)."""
+    df = pd.read_parquet(os.path.join(source, f"{table}.parquet"))
+    closer = df.iloc[:1].copy()
+    for column, value in extra(df).items():
+        closer[column] = value
+    closer.to_parquet(os.path.join(folder, table, "part-999.parquet"), index=False)
+
+
+def test_order_click_interval_stream_equals_batch(spark, source):
+    from eventide.plans.joins import order_click_interval_job
+    from eventide.streaming.joins import order_click_interval_stream
+
+    folder = tempfile.mkdtemp(prefix="oc-in-")
+    split_into(source, "click_events", folder, 2, "received_at", 2)
+    split_into(source, "purchase_orders", folder, 2, "ts", 2)
+    got = rows_of(order_click_interval_stream(spark, folder, out=tempfile.mkdtemp(), max_files=1,
+                                              delay="5 hours"))
+    assert_same_rows(got, rows_of(order_click_interval_job(spark, source)), "interval stream")
+
+
+def test_reconciliation_stream_equals_batch(spark, source):
+    from eventide.plans.joins import payment_reconciliation_job
+    from eventide.streaming.joins import payment_reconciliation_stream
+
+    folder = tempfile.mkdtemp(prefix="pay-in-")
+    split_into(source, "app_payments", folder, 2, "ts", 2)
+    split_into(source, "provider_payments", folder, 2, "ts", 2)
+    late = lambda df: {"seq": -1, "order_id": "~closer", "ts": df.ts.max() + 10 * 3600 * 1000}
+    _with_closer(source, folder, "app_payments", late)
+    _with_closer(source, folder, "provider_payments", late)
+    got = [r for r in rows_of(payment_reconciliation_stream(
+        spark, folder, out=tempfile.mkdtemp(), max_files=1, delay="5 hours"))
+        if r[0] != "~closer"]
+    assert_same_rows(got, rows_of(payment_reconciliation_job(spark, source)), "reconcile stream")
+
+
+def test_login_fail_alert_stream_equals_batch(spark, source):
+    from eventide.plans.patterns import login_fail_alert_job
+    from eventide.streaming.patterns import login_fail_alert_stream
+
+    folder = tempfile.mkdtemp(prefix="login-in-")
+    split_into(source, "login_events", folder, 3, "seq", 3)
+    _with_closer(source, folder, "login_events",
+                 lambda df: {"seq": -1, "user_id": "~closer", "event_type": "success",
+                             "ts": df.ts.max() + 10 * 3600 * 1000})
+    got = [r for r in rows_of(login_fail_alert_stream(
+        spark, folder, out=tempfile.mkdtemp(), max_files=1, delay="5 hours")) if r[0] != "~closer"]
+    assert_same_rows(got, rows_of(login_fail_alert_job(spark, source)), "login stream")
+
+
+def test_merged_watermark_stream_equals_batch(spark, source):
+    from eventide.plans.lateness import merged_stream_watermark_job
+    from eventide.streaming.lateness import merged_stream_watermark_stream
+
+    folder = tempfile.mkdtemp(prefix="mw-in-")
+    tables = {t: pd.read_parquet(os.path.join(source, f"{t}.parquet"))
+              for t in ("click_events", "click_lines")}
+    arrivals = pd.concat([t.received_at for t in tables.values()]).sort_values()
+    cuts = [arrivals.iloc[int(len(arrivals) * q)] for q in (1 / 3, 2 / 3)]
+    for name, df in tables.items():
+        os.makedirs(os.path.join(folder, name))
+        edges = [arrivals.iloc[0] - pd.Timedelta(1, "s")] + cuts + [arrivals.iloc[-1]]
+        for i in range(3):
+            part = df[(df.received_at > edges[i]) & (df.received_at <= edges[i + 1])]
+            path = os.path.join(folder, name, f"part-{i:03d}.parquet")
+            part.to_parquet(path, index=False)
+            os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
+    got = rows_of(merged_stream_watermark_stream(spark, folder, out=tempfile.mkdtemp(),
+                                                 max_files=1))
+    assert_same_rows(got, rows_of(merged_stream_watermark_job(spark, source)), "merged stream")
+
+
+def test_late_url_counts_stream_equals_batch(spark, source):
+    from eventide.plans.lateness import late_url_counts_job
+    from eventide.streaming.lateness import late_url_counts_stream
+
+    folder = tempfile.mkdtemp(prefix="late-in-")
+    split_into(source, "click_lines", folder, 3, "line_no", 3)
+    lines = pd.read_parquet(os.path.join(source, "click_lines.parquet"))
+    # A made-up final line far in the future closes and expires every window.
+    closer = lines.iloc[:1].copy()
+    closer["line_no"] = lines.line_no.max() + 1
+    closer["line"] = f"~closer, ./closer, {10 ** 13}"
+    closer.to_parquet(os.path.join(folder, "click_lines", "part-999.parquet"), index=False)
+    got = [r for r in rows_of(late_url_counts_stream(spark, folder, out=tempfile.mkdtemp(),
+                                                     max_files=1)) if r[0] != "./closer"]
+    assert_same_rows(got, rows_of(late_url_counts_job(spark, source)), "late counts stream")
