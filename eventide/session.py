@@ -75,8 +75,11 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("eventide.shipped", "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = run_folder(spark, "pyfiles").replace("file:", "", 1)
-    archive = os.path.join(folder, "eventide.zip")
+    folder = run_folder(spark, "pyfiles")
+    if not (folder.startswith("/") or folder.startswith("file:")):
+        # A remote root: build the archive on the driver; addPyFile uploads it.
+        folder = tempfile.mkdtemp(prefix="eventide-pyfiles-")
+    archive = os.path.join(folder.replace("file:", "", 1), "eventide.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:

@@ -164,7 +164,6 @@ def test_merged_watermark(spark, base):
         parts = [p.strip(CTRL) for p in r.line.split(",")]
         if len(parts) == 3 and parts[0] and parts[1] and INT.match(parts[2]):
             merged.append((ms(r.received_at), 1, r.line_no, int(parts[2]), "lines"))
-    merged.sort(key=lambda x: (pd.Timestamp(0), x[1], x[2]) if False else (x[0], x[1], x[2]))
     arrival = {}
     for r in c.itertuples():
         arrival[("events", r.seq)] = pd.Timestamp(r.received_at).value // 1000
