@@ -1,7 +1,7 @@
 """Sinks: message topics, keyed hash stores and a grouped writer.
 
 Each sink has a live form (Kafka, Redis) used when its client is configured
-and a file-backed form with the same contract, used for tests and for
+and a file-backed form with the same interface, used for tests and for
 environments without those services.  All writes are idempotent per
 micro-batch so that a restart from a checkpoint neither loses nor repeats
 rows.
@@ -130,7 +130,7 @@ class FileHashStore:
 
 
 class RedisHashStore:
-    """The same contract against a Redis server (``HSET`` per field), written
+    """The same interface against a Redis server (``HSET`` per field), written
     from the executors in pipelined chunks.  Needs the ``redis`` client."""
 
     def __init__(self, host: str, port: int = 6379, chunk: int = 1000):
