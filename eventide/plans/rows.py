@@ -17,6 +17,7 @@ from eventide.functions.records import click_record, sensor_record
 from eventide.functions.text import code_points, split_all, trim_control
 from eventide.functions.timefmt import millis_to_ts, minimal_fraction_text, ts_to_millis
 from eventide.operators.scan import global_running
+from eventide.session import run_folder
 from eventide.sources.lines import click_lines, sensor_readings
 from eventide.sources.tables import clicks, distinct_clicks, read_table
 
@@ -83,16 +84,13 @@ def user_route_split(clicks_df: DataFrame, first: str = HOT_USER,
 
 
 def user_route_split_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Routes two named users to their own outputs and the rest to ``main``.
-
-    With ``out`` set, writes one folder per route (``route=<name>``) in a
-    single pass; the returned DataFrame holds every click with its route.
-    """
-    routed = user_route_split(clicks(spark, base, ["seq", "user_name", "url", "ts"])).select(
-        "seq", "route", "user_name", "url", "ts")
-    if out:
-        routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    return routed
+    """Routes two named users to their own outputs and the rest to ``main``:
+    one pass writes a folder per route (``route=<name>``); returns every
+    click with its route, read back from those folders."""
+    out = out or run_folder(spark, "user_route_split")
+    routed = user_route_split(clicks(spark, base, ["seq", "user_name", "url", "ts"]))
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    return spark.read.parquet(out).select("seq", "route", "user_name", "url", "ts")
 
 
 USER_ROUTE_SPLIT_SQL = DISTINCT_CLICKS_CTE + f"""
@@ -154,7 +152,9 @@ def layout(df: DataFrame, parts: int, how: str, key: str | None = None,
       by at most one row whatever the input partitioning.
     * ``custom``: ``key`` is an expression giving the part directly.
 
-    With ``out`` set, one file group per partition is written.
+    With ``out`` set, each part is written as its own file group
+    (``part=<i>``, by the task that holds it), empty parts included, and the
+    result is read back from there.
     """
     if how == "by_key":
         placed = df.repartition(parts, F.col(key))
@@ -167,24 +167,37 @@ def layout(df: DataFrame, parts: int, how: str, key: str | None = None,
     else:
         raise ValueError(how)
     placed = placed.withColumn("part", F.spark_partition_id())
-    if out:
-        placed.write.mode("overwrite").parquet(out)
-    return placed
+    if not out:
+        return placed
+    placed.write.mode("overwrite").partitionBy("part").parquet(out)
+    spark = df.sparkSession
+    filled = {r[0] for r in spark.read.parquet(out).select("part").distinct().collect()}
+    for i in range(parts):
+        if i not in filled:
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(
+                f"{out}/part={i}")
+    return spark.read.parquet(out).select(*df.columns, "part")
 
 
 def layout_by_key(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """Clicks written so that all of a user's rows land in one of ``parts``
+    output partitions."""
     return layout(clicks(spark, base, ["seq", "user_name", "url", "ts"]), parts, "by_key",
-                  "user_name")
+                  "user_name", out=run_folder(spark, "layout_by_key"))
 
 
 def layout_balanced(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """Clicks spread evenly over ``parts`` output partitions."""
     return layout(clicks(spark, base, ["seq", "user_name", "url", "ts"]), parts, "balanced",
-                  "seq")
+                  "seq", out=run_folder(spark, "layout_balanced"))
 
 
 def layout_custom(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """Login events placed by the caller's function ``seq mod 2`` out of
+    ``parts`` partitions; the unused partitions are written empty."""
     logins = read_table(spark, base, "login_events", ["seq", "user_id", "event_type", "ts"])
-    return layout(logins, parts, "custom", "CAST(pmod(seq, 2) AS INT)")
+    return layout(logins, parts, "custom", "CAST(pmod(seq, 2) AS INT)",
+                  out=run_folder(spark, "layout_custom"))
 
 
 def casts(spark: SparkSession, base: str) -> DataFrame:

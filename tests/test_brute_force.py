@@ -321,3 +321,17 @@ def test_window_apply(spark, base):
     exp = [(s, ws, ws + 15000, len(g), round(g.temperature.min(), 6), round(g.temperature.max(), 6),
             round(g.temperature.mean(), 6)) for (s, ws), g in rd.groupby(["sensor_id", "ws"])]
     assert_same_rows(rows_of(custom_jobs.window_apply(spark, base)), exp, "window_apply")
+
+
+def test_custom_layout_writes_every_partition(spark, data_root):
+    import tempfile
+
+    from eventide.sources.tables import read_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="layout-"), "logins")
+    logins = read_table(spark, os.path.join(data_root, "sf0.001"), "login_events",
+                        ["seq", "user_id", "event_type", "ts"])
+    got = rows.layout(logins, 4, "custom", "CAST(pmod(seq, 2) AS INT)", out=out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("part=")) == [
+        f"part={i}" for i in range(4)]
+    assert Counter(r[-1] for r in rows_of(got)).keys() <= {0, 1}
