@@ -21,6 +21,7 @@ from eventide.operators.scan import (ROWS_PER_BUCKET, global_running, keyed_runn
 from eventide.operators.windows import to_timestamps, tumble
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.plans.sql_jobs import VALID_LINES_CTE
+from eventide.session import run_folder
 from eventide.sources.lines import click_lines
 from eventide.sources.tables import clicks, read_table
 
@@ -136,7 +137,7 @@ SELECT ws AS window_start, count(*) FILTER (WHERE cls = 'on_time') AS on_time,
 
 def late_url_counts_job(spark: SparkSession, base: str, size_ms: int = 10000,
                         delay_ms: int = 2000, lateness_ms: int = 60000,
-                        late_out: str | None = None,
+                        out: str | None = None,
                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """URL counts per window, re-fired once per accepted late line.
 
@@ -144,13 +145,14 @@ def late_url_counts_job(spark: SparkSession, base: str, size_ms: int = 10000,
     accepted line adds a firing counting the on-time lines plus ``j``.  Once
     a line is accepted no later line of that window can be on time (the
     watermark never falls), so on-time lines always precede accepted ones.
-    Too-late lines go to ``late_out`` when given.
+    Invalid lines go to ``quarantine/`` and too-late lines to ``late/``
+    under ``out`` (a new run folder by default).
     """
-    c = classify_lateness(click_lines(spark, base), size_ms, delay_ms, lateness_ms,
-                          rows_per_bucket)
-    if late_out:
-        c.where(F.col("lateness_class") == "too_late").select(
-            "line_no", "user_name", "url", "ts").write.mode("overwrite").parquet(late_out)
+    out = out or run_folder(spark, "late_url_counts")
+    c = classify_lateness(click_lines(spark, base, quarantine=f"{out}/quarantine"), size_ms,
+                          delay_ms, lateness_ms, rows_per_bucket)
+    c.where(F.col("lateness_class") == "too_late").select(
+        "line_no", "user_name", "url", "ts").write.mode("overwrite").parquet(f"{out}/late")
     keys = ["url", "window_start", "window_end"]
     on_time = c.where(F.col("lateness_class") == "on_time").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("c0"))

@@ -16,6 +16,7 @@ from eventide.functions.timefmt import floor_div
 from eventide.operators.scan import (ROWS_PER_BUCKET, first_per_key, global_running,
                                      keyed_history, keyed_running, with_previous)
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
+from eventide.session import run_folder
 from eventide.sources.lines import sensor_readings
 from eventide.sources.tables import clicks
 
@@ -78,7 +79,8 @@ def sensor_rolling_max_job(spark: SparkSession, base: str,
                            rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """For each reading, the whole reading holding the sensor's highest
     temperature so far; the earlier line wins a tie."""
-    r = sensor_readings(spark, base)
+    r = sensor_readings(spark, base,
+                        quarantine=f"{run_folder(spark, 'sensor_rolling_max')}/quarantine")
     best = F.struct(F.col("temperature").alias("t"), (-F.col("line_no")).alias("neg"),
                     F.col("reading_ts").alias("rts"))
     run = keyed_running(r, ["sensor_id"], ["line_no"], {"_best": ("max", best)},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import ROWS_PER_BUCKET, keyed_running, with_previous
 from eventide.operators.windows import sessions
+from eventide.session import run_folder
 from eventide.sources.lines import sensor_readings
 
 
@@ -15,7 +16,8 @@ def sensor_proctime_window_job(spark: SparkSession, base: str,
                                size: str = "15 seconds") -> DataFrame:
     """Readings and temperature sum per sensor in tumbling windows of
     arrival time (``received_at``), epoch-aligned."""
-    r = sensor_readings(spark, base, with_arrival=True)
+    r = sensor_readings(spark, base, with_arrival=True,
+                        quarantine=f"{run_folder(spark, 'sensor_proctime_window')}/quarantine")
     out = r.groupBy("sensor_id", F.window("received_at", size).alias("w")).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("temperature").alias("temp_sum"))
     return out.select("sensor_id", F.col("w.start").alias("window_start"),
@@ -42,7 +44,8 @@ def sensor_count_window_mean_job(spark: SparkSession, base: str, size: int = 10,
                                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the mean temperature of its
     last ``size`` readings (fewer at the start)."""
-    r = sensor_readings(spark, base)
+    r = sensor_readings(spark, base,
+                        quarantine=f"{run_folder(spark, 'sensor_count_window_mean')}/quarantine")
     numbered = keyed_running(r, ["sensor_id"], ["line_no"], {"n": ("count", F.lit(1))},
                              rows_per_bucket)
     p = with_previous(numbered, ["sensor_id"], ["line_no"], size - 1, ["temperature"], "_p",

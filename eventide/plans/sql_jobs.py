@@ -119,8 +119,10 @@ SELECT user_name, to_timestamp(ps) AS window_start, to_timestamp(we) AS window_e
 
 
 def windowed_top_users_sql_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
-    """The ``n`` most active users per 10 s tumbling window, ranked in SQL."""
-    declare_click_table(spark, base)
+    """The ``n`` most active users per 10 s tumbling window, ranked in SQL;
+    invalid lines are quarantined."""
+    declare_click_table(spark, base,
+                        quarantine=f"{run_folder(spark, 'windowed_top_users')}/quarantine")
     return spark.sql(f"""
         WITH counts AS (
           SELECT window.start AS window_start, window.end AS window_end, user_name,

@@ -55,18 +55,26 @@ def invalid_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_no", "line"))
     return parsed.where(~F.col("valid")).select(*keep)
 
 
-def click_lines(spark: SparkSession, base: str, with_arrival: bool = False) -> DataFrame:
-    """Valid click lines: ``line_no, user_name, url, ts`` (and ``received_at``)."""
+def click_lines(spark: SparkSession, base: str, with_arrival: bool = False,
+                quarantine: str | None = None) -> DataFrame:
+    """Valid click lines: ``line_no, user_name, url, ts`` (and ``received_at``).
+    With ``quarantine`` set, invalid lines are written there first."""
     cols = ["line_no", "line"] + (["received_at"] if with_arrival else [])
     parsed = parse_click_lines(read_table(spark, base, "click_lines", cols))
+    if quarantine:
+        invalid_rows(parsed).write.mode("overwrite").parquet(quarantine)
     out = ["line_no", "user_name", "url", "ts"] + (["received_at"] if with_arrival else [])
     return valid_rows(parsed).select(*out)
 
 
-def sensor_readings(spark: SparkSession, base: str, with_arrival: bool = False) -> DataFrame:
-    """Valid sensor lines: ``line_no, sensor_id, reading_ts, temperature``."""
+def sensor_readings(spark: SparkSession, base: str, with_arrival: bool = False,
+                    quarantine: str | None = None) -> DataFrame:
+    """Valid sensor lines: ``line_no, sensor_id, reading_ts, temperature``.
+    With ``quarantine`` set, invalid lines are written there first."""
     cols = ["line_no", "line"] + (["received_at"] if with_arrival else [])
     parsed = parse_sensor_lines(read_table(spark, base, "sensor_lines", cols))
+    if quarantine:
+        invalid_rows(parsed).write.mode("overwrite").parquet(quarantine)
     out = ["line_no", "sensor_id", "reading_ts", "temperature"] + (
         ["received_at"] if with_arrival else [])
     return valid_rows(parsed).select(*out)
