@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide.operators.scan import ROWS_PER_BUCKET, global_running, with_previous
 from eventide.operators.windows import to_timestamps, tumble
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
-from eventide.session import ship_package
+from eventide.session import python_stage_tasks, ship_package
 from eventide.sources.tables import clicks, read_table
 
 # Broadcast a control table only up to this many rows; beyond it, shuffle.
@@ -208,7 +208,9 @@ def reconcile(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5000,
     ship_package(app.sparkSession)
     tagged = (app.select("order_id", F.lit(0).alias("side"), "seq", "ts")
               .unionByName(provider.select("order_id", F.lit(1).alias("side"), "seq", "ts")))
-    ordered = tagged.repartition("order_id").sortWithinPartitions("order_id", "ts", "side", "seq")
+    tasks = python_stage_tasks(app.sparkSession)
+    ordered = tagged.repartition(tasks, "order_id").sortWithinPartitions(
+        "order_id", "ts", "side", "seq")
     return ordered.mapInPandas(
         lambda it: reconcile_sorted(it, app_wait_ms, provider_wait_ms), RECONCILE_SCHEMA)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import register_string_hash
 from eventide.plans.rows import DISTINCT_CLICKS_CTE, HOT_USER
-from eventide.session import run_folder, ship_package
+from eventide.session import python_stage_tasks, run_folder, ship_package
 from eventide.sources.lines import invalid_rows, parse_click_lines, valid_rows
 from eventide.sources.tables import clicks, read_table
 
@@ -245,12 +245,16 @@ def udaf_weighted_average(spark: SparkSession, base: str, slices: int = 16,
     c = clicks(spark, base, ["seq", "user_name", "ts"]).withColumn("weight", F.lit(1))
     c.createOrReplaceTempView("weighted_clicks")
     part = "count(*)" if divisor == "rows" else "sum(weight)"
+    # The partial sums are small; an explicit repartition keeps the Python
+    # stage on every core instead of letting AQE coalesce it into one task.
+    tasks = python_stage_tasks(spark)
     return spark.sql(f"""
         WITH partials AS (
           SELECT user_name, pmod(xxhash64(seq), {int(slices)}) AS slice,
                  sum(CAST(ts AS DECIMAL(38,0)) * weight) AS weighted, {part} AS parts
-          FROM weighted_clicks GROUP BY user_name, pmod(xxhash64(seq), {int(slices)}))
-        SELECT user_name, {name}(weighted, parts) AS w_avg FROM partials GROUP BY user_name""")
+          FROM weighted_clicks GROUP BY user_name, pmod(xxhash64(seq), {int(slices)})),
+        spread AS (SELECT /*+ REPARTITION({tasks}, user_name) */ * FROM partials)
+        SELECT user_name, {name}(weighted, parts) AS w_avg FROM spread GROUP BY user_name""")
 
 
 UDAF_WEIGHTED_AVERAGE_SQL = DISTINCT_CLICKS_CTE + """

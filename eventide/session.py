@@ -88,3 +88,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("eventide.shipped", "true")
+
+
+def python_stage_tasks(spark: SparkSession) -> int:
+    """Task count for a Python stage after a shuffle: an explicit count is
+    never coalesced by AQE, so Python work on small shuffled data still uses
+    every core, while large data keeps the configured shuffle width."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, spark.sparkContext.defaultParallelism, configured)
