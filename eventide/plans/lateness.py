@@ -146,11 +146,15 @@ def late_url_counts_job(spark: SparkSession, base: str, size_ms: int = 10000,
     a line is accepted no later line of that window can be on time (the
     watermark never falls), so on-time lines always precede accepted ones.
     Invalid lines go to ``quarantine/`` and too-late lines to ``late/``
-    under ``out`` (a new run folder by default).
+    under ``out`` (a new run folder by default).  The classified lines are
+    written once to ``classified/`` and both outputs are read from there,
+    so the ordered scan runs once and the lineage is cut.
     """
     out = out or run_folder(spark, "late_url_counts")
-    c = classify_lateness(click_lines(spark, base, quarantine=f"{out}/quarantine"), size_ms,
-                          delay_ms, lateness_ms, rows_per_bucket)
+    classify_lateness(click_lines(spark, base, quarantine=f"{out}/quarantine"), size_ms,
+                      delay_ms, lateness_ms, rows_per_bucket) \
+        .write.mode("overwrite").parquet(f"{out}/classified")
+    c = spark.read.parquet(f"{out}/classified")
     c.where(F.col("lateness_class") == "too_late").select(
         "line_no", "user_name", "url", "ts").write.mode("overwrite").parquet(f"{out}/late")
     keys = ["url", "window_start", "window_end"]
