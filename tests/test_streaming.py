@@ -223,3 +223,20 @@ def test_late_url_counts_stream_equals_batch(spark, source):
     got = [r for r in rows_of(late_url_counts_stream(spark, folder, out=tempfile.mkdtemp(),
                                                      max_files=1)) if r[0] != "./closer"]
     assert_same_rows(got, rows_of(late_url_counts_job(spark, source)), "late counts stream")
+
+
+def test_periodic_views_stream_equals_batch(spark, source):
+    from eventide.plans.click_windows import periodic_user_views_job
+    from eventide.streaming.periodic import periodic_user_views_stream
+
+    folder = tempfile.mkdtemp(prefix="pv-in-")
+    split_into(source, "click_events", folder, 3, "received_at", 3)
+    clicks = pd.read_parquet(os.path.join(source, "click_events.parquet"))
+    horizon = int(clicks.ts.max())
+    _with_closer(source, folder, "click_events",
+                 lambda df: {"seq": -1, "user_name": "~closer",
+                             "ts": horizon + 10 * 3600 * 1000})
+    got = [r for r in rows_of(periodic_user_views_stream(
+        spark, folder, out=tempfile.mkdtemp(), max_files=1, delay="5 hours"))
+        if r[0] != "~closer" and r[1] <= horizon]
+    assert_same_rows(got, rows_of(periodic_user_views_job(spark, source)), "periodic stream")
