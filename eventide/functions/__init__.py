@@ -1,0 +1 @@
+"""Column expressions: casts, text, time, record renderings and hashing."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: bucketed scans, windows, rankings and hooks."""

@@ -1,0 +1 @@
+"""Jobs: one function per job, taking (spark, tables_folder)."""

@@ -1,0 +1 @@
+"""Table readers, line parsers and file and topic sources."""

@@ -1,0 +1 @@
+"""Structured Streaming readers, sinks, stateful operators and jobs."""

@@ -98,3 +98,20 @@ def test_casts_are_strict(spark):
            df.select("s", to_long(F.col("s")).alias("l"), to_double(F.col("s")).alias("d")).collect()}
     for text, lval, dval in cases:
         assert got[text] == (lval, dval), text
+
+
+def test_weighted_average_aggregate_with_weights(spark):
+    from eventide.plans.sql_jobs import register_weighted_average
+
+    rows = [("a", 10, 1), ("a", 20, 3), ("a", 35, 2), ("b", 7, 5), ("b", -3, 2)]
+    spark.createDataFrame(rows, "k string, v long, w long").createOrReplaceTempView("weighted")
+    for divisor, part in (("rows", "count(*)"), ("weights", "sum(w)")):
+        name = register_weighted_average(spark, f"wavg_{divisor}", divisor=divisor)
+        got = dict(spark.sql(f"""
+            WITH p AS (SELECT k, pmod(xxhash64(v), 4) AS s, sum(CAST(v AS DECIMAL(38,0)) * w) AS vw,
+                              {part} AS d FROM weighted GROUP BY k, pmod(xxhash64(v), 4))
+            SELECT k, {name}(vw, d) FROM p GROUP BY k""").collect())
+        for key in ("a", "b"):
+            vw = sum(v * w for k, v, w in rows if k == key)
+            d = sum(1 if divisor == "rows" else w for k, v, w in rows if k == key)
+            assert got[key] == vw // d, (divisor, key)
