@@ -142,33 +142,42 @@ def union_all(spark: SparkSession, base: str) -> DataFrame:
     return events.unionByName(lines)
 
 
-def layout(df: DataFrame, parts: int, how: str, key: str | None = None,
-           out: str | None = None) -> DataFrame:
-    """Places rows into ``parts`` output partitions and reports each row's part.
+def place(df: DataFrame, parts: int, how: str, key: str | None = None) -> DataFrame:
+    """Adds ``part``, the output partition (``0 .. parts - 1``) of each row.
 
-    * ``by_key``: hash partitioning on ``key``; equal keys share a part.
+    * ``by_key``: ``pmod(hash(key), parts)``, the same Murmur3 assignment
+      that hash partitioning uses, so equal keys share a part.
     * ``balanced``: rows are numbered in ``key`` order by a bucketed global
       scan and row ``i`` goes to part ``i mod parts``, so part sizes differ
-      by at most one row whatever the input partitioning.
+      by at most one row.
     * ``custom``: ``key`` is an expression giving the part directly.
-
-    With ``out`` set, each part is written as its own file group
-    (``part=<i>``, by the task that holds it), empty parts included, and the
-    result is read back from there.
     """
     if how == "by_key":
-        placed = df.repartition(parts, F.col(key))
+        part = F.pmod(F.hash(F.col(key)), F.lit(parts))
     elif how == "balanced":
-        numbered = global_running(df, [key], {"_i": ("count", F.lit(1))})
-        placed = numbered.repartitionById(parts, F.pmod(F.col("_i"), F.lit(parts)).cast("int"))
-        placed = placed.drop("_i")
+        df = global_running(df, [key], {"_i": ("count", F.lit(1))})
+        part = F.pmod(F.col("_i") - 1, F.lit(parts))
     elif how == "custom":
-        placed = df.repartitionById(parts, F.expr(key))
+        part = F.expr(key)
     else:
         raise ValueError(how)
-    placed = placed.withColumn("part", F.spark_partition_id())
+    return df.withColumn("part", part.cast("int")).drop("_i")
+
+
+def layout(df: DataFrame, parts: int, how: str, key: str | None = None,
+           out: str | None = None) -> DataFrame:
+    """Places rows into ``parts`` output partitions (see ``place``).
+
+    With ``out`` set, every task writes its rows into the folder of their
+    part (``part=<i>``), so each part is one file group however large the
+    table is and the write keeps full parallelism; parts that receive no
+    rows are written as empty file groups.  The result is read back from
+    ``out``.  Without ``out``, the rows are also physically placed in
+    ``parts`` partitions, for callers that act per partition.
+    """
+    placed = place(df, parts, how, key)
     if not out:
-        return placed
+        return placed.repartitionById(parts, F.col("part"))
     placed.write.mode("overwrite").partitionBy("part").parquet(out)
     spark = df.sparkSession
     filled = {r[0] for r in spark.read.parquet(out).select("part").distinct().collect()}
