@@ -24,7 +24,7 @@ from eventide.functions.records import click_record, sensor_record
 from eventide.functions.text import words
 from eventide.operators.scan import global_running, keyed_running
 from eventide.plans.running import click_changelog
-from eventide.session import run_folder, ship_package
+from eventide.session import python_stage_tasks, run_folder, ship_package
 from eventide.sources.lines import parse_sensor_lines
 from eventide.streaming.sinks import (FileGroupSink, FileHashStore, Topic, VersionedState,
                                       header_value, id_header)
@@ -117,18 +117,20 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
 
     def deliver(rows: DataFrame, batch_id: int, label: str) -> None:
         def write_groups(it):
+            write = sink.open_writer()
             group, buf = None, []
             for r in it:
                 g = r["_g"]
                 if group is not None and g != group:
-                    sink.write(batch_id, f"{label}{group:08d}", buf)
+                    write(batch_id, f"{label}{group:08d}", buf)
                     buf = []
                 group = g
                 buf.append({k: r[k] for k in ("seq", "user_name", "url", "ts")})
             if buf:
-                sink.write(batch_id, f"{label}{group:08d}", buf)
+                write(batch_id, f"{label}{group:08d}", buf)
 
-        rows.repartition("_g").sortWithinPartitions("_g", "seq").foreachPartition(write_groups)
+        rows.repartition(python_stage_tasks(spark), "_g").sortWithinPartitions(
+            "_g", "seq").foreachPartition(write_groups)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         both = pending.before(spark, batch_id).unionByName(batch).persist()

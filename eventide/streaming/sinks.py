@@ -165,28 +165,43 @@ class RedisHashStore:
 
 class FileGroupSink:
     """An external sink that accepts writes of a few rows at a time.  Each
-    write is one JSON-lines file named by ``(batch, group)``; writing the
-    same group again replaces the file, which makes replays idempotent."""
+    write is one JSON-lines file named by ``(batch, group)``, written from
+    the executors through ``pyarrow.fs`` (local disk, HDFS or an object
+    store, by the folder's URI).  A file is written under a temporary name
+    and moved into place, and writing the same group again replaces it,
+    which makes replays idempotent."""
 
     def __init__(self, folder: str):
-        self.folder = folder.replace("file:", "", 1)
+        self.folder = folder.rstrip("/")
+
+    def _filesystem(self):
+        from pyarrow import fs
+
+        uri = self.folder if "://" in self.folder else "file://" + os.path.abspath(
+            self.folder.replace("file:", "", 1))
+        return fs.FileSystem.from_uri(uri)
+
+    def open_writer(self):
+        """A ``write(batch_id, group, rows)`` function bound to one
+        file-system client; open one per task and reuse it."""
+        filesystem, root = self._filesystem()
+        filesystem.create_dir(root, recursive=True)
+
+        def write(batch_id: int, group: str, rows: list[dict]) -> None:
+            final = f"{root}/{batch_id:012d}-{group}.json"
+            tmp = final + ".tmp"
+            with filesystem.open_output_stream(tmp) as out:
+                out.write("".join(json.dumps(r, ensure_ascii=False) + "\n"
+                                  for r in rows).encode())
+            filesystem.move(tmp, final)
 
-    def write(self, batch_id: int, group: str, rows: list[dict]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"{batch_id:012d}-{group}.json")
-        tmp = final + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for r in rows:
-                fh.write(json.dumps(r, ensure_ascii=False) + "\n")
-        os.replace(tmp, final)
+        return write
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(schema).json(f"{self.folder}/*.json")
 
-    def write_sizes(self) -> list[int]:
-        sizes = []
-        for name in sorted(os.listdir(self.folder)):
-            if name.endswith(".json"):
-                with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
-                    sizes.append(sum(1 for _ in fh))
-        return sizes
+    def write_sizes(self, spark: SparkSession) -> list[int]:
+        """Rows per write, in write order."""
+        counts = spark.read.text(f"{self.folder}/*.json").groupBy(
+            F.input_file_name().alias("f")).count().collect()
+        return [r["count"] for r in sorted(counts, key=lambda r: r["f"])]

@@ -57,7 +57,7 @@ def test_buffered_sink_exactly_once(spark, source):
     exp = pd.read_parquet(os.path.join(source, "click_events.parquet")).drop_duplicates("seq")
     assert_same_rows(rows_of(got), [(r.seq, r.user_name, r.url, r.ts) for r in exp.itertuples()],
                      "buffered sink")
-    sizes = jobs.FileGroupSink(f"{out}/sink").write_sizes()
+    sizes = jobs.FileGroupSink(f"{out}/sink").write_sizes(spark)
     assert all(s == 10 for s in sizes[:-1]) and 0 < sizes[-1] <= 10
 
 
