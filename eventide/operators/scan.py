@@ -127,35 +127,49 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
                   payload: Sequence[str], out: str = "prev",
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET,
+                  position: str | None = None) -> DataFrame:
     """Adds ``out``: an array of up to ``k`` structs (``payload`` fields) of the
-    rows just before each row of its key in ``order``, oldest first."""
+    rows just before each row of its key in ``order``, oldest first.  With
+    ``position`` set, also adds that column: the row's 1-based position in
+    its key, from the same scan."""
     keys, order, payload = list(keys), list(order), list(payload)
     data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order)
     data = data.withColumn("_rec", F.struct(*[F.col(c) for c in payload]))
     if buckets == 1:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-k, -1)
-        return data.withColumn(out, F.collect_list("_rec").over(w)).drop(BUCKET, "_rec")
+        w = Window.partitionBy(*keys).orderBy(*order)
+        data = data.withColumn(out, F.collect_list("_rec").over(w.rowsBetween(-k, -1)))
+        if position:
+            data = data.withColumn(position, F.row_number().over(w).cast("long"))
+        return data.drop(BUCKET, "_rec")
     data, jkeys = _with_join_keys(data, keys)
     part = jkeys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
-    local = data.withColumn("_lprev", F.collect_list("_rec").over(w.rowsBetween(-k, -1)))
+    local = data.withColumn("_lprev", F.collect_list("_rec").over(w.rowsBetween(-k, -1))) \
+        .withColumn("_lpos", F.row_number().over(w))
     last_first = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                        F.col("_rec").alias("_r"))
     tails = (data.withColumn("_rd", F.row_number().over(last_first))
+                 .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*part)))
                  .where(F.col("_rd") <= k)
                  .groupBy(*part)
                  .agg(F.transform(F.sort_array(F.collect_list(ordered)),
-                                  lambda x: x["_r"]).alias("_tail")))
-    earlier = Window.partitionBy(*jkeys).orderBy(BUCKET).rowsBetween(-k, -1)
-    carry = tails.select(*part, F.flatten(F.collect_list("_tail").over(earlier)).alias("_ctail"))
+                                  lambda x: x["_r"]).alias("_tail"),
+                      F.first("_size").alias("_size")))
+    earlier = Window.partitionBy(*jkeys).orderBy(BUCKET)
+    carry = tails.select(
+        *part, F.flatten(F.collect_list("_tail").over(earlier.rowsBetween(-k, -1))).alias("_ctail"),
+        F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_cpos"))
     joined = local.join(carry, part, "left")
     full = F.concat(F.coalesce(F.col("_ctail"), F.array().cast(joined.schema["_lprev"].dataType)),
                     F.col("_lprev"))
     start = F.greatest(F.size(full) - F.lit(k) + 1, F.lit(1))
-    return (joined.withColumn(out, F.slice(full, start, F.lit(k)))
-                  .drop(BUCKET, *jkeys, "_rec", "_lprev", "_ctail"))
+    joined = joined.withColumn(out, F.slice(full, start, F.lit(k)))
+    if position:
+        joined = joined.withColumn(position, (F.col("_lpos") + F.coalesce(
+            F.col("_cpos"), F.lit(0))).cast("long"))
+    return joined.drop(BUCKET, *jkeys, "_rec", "_lprev", "_ctail", "_lpos", "_cpos")
 
 
 def global_running(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[str, Column]],

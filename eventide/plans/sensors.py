@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, keyed_running, with_previous
+from eventide.operators.scan import ROWS_PER_BUCKET, with_previous
 from eventide.operators.windows import sessions
 from eventide.session import run_folder
 from eventide.sources.lines import sensor_readings
@@ -46,10 +46,8 @@ def sensor_count_window_mean_job(spark: SparkSession, base: str, size: int = 10,
     last ``size`` readings (fewer at the start)."""
     r = sensor_readings(spark, base,
                         quarantine=f"{run_folder(spark, 'sensor_count_window_mean')}/quarantine")
-    numbered = keyed_running(r, ["sensor_id"], ["line_no"], {"n": ("count", F.lit(1))},
-                             rows_per_bucket)
-    p = with_previous(numbered, ["sensor_id"], ["line_no"], size - 1, ["temperature"], "_p",
-                      rows_per_bucket)
+    p = with_previous(r, ["sensor_id"], ["line_no"], size - 1, ["temperature"], "_p",
+                      rows_per_bucket, position="n")
     total = F.aggregate(F.col("_p"), F.lit(0.0), lambda acc, x: acc + x["temperature"]) \
         + F.col("temperature")
     return p.where(F.pmod(F.col("n"), F.lit(slide)) == 0).select(

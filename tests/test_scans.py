@@ -74,3 +74,12 @@ def test_smallest_at_or_above_brute_force(spark):
     got = smallest_at_or_above(vdf, "v", tdf, "t", "best", rows_per_bucket=13)
     exp = [(t, min((v for v in values if v >= t), default=None)) for t in set(thresholds)]
     assert_same_rows(rows_of(got), exp, "smallest_at_or_above")
+
+
+@pytest.mark.parametrize("rows_per_bucket", [5, 1 << 20])
+def test_with_previous_position(events, rows_per_bucket):
+    got = with_previous(events, ["key"], ["seq"], 2, ["value"], "p", rows_per_bucket,
+                        position="n")
+    w = Window.partitionBy("key").orderBy("seq")
+    exp = events.select("*", F.row_number().over(w).cast("long").alias("n"))
+    assert_same_rows(rows_of(got.select(*exp.columns)), rows_of(exp), "position")
