@@ -17,7 +17,7 @@ from eventide.functions.timefmt import floor_div
 from eventide.operators.scan import ROWS_PER_BUCKET, first_per_key
 from eventide.operators.windows import count_groups, hop, sessions, to_timestamps, top_per_group, tumble
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
-from eventide.sources.tables import clicks
+from eventide.sources.tables import clicks, read_table
 
 
 def _urls(spark: SparkSession, base: str) -> DataFrame:
@@ -86,8 +86,12 @@ def _distinct_users_per_window(c: DataFrame) -> DataFrame:
 
 
 def tumble_unique_visitors(spark: SparkSession, base: str, size_ms: int = 10000) -> DataFrame:
-    """Exact distinct users per tumbling window over all clicks."""
-    c = tumble(clicks(spark, base, ["seq", "user_name", "ts"]), "ts", size_ms)
+    """Exact distinct users per tumbling window over all clicks.
+
+    A replay repeats a click's user and time, so it cannot change a
+    distinct count: the raw table is read without the replay
+    de-duplication, which saves a full shuffle."""
+    c = tumble(read_table(spark, base, "click_events", ["user_name", "ts"]), "ts", size_ms)
     out = _distinct_users_per_window(c).select("window_start", "window_end", "uv")
     return to_timestamps(out, ["window_start", "window_end"])
 
@@ -101,8 +105,9 @@ SELECT epoch_ms(ts - ((ts % 10000) + 10000) % 10000) AS window_start,
 def approx_unique_visitors_window(spark: SparkSession, base: str, size_ms: int = 10000,
                                   rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per window with a mergeable HyperLogLog++
-    sketch: constant memory per window however many users it has."""
-    c = tumble(clicks(spark, base, ["seq", "user_name", "ts"]), "ts", size_ms)
+    sketch: constant memory per window however many users it has.  Replays
+    cannot change a distinct count, so the raw table is read as is."""
+    c = tumble(read_table(spark, base, "click_events", ["user_name", "ts"]), "ts", size_ms)
     out = c.groupBy("window_start").agg(
         F.approx_count_distinct("user_name", rsd).cast("double").alias("uv_est"))
     return to_timestamps(out, ["window_start"])

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from eventide.plans import click_windows as cw
@@ -335,3 +336,25 @@ def test_custom_layout_writes_every_partition(spark, data_root):
     assert sorted(d for d in os.listdir(out) if d.startswith("part=")) == [
         f"part={i}" for i in range(4)]
     assert Counter(r[-1] for r in rows_of(got)).keys() <= {0, 1}
+
+
+def test_window_apply_pandas_hook(spark, data_root):
+    from eventide.operators.custom import window_apply as apply_per_window
+    from eventide.sources.lines import sensor_readings
+
+    base = os.path.join(data_root, "sf0.001")
+    r = sensor_readings(spark, base).withColumn("reading_ms", F.col("reading_ts") * 1000)
+
+    def spread(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sensor_id": [pdf.sensor_id.iloc[0]],
+                             "window_start": [int(pdf.window_start.iloc[0])],
+                             "span": [float(pdf.temperature.max() - pdf.temperature.min())]})
+
+    got = {(a, b): c for a, b, c in rows_of(apply_per_window(
+        r, ["sensor_id"], "reading_ms", 15000, spread,
+        "sensor_id string, window_start long, span double"))}
+    rd = readings(base)
+    rd["ws"] = rd.reading_ts * 1000 - (rd.reading_ts * 1000) % 15000
+    exp = {(s, ws): round(g.temperature.max() - g.temperature.min(), 6)
+           for (s, ws), g in rd.groupby(["sensor_id", "ws"])}
+    assert got == exp
