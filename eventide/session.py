@@ -91,8 +91,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def python_stage_tasks(spark: SparkSession) -> int:
-    """Task count for a Python stage after a shuffle: an explicit count is
+    """Task count for a Python stage after a shuffle.  An explicit count is
     never coalesced by AQE, so Python work on small shuffled data still uses
-    every core, while large data keeps the configured shuffle width."""
+    every core; it follows the configured shuffle width up to four tasks per
+    core, which keeps large clusters at their configured width without
+    starting hundreds of Python tasks for small inputs."""
+    cores = max(1, spark.sparkContext.defaultParallelism)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, spark.sparkContext.defaultParallelism, configured)
+    return max(cores, min(configured, 4 * cores))
