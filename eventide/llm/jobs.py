@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import byte_bpe, token_files
+from eventide.llm.contamination import contained_items
 from eventide.llm.graph import saved
+from eventide.llm.language_id import identify_languages
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.repeated_text import remove_repeats
+from eventide.llm.toxicity import score_toxicity
 from eventide.session import run_folder
 
 
@@ -42,3 +46,25 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     found = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items: one row for each pair."""
+    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels table."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_languages(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-byte strings of earlier ones: sizes, and a
+    digest of what remains of each."""
+    found = remove_repeats(_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

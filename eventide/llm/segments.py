@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from eventide.llm.words import IS_SPACE, range_hashes
+from eventide.llm.words import IS_SPACE, Ranges
 
 #: Distinct segments that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -76,7 +76,7 @@ class SegmentEncoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64), starts, starts
         ends = np.append(starts[1:], len(data))
-        names, index, back = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        names, index, back = np.unique(Ranges(data)(starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, names)
         new = np.ones(len(names), bool)
         inside = at < len(self.known)

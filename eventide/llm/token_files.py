@@ -106,7 +106,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> None:
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = docs.select("text").mapInArrow(_count(tokenizer), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
-    counts = counts.toPandas().sort_values(["count", "id"], ascending=[False, True])  # at most one row per vocabulary entry
+    counts = counts.toArrow().to_pandas().sort_values(["count", "id"], ascending=[False, True])  # at most one row per vocabulary entry
     ranks = np.zeros(int(counts["id"].max() if len(counts) else 0) + 1, np.uint32)
     ranks[counts["id"]] = np.arange(len(counts), dtype=np.uint32)
     spark.createDataFrame([(r, int(i), int(n)) for r, (i, n) in enumerate(zip(counts["id"], counts["count"], strict=True))],
@@ -123,7 +123,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``doc_id``, ``n_tokens`` (with the end id) and ``ids`` as little-endian
     unsigned 32-bit integers."""
     ship_package(spark)
-    ids = spark.read.parquet(f"{folder}/ranks").orderBy("rank").toPandas()["id"].to_numpy(np.uint32)
+    ids = spark.read.parquet(f"{folder}/ranks").orderBy("rank").toArrow().to_pandas()["id"].to_numpy(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

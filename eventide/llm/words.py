@@ -71,9 +71,18 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         at = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and each row's offsets in the words."""
-    inside = ~IS_SPACE[data]
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """``data`` with A-Z and the accented capitals of Western Europe in lower case."""
+    data = LOWER[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+    data[accented] += 32
+    return data
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and each row's offsets in the words;
+    ``outside`` marks the byte values between words."""
+    inside = ~outside[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -84,12 +93,34 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, equal for equal content."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(BASE, len(data))[:len(data)], out=sums[1:])
-    shift = powers(BASE_INVERSE, len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
+class Ranges:
+    """64-bit hashes of byte ranges of ``data``, equal for equal content."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * powers(BASE, len(data))[:len(data)], out=self.sums[1:])
+        self.shift = powers(BASE_INVERSE, len(data) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts] + (ends - starts).astype(np.uint64))
+
+
+class Lookup:
+    """Finds 64-bit hashes in a table; most absent ones cost one bit test."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[keys & np.uint64(0xFFFFF)] = True
+
+    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are in the table, and where in its ``keys``."""
+        maybe = np.flatnonzero(self.seen[hashes & np.uint64(0xFFFFF)])
+        at = np.searchsorted(self.keys, hashes[maybe])
+        at[at == len(self.keys)] = 0
+        hit = self.keys[at] == hashes[maybe] if len(self.keys) else np.zeros(0, bool)
+        return maybe[hit], self.order[at[hit]]
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +129,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -
     word sequence as its one shingle; a row without words has none."""
     data = LOWER[data]
     starts, ends, rows = word_bounds(data, offsets)
-    words = range_hashes(data, starts, ends)
+    words = Ranges(data)(starts, ends)
     factors = powers(BASE, size)
     joined = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):
