@@ -12,6 +12,7 @@ from eventide.llm.contamination import contained_items
 from eventide.llm.graph import saved
 from eventide.llm.language_id import identify_languages
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.nearest import top_scores
 from eventide.llm.repeated_text import remove_repeats
 from eventide.llm.toxicity import score_toxicity
 from eventide.session import run_folder
@@ -68,3 +69,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     digest of what remains of each."""
     found = remove_repeats(_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-scoring other embeddings of one in twenty, exactly."""
+    return top_scores(_table(spark, folder, "embeddings"))
