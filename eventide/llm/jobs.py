@@ -11,6 +11,7 @@ from eventide.llm import byte_bpe, token_files
 from eventide.llm.contamination import contained_items
 from eventide.llm.graph import saved
 from eventide.llm.language_id import identify_languages
+from eventide.llm.lattice_lm import read_pieces, score_texts
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.nearest import top_scores
 from eventide.llm.repeated_text import remove_repeats
@@ -74,3 +75,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best-scoring other embeddings of one in twenty, exactly."""
     return top_scores(_table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the subword lattice model,
+    beside that of smoothed word frequencies."""
+    return score_texts(_table(spark, folder, "documents"), read_pieces())
