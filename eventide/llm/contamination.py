@@ -65,8 +65,8 @@ def _search(ids: list[int], sets: list[np.ndarray], share: float):
                             found.append((at + row, ids[i], shared, len(sets[i])))
             columns = list(zip(*found, strict=True)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(columns[0], pa.int64())), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                ["doc_id", "item_id", "n_shared", "n_shingles"])
+                [*(batch[c].take(pa.array(columns[0], pa.int64())) for c in ("doc_id", "text_hash")), *(pa.array(c, pa.int64()) for c in columns[1:])],
+                ["doc_id", "text_hash", "item_id", "n_shared", "n_shingles"])
 
     return run
 
@@ -74,14 +74,14 @@ def _search(ids: list[int], sets: list[np.ndarray], share: float):
 def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item of which the document
     holds at least ``share`` of the distinct 5-word shingles: ``doc_id``,
-    ``item_id``, ``n_shared``, ``n_shingles`` (of the item), ``containment``.
+    ``text_hash`` (``xxhash64`` of the document's text), ``item_id``, ``n_shared``, ``n_shingles`` (of the item), ``containment``.
 
     An item of fewer than five words is found only in texts of the same words
     and no more.  Null and empty texts and items match nothing; repeated
     documents or items give repeated rows; no items give no rows.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sets = items.select(F.col("item_id").cast("long"), "text").mapInArrow(_item_sets, "item_id long, n long, hashes binary").where("n > 0")
     total = sets.agg(F.sum("n")).first()[0] or 0
     blocks = math.ceil(total / BLOCK_SHINGLES)
@@ -90,7 +90,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8) -> Da
         rows = sets.where(F.pmod(F.hash("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
         if rows:
             search = _search([r.item_id for r in rows], [np.frombuffer(r.hashes, np.uint64) for r in rows], share)
-            found.append(docs.mapInArrow(search, "doc_id long, item_id long, n_shared long, n_shingles long"))
+            found.append(docs.mapInArrow(search, "doc_id long, text_hash long, item_id long, n_shared long, n_shingles long"))
     if not found:
-        found = [docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "n_shared", "n_shingles"))).where("false")]
+        found = [docs.select("doc_id", "text_hash", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "n_shared", "n_shingles"))).where("false")]
     return reduce(DataFrame.union, found).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

@@ -14,6 +14,7 @@ from eventide.llm.language_id import identify_languages
 from eventide.llm.lattice_lm import read_pieces, score_texts
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.nearest import top_scores
+from eventide.llm.personal_data import KINDS, find_personal_data, written
 from eventide.llm.repeated_text import remove_repeats
 from eventide.llm.toxicity import score_toxicity
 from eventide.session import run_folder
@@ -26,7 +27,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its shingle set, its near-duplicate group at a
     similarity of 0.85, and whether it is the one that stays."""
-    return near_duplicates(_table(spark, folder, "documents"), 85).drop("node")
+    return near_duplicates(_table(spark, folder, "documents"), 85).drop("group", "text_hash")
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +53,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items: one row for each pair."""
-    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_hash")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels table."""
-    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels")).withColumnRenamed("row", "doc_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under the subword lattice model,
     beside that of smoothed word frequencies."""
     return score_texts(_table(spark, folder, "documents"), read_pieces())
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain
+    forms, and all spans."""
+    docs = _table(spark, folder, "documents")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return find_personal_data(docs).select(F.col("row").alias("doc_id"), *counts, F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                                           written(F.col("spans")).alias("spans"))

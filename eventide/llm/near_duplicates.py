@@ -64,9 +64,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i, row in zip(some, keys, strict=True):
                     halves[i] = row
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][at:end].cast(pa.int64()), pa.array(sizes, pa.int64()),
+                [batch["doc_id"][at:end], batch["text_hash"][at:end], pa.array(sizes, pa.int64()),
                  pa.array(node, pa.binary()), pa.array(halves, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "halves"])
+                ["doc_id", "text_hash", "n_shingles", "node", "halves"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the
     set), ``component_id`` (smallest ``doc_id`` reachable, itself included),
-    ``kept`` (``doc_id = component_id``) and ``node`` (names the shingle set).
+    ``kept`` (``doc_id = component_id``), ``group`` (names the component even
+    if no row of it has an id) and ``text_hash`` (``xxhash64`` of the text).
     Texts that are null, empty or without words have no shingle and no link.
     Rows with a null ``doc_id`` take part, but name no component: theirs is
     null if no other row of the group has an id.  Repeated rows stay repeated.
@@ -160,8 +161,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``percent`` may be 80 or more; below, the hash tables miss more links.
     """
     ship_package(docs.sparkSession)
-    signed = saved(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, node binary, halves array<long>"), "signatures")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    signed = saved(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _signatures, "doc_id long, text_hash long, n_shingles long, node binary, halves array<long>"), "signatures")
 
     # One node for each distinct set, whatever the number of its copies.
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
@@ -193,9 +195,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The smallest id of a group of linked sets is that of all their copies.
     joined = components(links).join(nodes, "node")
     joined = joined.join(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    names = nodes.join(joined.select("node", "component_id"), "node", "left")
-    names = names.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    names = nodes.join(joined.select("node", "component", "component_id"), "node", "left")
+    names = names.select("node", F.coalesce("component", "node").alias("group"), F.coalesce("component_id", "first_id").alias("component_id"))
     found = signed.join(saved(names, "names"), "node", "left")
     named = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", named.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == named, F.lit(False)).alias("kept"), "node")
+                        F.coalesce(F.col("doc_id") == named, F.lit(False)).alias("kept"), "group", "text_hash")

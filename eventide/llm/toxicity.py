@@ -18,8 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.llm.samples import held_out, labelled_sample
 from eventide.llm.words import Lookup, Ranges, lower_latin, shingles, slices, utf8, word_bounds
@@ -160,8 +161,8 @@ def learn(labelled: pd.DataFrame) -> Grammar:
     return grammar
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1, higher: more likely toxic)
+def score_toxicity(docs: DataFrame, labels: DataFrame, carry: str | Column = "doc_id", sample: int = SAMPLE) -> DataFrame:
+    """``row`` (the value of ``carry``), ``held_out``, ``score`` (0 to 1, higher: more likely toxic)
     and ``predicted`` (1 from 0.5) for every row, from its whole text.
 
     Learns from about ``sample`` labelled documents of either label, none held
@@ -176,9 +177,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in slices(batch["text"]):
-                yield pa.RecordBatch.from_arrays([*(batch[c][at:end] for c in ("doc_id", "held_out")), pa.array(grammar.scores(data, offsets))],
-                                                 ["doc_id", "held_out", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch[c][at:end] for c in ("row", "held_out")), pa.array(grammar.scores(data, offsets))],
+                                                 ["row", "held_out", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), held_out(5).alias("held_out"), "text")
-    found = rows.mapInArrow(run, "doc_id long, held_out boolean, score double")
+    rows = docs.select((F.col(carry) if isinstance(carry, str) else carry).alias("row"), held_out(5).alias("held_out"), "text")
+    found = rows.mapInArrow(run, StructType(rows.schema.fields[:2]).add("score", "double"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
