@@ -15,7 +15,7 @@ _CONTROL_OR_SPACE = "[\\x{0000}-\\x{0020}]"
 
 def trim_control(col: Column) -> Column:
     """Trim every character up to U+0020 (spaces, tabs, CR, LF) at both ends."""
-    return F.regexp_replace(col, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
 
 
 def split_all(col: Column, delimiter: str) -> Column:
@@ -29,7 +29,7 @@ def split_java(col: Column, delimiter: str) -> Column:
     so a string made only of delimiters gives no pieces, while the empty
     string gives one empty piece."""
     pattern = _regex_literal(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))
@@ -41,7 +41,7 @@ def words(col: Column) -> Column:
     Adjacent spaces and a leading space give the empty word ''; an empty or
     all-space value gives no words.  Tabs and punctuation stay inside words.
     """
-    stripped = F.regexp_replace(col, " +$", "")
+    stripped = F.rtrim(col)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1))
 

@@ -187,8 +187,8 @@ def register_split_url(spark: SparkSession, name: str = SPLIT_URL_FUNCTION) -> s
         RETURN SELECT pos, word, char_length(word) FROM (
           SELECT posexplode(CASE
             WHEN u = '' THEN array('')
-            WHEN regexp_replace(u, '[?]+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
-            ELSE split(regexp_replace(u, '[?]+$', ''), '[?]', -1) END) AS (pos, word))""")
+            WHEN trim(TRAILING '?' FROM u) = '' THEN CAST(array() AS ARRAY<STRING>)
+            ELSE split(trim(TRAILING '?' FROM u), '[?]', -1) END) AS (pos, word))""")
     return name
 
 
@@ -214,17 +214,28 @@ WEIGHTED_AVERAGE_FUNCTION = "weighted_avg"
 
 def register_weighted_average(spark: SparkSession, name: str = WEIGHTED_AVERAGE_FUNCTION,
                               divisor: str = "rows") -> str:
-    """Registers ``name(weighted_sum, divisor_part)``, an aggregate that merges
-    partial sums into ``floor(sum(weighted_sum) / sum(divisor_part))`` and is
-    null for an empty group.
-
-    Callers pre-aggregate ``sum(value * weight)`` and the divisor part (the
-    row count, or the weight sum with ``divisor="weights"``) per key and a
-    fixed number of slices, so each call sees at most that many partial rows
-    however hot the key is.
-    """
-    if divisor not in ("rows", "weights"):
-        raise ValueError(divisor)
+    """Registers the aggregate ``name(value, weight)``: the sum of
+    ``value * weight`` over the row count (or over the sum of the weights with
+    ``divisor="weights"``), rounded down, and null for an empty group.  Rows
+    with a null value or weight do not count."""
+    ship_package(spark)
+    by_rows = _checked(divisor) == "rows"
+
+    @F.pandas_udf("long")
+    def average(value: pd.Series, weight: pd.Series) -> int | None:
+        rows = [(int(v), int(w)) for v, w in zip(value, weight) if not (pd.isna(v) or pd.isna(w))]
+        parts = len(rows) if by_rows else sum(w for _, w in rows)
+        return sum(v * w for v, w in rows) // parts if parts else None
+
+    spark.udf.register(name, average)
+    return name
+
+
+def register_weighted_merge(spark: SparkSession, name: str = "merge_weighted_avg") -> str:
+    """Registers ``name(weighted_sum, divisor_part)``, which merges partial sums
+    into the same average.  Callers sum ``value * weight`` and the divisor per
+    key and a fixed number of slices first, so each call sees at most that many
+    rows however hot the key is."""
     ship_package(spark)
 
     @F.pandas_udf("long")
@@ -237,11 +248,20 @@ def register_weighted_average(spark: SparkSession, name: str = WEIGHTED_AVERAGE_
     return name
 
 
+def _checked(divisor: str) -> str:
+    if divisor not in ("rows", "weights"):
+        raise ValueError(divisor)
+    return divisor
+
+
 def udaf_weighted_average(spark: SparkSession, base: str, slices: int = 16,
                           divisor: str = "rows") -> DataFrame:
     """Weighted average click time per user (weight 1), dividing by the row
-    count, truncated, through the registered aggregate function."""
-    name = register_weighted_average(spark, divisor=divisor)
+    count, truncated.  ``weighted_avg`` is registered for use in SQL; the job
+    itself sums per slice of a user first and merges the partial sums."""
+    _checked(divisor)
+    register_weighted_average(spark, divisor=divisor)
+    name = register_weighted_merge(spark)
     c = clicks(spark, base, ["seq", "user_name", "ts"]).withColumn("weight", F.lit(1))
     c.createOrReplaceTempView("weighted_clicks")
     part = "count(*)" if divisor == "rows" else "sum(weight)"

@@ -221,8 +221,8 @@ def user_click_changelog_job(spark: SparkSession, base: str, out: str | None = N
 def _upsert_stream(spark: SparkSession, stream: DataFrame, store, hash_name: str, key: str,
                    order: str, value, checkpoint: str) -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy(key).agg(F.max_by(value, order).alias("value"))
-        store.upsert(spark, hash_name, latest.select(F.col(key).alias("field"), "value"))
+        latest = batch.groupBy(key).agg(F.max_by(value, order).alias("value"), F.max(order).alias("position"))
+        store.upsert(spark, hash_name, latest.select(F.col(key).alias("field"), "value", "position"))
 
     _run(stream.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -105,33 +105,36 @@ class VersionedState:
 
 class FileHashStore:
     """Named hashes of ``field -> value`` text, kept as versioned Parquet
-    folders.  An upsert writes a new version merging the previous one with
-    the updates (updates win), so re-running the same upsert leaves the
-    hash's content unchanged."""
+    folders.  Each entry remembers the ``position`` of the row it came from, and
+    an upsert keeps the entry with the larger one, so the order in which
+    batches arrive does not matter and repeating an upsert changes nothing."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
     def _state(self, name: str) -> VersionedState:
-        return VersionedState(f"{self.folder}/{name}", "field string, value string")
+        return VersionedState(f"{self.folder}/{name}", "field string, value string, position bigint")
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def entries(self, spark: SparkSession, name: str) -> DataFrame:
         state = self._state(name)
         versions = state.versions(spark)
         return state.before(spark, (versions[-1] + 1) if versions else 0)
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.entries(spark, name).select("field", "value")
+
     def upsert(self, spark: SparkSession, name: str, updates: DataFrame) -> None:
         state = self._state(name)
         versions = state.versions(spark)
-        current = self.read(spark, name)
-        merged = current.join(updates, "field", "left_anti").unionByName(
-            updates.select("field", "value"))
+        both = self.entries(spark, name).unionByName(updates.select("field", "value", "position"))
+        merged = both.groupBy("field").agg(F.max_by("value", "position").alias("value"), F.max("position").alias("position"))
         state.write(merged, (versions[-1] + 1) if versions else 0)
 
 
 class RedisHashStore:
     """The same interface against a Redis server (``HSET`` per field), written
-    from the executors in pipelined chunks.  Needs the ``redis`` client."""
+    from the executors in pipelined chunks.  Needs the ``redis`` client.  The
+    server keeps no positions, so batches must arrive in row order."""
 
     def __init__(self, host: str, port: int = 6379, chunk: int = 1000):
         self.host, self.port, self.chunk = host, port, chunk

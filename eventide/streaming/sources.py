@@ -1,53 +1,40 @@
 """Structured Streaming readers over the event tables.
 
 A table folder is read as a file stream; ``max_files`` bounds the size of
-each micro-batch.  Replayed clicks (same ``seq``) are removed with
-``dropDuplicatesWithinWatermark`` on the arrival time, so de-duplication
-state is bounded by the watermark delay instead of growing for ever.
+each micro-batch.  Replayed clicks (same ``seq``) are removed by remembering
+every ``seq``, so a first copy is never dropped however late it comes.  The
+state holds one key per click; on a cluster, keep it in the RocksDB provider.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from eventide.sources.tables import table_path
+from pyspark.sql import functions as F
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
                  schema=None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``folder``.
-
-    ``folder`` may hold ``name.parquet`` (one file) or a sub-folder ``name``
-    of part files that grows over time.
-    """
-    import os
-
-    sub = f"{folder.rstrip('/')}/{name}"
-    reader = spark.readStream
+    """Stream the Parquet files of table ``name`` under ``folder``: a single
+    file or a folder of part files that may grow, called ``name`` or
+    ``name.parquet``, in any store that Spark reads."""
+    path = f"{folder.rstrip('/')}/{{{name},{name}.parquet}}"
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(sub.replace("file:", "", 1)):
-        schema = schema or spark.read.parquet(sub).schema
-        return reader.schema(schema).parquet(sub)
-    schema = schema or spark.read.parquet(table_path(folder, name)).schema
-    return reader.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_clicks(spark: SparkSession, folder: str, max_files: int | None = None,
-                  dedup_delay: str = "10 minutes", event_time_delay: str | None = None
-                  ) -> DataFrame:
+                  event_time_delay: str | None = None) -> DataFrame:
     """``click_events`` as a stream, one row per ``seq``.
 
-    By default the watermark is on arrival time (``received_at``).  With
-    ``event_time_delay`` it is on the event time ``et`` instead (added from
-    ``ts``), for jobs that close event-time windows; copies share ``et``, so
-    the same watermark bounds the de-duplication state.
+    With ``event_time_delay``, the event time ``et`` (from ``ts``) carries a
+    watermark, for jobs that close event-time windows; those jobs drop clicks
+    later than the delay, and copies share ``et``, so the watermark also
+    bounds what is remembered.
     """
-    from pyspark.sql import functions as F
-
     s = stream_table(spark, folder, "click_events", max_files)
     if event_time_delay:
         s = s.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", event_time_delay)
-    else:
-        s = s.withWatermark("received_at", dedup_delay)
-    return s.dropDuplicatesWithinWatermark(["seq"])
+        return s.dropDuplicatesWithinWatermark(["seq"])
+    return s.dropDuplicates(["seq"])

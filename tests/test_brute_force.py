@@ -270,14 +270,14 @@ def test_payment_reconciliation(spark, base):
 
 
 def test_reconciliation_example(spark):
-    # The three-order example: 1 and 2 match, 3 lacks a provider row, 4 an app row.
-    app = spark.createDataFrame([(1, "1", 1000), (2, "2", 3000), (3, "3", 2000)],
+    # Made-up orders: either side may come first, and each may be alone.
+    app = spark.createDataFrame([(1, "tea", 10_000), (2, "jam", 21_500), (3, "oat", 40_000)],
                                 "seq long, order_id string, ts long")
-    prov = spark.createDataFrame([(1, "1", 1500), (2, "2", 3500), (3, "4", 4000)],
+    prov = spark.createDataFrame([(1, "tea", 12_000), (2, "jam", 20_000), (3, "rye", 55_000)],
                                  "seq long, order_id string, ts long")
     got = {(r.order_id, r.outcome) for r in joins.reconcile(app, prov).collect()}
-    assert got == {("1", "matched"), ("2", "matched"), ("3", "provider_missing"),
-                   ("4", "app_missing")}
+    assert got == {("tea", "matched"), ("jam", "matched"), ("oat", "provider_missing"),
+                   ("rye", "app_missing")}
 
 
 def test_udf_string_hash(spark, base):

@@ -1,6 +1,5 @@
-"""Small worked examples with hand-derived results: a 13-click file, a
-late-data sequence, a window-close sequence, login failures and a
-click-leader sequence.  All rows here are made up for the tests."""
+"""Small worked examples with results derived by hand.  All rows here are made
+up for the tests."""
 
 from __future__ import annotations
 
@@ -19,13 +18,11 @@ from .compare import rows_of
 
 T0 = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
 
-# (seq, user, url, ts): thirteen clicks, the third one a second out of order.
-CLICKS = [(1, "Mary", "./home", 1000), (2, "Bob", "./prod?id=100", 3000),
-          (3, "Alice", "./cart", 2000), (4, "Bob", "./cart", 4000), (5, "Bob", "./home", 5000),
-          (6, "Mary", "./home", 6000), (7, "Bob", "./cart", 7000), (8, "Bob", "./home", 8000),
-          (9, "Bob", "./prod?id=10", 9000), (10, "Mary", "./home", 11000),
-          (11, "Bob", "./cart", 13000), (12, "Alice", "./cart", 15000),
-          (13, "Bob", "./cart", 18000)]
+# (seq, user, url, ts): made-up clicks; the sixth arrives three seconds late,
+# and the fifth falls on a window border.
+CLICKS = [(1, "pia", "./tea", 500), (2, "otto", "./jam", 2500), (3, "pia", "./tea", 4500),
+          (4, "otto", "./tea", 9500), (5, "ines", "./jam", 10000), (6, "mo", "./jam", 7000),
+          (7, "otto", "./jam", 12000), (8, "pia", "./tea", 22000)]
 
 
 def write_tables(**tables: pd.DataFrame) -> str:
@@ -55,52 +52,51 @@ def click_folder():
 
 def test_group_counts_and_weighted_average(spark, click_folder):
     assert sorted(rows_of(cw.group_count(spark, click_folder))) == [
-        ("Alice", 2, 2), ("Bob", 8, 8), ("Mary", 3, 3)]
+        ("ines", 1, 1), ("mo", 1, 1), ("otto", 3, 3), ("pia", 3, 3)]
     assert sorted(rows_of(sql_jobs.udaf_weighted_average(spark, click_folder))) == [
-        ("Alice", 8500), ("Bob", 8375), ("Mary", 6000)]
+        ("ines", 10000), ("mo", 7000), ("otto", 8000), ("pia", 9000)]
 
 
 def test_moving_average(spark, click_folder):
     got = defaultdict(list)
-    for seq, user, ts, avg in sorted(rows_of(running.moving_average(spark, click_folder)),
-                                     key=lambda r: (r[2], r[0])):
+    for seq, user, ts, avg in sorted(rows_of(running.moving_average(spark, click_folder))):
         got[user].append(avg)
-    assert got == {"Mary": [1000, 3500, 6000], "Alice": [2000, 8500],
-                   "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 12000]}
+    assert got == {"pia": [500, 2500, 9000], "otto": [2500, 6000, 8000], "ines": [10000], "mo": [7000]}
 
 
 def test_sliding_top_urls(spark, click_folder):
     got = defaultdict(list)
     for ws, we, rn, url, cnt in sorted(rows_of(cw.sliding_top_urls_job(spark, click_folder))):
         got[we // 1000].append((url, cnt))
-    assert dict(got) == {5: [("./cart", 2), ("./home", 1)], 10: [("./home", 4), ("./cart", 3)],
-                         15: [("./home", 4), ("./cart", 2)], 20: [("./cart", 3), ("./home", 1)],
-                         25: [("./cart", 2)]}
+    assert dict(got) == {5: [("./tea", 2), ("./jam", 1)], 10: [("./tea", 3), ("./jam", 2)],
+                         15: [("./jam", 3), ("./tea", 1)], 20: [("./jam", 2)], 25: [("./tea", 1)],
+                         30: [("./tea", 1)]}
 
 
 def test_tumbling_views_and_visitors(spark, click_folder):
     views = defaultdict(dict)
     for url, cnt, ws, we in rows_of(cw.tumble_url_views(spark, click_folder)):
         views[we // 1000][url] = cnt
-    assert views[10] == {"./home": 4, "./cart": 3, "./prod?id=100": 1, "./prod?id=10": 1}
-    assert views[20] == {"./cart": 3, "./home": 1}
-    visitors = {we // 1000: uv for ws, we, uv in rows_of(cw.tumble_unique_visitors(spark,
-                                                                                  click_folder))}
-    assert visitors == {10: 3, 20: 3}
+    assert views == {10: {"./tea": 3, "./jam": 2}, 20: {"./jam": 2}, 30: {"./tea": 1}}
+    visitors = {we // 1000: uv for ws, we, uv in
+                rows_of(cw.tumble_unique_visitors(spark, click_folder))}
+    assert visitors == {10: 3, 20: 2, 30: 1}
 
 
 def test_leader_sequence(spark):
-    users = "B A A M M M B A B B B".split()
+    # On a tie, the user who clicked last leads.
     folder = write_tables(click_events=click_table(
-        [(i + 1, u, "./x", 1000 * (i + 1)) for i, u in enumerate(users)]))
+        [(i + 1, u, "./x", 700 * (i + 1)) for i, u in enumerate("xxyzyyzzz")]))
     got = [f"{leader}{cnt}" for seq, leader, cnt in
            sorted(rows_of(running.running_leader(spark, folder)))]
-    assert got == "B1 A1 A2 A2 M2 M3 M3 A3 B3 B4 B5".split()
+    assert got == "x1 x2 x2 x2 y2 y3 y3 z3 z4".split()
 
 
 def test_late_data_sequence(spark):
+    # The third click updates a window that has fired; the last comes after a
+    # minute of lateness has passed.
     folder = write_tables(click_lines=line_table(
-        [f"Mary, ./home, {t}" for t in (1000, 12000, 3000, 72000, 4000)]))
+        [f"pia, ./tea, {t}" for t in (2500, 13000, 6000, 90000, 7500)]))
     firings = sorted((ws, firing, cnt) for url, ws, we, firing, cnt in
                      rows_of(lateness.late_url_counts_job(spark, folder)))
     assert firings[:2] == [(0, 1, 1), (0, 2, 2)]
@@ -108,21 +104,21 @@ def test_late_data_sequence(spark):
 
 
 def test_window_close_sequence(spark):
-    # Lines typed with a space after each comma; watermark delay 5 s.
+    # The watermark is 5 s and 1 ms behind: 16200 moves it to 11199, past the
+    # first window's end; the second stays open.
     folder = write_tables(click_lines=line_table(
-        [f"Alice, ./home, {t}" for t in (1000, 2000, 10000, 8000, 15000)]))
+        [f"otto, ./jam, {t}" for t in (3000, 11000, 9000, 6000, 16200)]))
     got = sorted(rows_of(lateness.tumble_close_report(spark, folder)))
-    assert got == [("Alice", 0, 10000, 3, 9999), ("Alice", 10000, 20000, 2, None)]
+    assert got == [("otto", 0, 10000, 3, 11199), ("otto", 10000, 20000, 2, None)]
 
 
 def test_login_failures(spark):
-    logins = pd.DataFrame({
-        "seq": [1, 2, 3, 4, 5, 6, 7],
-        "user_id": ["user_1", "user_1", "user_2", "user_1", "user_2", "user_2", "user_2"],
-        "ip_address": ["192.168.0.1", "192.168.0.2", "192.168.1.9", "192.168.0.3",
-                       "192.168.1.9", "192.168.1.9", "192.168.1.9"],
-        "event_type": ["fail", "fail", "fail", "fail", "fail", "fail", "success"],
-        "ts": [2000, 3000, 4000, 5000, 7000, 8000, 6000]})
+    # kit fails, succeeds, then fails three times in a row; lou fails twice.
+    rows = [(1, "kit", "fail", 1000), (2, "lou", "fail", 4000), (3, "kit", "fail", 3000),
+            (4, "kit", "success", 2000), (5, "lou", "fail", 5000), (6, "kit", "fail", 6500),
+            (7, "kit", "fail", 9000)]
+    logins = pd.DataFrame(rows, columns=["seq", "user_id", "event_type", "ts"])
+    logins["ip_address"] = [f"198.51.100.{s}" for s in logins.seq]
     folder = write_tables(login_events=logins)
     assert rows_of(patterns.login_fail_alert_job(spark, folder)) == [
-        ("user_1", 1, 2000, 3000, 5000, "192.168.0.3")]
+        ("kit", 3, 3000, 6500, 9000, "198.51.100.7")]

@@ -101,17 +101,30 @@ def test_casts_are_strict(spark):
 
 
 def test_weighted_average_aggregate_with_weights(spark):
-    from eventide.plans.sql_jobs import register_weighted_average
+    from eventide.plans.sql_jobs import register_weighted_average, register_weighted_merge
 
-    rows = [("a", 10, 1), ("a", 20, 3), ("a", 35, 2), ("b", 7, 5), ("b", -3, 2)]
+    rows = [("a", 10, 1), ("a", 20, 3), ("a", 35, 2), ("b", 7, 5), ("b", -3, 2), ("c", 10, 3), ("c", 20, 1)]
     spark.createDataFrame(rows, "k string, v long, w long").createOrReplaceTempView("weighted")
+    merge = register_weighted_merge(spark)
     for divisor, part in (("rows", "count(*)"), ("weights", "sum(w)")):
         name = register_weighted_average(spark, f"wavg_{divisor}", divisor=divisor)
-        got = dict(spark.sql(f"""
+        plain = dict(spark.sql(f"SELECT k, {name}(v, w) FROM weighted GROUP BY k").collect())
+        merged = dict(spark.sql(f"""
             WITH p AS (SELECT k, pmod(xxhash64(v), 4) AS s, sum(CAST(v AS DECIMAL(38,0)) * w) AS vw,
                               {part} AS d FROM weighted GROUP BY k, pmod(xxhash64(v), 4))
-            SELECT k, {name}(vw, d) FROM p GROUP BY k""").collect())
-        for key in ("a", "b"):
+            SELECT k, {merge}(vw, d) FROM p GROUP BY k""").collect())
+        for key in ("a", "b", "c"):
             vw = sum(v * w for k, v, w in rows if k == key)
             d = sum(1 if divisor == "rows" else w for k, v, w in rows if k == key)
-            assert got[key] == vw // d, (divisor, key)
+            assert plain[key] == merged[key] == vw // d, (divisor, key)
+    assert dict(spark.sql("SELECT k, wavg_rows(v, w) FROM weighted GROUP BY k").collect())["c"] == 25
+
+
+def test_trailing_characters_before_line_ends(spark):
+    from eventide.functions.text import split_java, trim_control, words
+
+    df = spark.createDataFrame([("foo \r",), ("foo\u2028 ",), ("a?\n",)], "s string")
+    got = df.select(words(F.col("s")), split_java(F.col("s"), "?"), trim_control(F.col("s"))).collect()
+    assert [tuple(r) for r in got] == [(["foo", "\r"], ["foo \r"], "foo"),
+                                       (["foo\u2028"], ["foo\u2028 "], "foo\u2028"),
+                                       (["a?\n"], ["a", "\n"], "a?")]

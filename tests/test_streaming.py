@@ -95,7 +95,7 @@ def test_upsert_rerun_leaves_store_unchanged(spark, source):
     assert sorted(first) == sorted(again) == sorted(batch_latest.items())
     # Re-applying the same upsert to the same store changes nothing.
     before = sorted(rows_of(store.read(spark, "clicks")))
-    store.upsert(spark, "clicks", store.read(spark, "clicks"))
+    store.upsert(spark, "clicks", store.entries(spark, "clicks"))
     assert sorted(rows_of(store.read(spark, "clicks"))) == before
     sensors = dict(rows_of(jobs.sensor_latest_upsert_job(spark, source)))
     assert sensors and all(isinstance(v, float) for v in sensors.values())
@@ -240,3 +240,30 @@ def test_periodic_views_stream_equals_batch(spark, source):
         spark, folder, out=tempfile.mkdtemp(), max_files=1, delay="5 hours"))
         if r[0] != "~closer" and r[1] <= horizon]
     assert_same_rows(got, rows_of(periodic_user_views_job(spark, source)), "periodic stream")
+
+
+def reversed_parts(source: str, name: str, order: str) -> str:
+    """A folder with table ``name`` as a folder of six part files whose file
+    times run against row order."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    df = pd.read_parquet(os.path.join(source, f"{name}.parquet")).sort_values(order)
+    os.makedirs(os.path.join(folder, f"{name}.parquet"))
+    for i, at in enumerate(np.array_split(np.arange(len(df)), 6)):
+        path = os.path.join(folder, f"{name}.parquet", f"part-{i:03d}.parquet")
+        df.iloc[at].to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (time.time() - 1000 - i,) * 2)
+    return folder
+
+
+def test_folder_table_out_of_order_loses_no_click(spark, source):
+    folder = reversed_parts(source, "click_events", "received_at")
+    got = rows_of(jobs.click_topic_etl_job(spark, folder, max_files=1))
+    assert_same_rows(got, rows_of(jobs.click_topic_etl_job(spark, source)), "clicks")
+    clicks = pd.read_parquet(os.path.join(source, "click_events.parquet"))
+    assert sorted(r[0] for r in got) == sorted(clicks.seq.unique())
+
+
+def test_upserts_keep_the_latest_row_out_of_order(spark, source):
+    folder = reversed_parts(source, "sensor_lines", "line_no")
+    assert_same_rows(rows_of(jobs.sensor_latest_upsert_job(spark, folder, max_files=1)),
+                     rows_of(jobs.sensor_latest_upsert_job(spark, source)), "sensors")
