@@ -66,7 +66,7 @@ def _whole(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(ranks).encode
         for batch in batches:
-            for at, end, data, offsets in slices(batch["text"]):
+            for at, end, data, offsets in slices(batch["text"], 1 << 22):
                 ids, own, _, _ = encode(data, offsets)
                 binary = pa.Array.from_buffers(pa.large_binary(), end - at, [None, pa.py_buffer(own * 4), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary.cast(pa.binary())], ["doc_id", "ids"])

@@ -16,7 +16,7 @@ import numpy as np
 from eventide.llm.words import IS_SPACE, Ranges
 
 #: Distinct segments that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = True

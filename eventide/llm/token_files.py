@@ -25,21 +25,26 @@ from eventide.llm.segments import SegmentEncoder
 from eventide.llm.words import slices
 from eventide.session import ship_package
 
+#: Bytes of text encoded at a time.
+SLICE = 1 << 22
 #: Appended to every document.
 END = 0
 #: The four value lengths that each control byte stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit values."""
+def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of each row of unsigned 32-bit values."""
     size = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    padded = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    padded[:len(values)] = size - 1
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    raw = values.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), raw[np.arange(4) < size[:, None]].tobytes()
+    count = np.diff(offsets)
+    control = np.append(0, np.cumsum(-(-count // 4)))  # each row fills its last control byte
+    padded = np.zeros(control[-1] * 4, np.uint8)
+    padded[np.arange(len(values)) + np.repeat(4 * control[:-1] - offsets[:-1], count)] = size - 1
+    codes = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
+    ends = np.append(0, np.cumsum(size))[offsets]
+    rows = lambda at, raw: pa.Array.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(raw)]).cast(pa.binary())
+    return rows(control, codes), rows(ends, data)
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -69,7 +74,7 @@ def _count(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for at, end, data, offsets in slices(batch["text"]):
+            for at, end, data, offsets in slices(batch["text"], SLICE):
                 ids, _, _, _ = encoder(tokenizer)(data, offsets)
                 own = np.bincount(ids, minlength=len(total))
                 own[:len(total)] += total
@@ -86,12 +91,11 @@ def _count(tokenizer: str):
 def _write(tokenizer: str, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, end, data, offsets in slices(batch["text"]):
+            for at, end, data, offsets in slices(batch["text"], SLICE):
                 ids, own, _, _ = encoder(tokenizer)(data, offsets)
-                coded = [pack(ranks[np.append(ids[own[i]:own[i + 1]], np.uint32(END))]) for i in range(end - at)]
+                ids = np.insert(ids, own[1:], END)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][at:end], pa.array(np.diff(own) + 1, pa.int64()),
-                     *(pa.array([x[k] for x in coded], pa.binary()) for k in (0, 1))],
+                    [batch["doc_id"][at:end], pa.array(np.diff(own) + 1, pa.int64()), *pack(ranks[ids], own + np.arange(len(own)))],
                     ["doc_id", "n_tokens", "control", "data"])
 
     return run
@@ -111,9 +115,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> None:
     ranks[counts["id"]] = np.arange(len(counts), dtype=np.uint32)
     spark.createDataFrame([(r, int(i), int(n)) for r, (i, n) in enumerate(zip(counts["id"], counts["count"], strict=True))],
                           "rank long, id long, count long").coalesce(1).write.parquet(f"{folder}/ranks")
-    coded = docs.mapInArrow(_write(tokenizer, ranks), "doc_id long, n_tokens long, control binary, data binary")
-    order = ["doc_id", "n_tokens", "data"]
-    coded = coded.repartitionByRange("doc_id").sortWithinPartitions(*order)
+    coded = docs.repartitionByRange("doc_id").mapInArrow(  # texts, so that choosing the ranges encodes nothing
+        _write(tokenizer, ranks), "doc_id long, n_tokens long, control binary, data binary")
+    coded = coded.sortWithinPartitions("doc_id", "n_tokens", "data")
     coded.select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"),
                  "doc_id", "n_tokens", "control", "data").write.parquet(f"{folder}/tokens")
 
