@@ -104,14 +104,19 @@ def _each(work, names: list[str]):
     return run
 
 
+def _extremes(rank, doc):
+    """Each distinct rank with its smallest and largest document."""
+    if not len(rank):
+        return rank, doc, doc
+    order = np.argsort(rank, kind="stable")
+    rank, doc = rank[order], doc[order]
+    begins = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
+    return rank[begins], np.minimum.reduceat(doc, begins), np.maximum.reduceat(doc, begins)
+
+
 def _first_ranks(doc, row, data, offsets):
     anchors = Anchors(data, offsets)
-    order = np.argsort(anchors.rank, kind="stable")  # rows are not sorted by document
-    rank, own = anchors.rank[order], doc[anchors.row[order]]
-    begins = np.flatnonzero(np.append(True, rank[1:] != rank[:-1])) if len(rank) else order
-    if not len(rank):
-        return rank, own, own
-    return rank[begins], np.minimum.reduceat(own, begins), np.maximum.reduceat(own, begins)
+    return _extremes(anchors.rank, doc[anchors.row])
 
 
 def _second_ranks(bits: np.ndarray):
@@ -120,21 +125,27 @@ def _second_ranks(bits: np.ndarray):
         chosen = _passes(bits, anchors.rank)
         start, end, around = anchors.around(chosen)
         own = anchors.row[chosen]
-        return anchors.rank[chosen], around, doc[own], row[own], anchors.place[chosen] - offsets[own], start - offsets[own], end - offsets[own]
+        return anchors.rank[chosen], around, doc[own], row[own], anchors.place[chosen] - offsets[own], anchors.place[chosen] - start, end - anchors.place[chosen]
 
     return work
 
 
-def _halves(bits: np.ndarray):
+def _halves(bits: np.ndarray, strings: np.ndarray | None = None):
+    """Ranks of the 50-byte strings around chosen anchors, from the ranks of
+    both halves: the documents of each, or, for those that pass the filter
+    ``strings``, every place."""
     def work(doc, row, data, offsets):
         anchors = Anchors(data, offsets)
         chosen = _passes(bits, spot(row[anchors.row], anchors.place - offsets[anchors.row]))
         start, end, _ = anchors.around(chosen)
         starts = start[:, None] + np.arange(HALF + 1)
         starts = np.unique(starts[starts + LENGTH <= end[:, None]])
-        own = np.searchsorted(offsets, starts, "right") - 1
-        half = anchors.ranges(starts, starts + HALF)
-        return mix(half + mix(anchors.ranges(starts + HALF, starts + LENGTH))), doc[own], row[own], starts - offsets[own]
+        string = mix(anchors.ranges(starts, starts + HALF) + mix(anchors.ranges(starts + HALF, starts + LENGTH)))
+        if strings is None:
+            return _extremes(string, doc[np.searchsorted(offsets, starts, "right") - 1])
+        kept = _passes(strings, string)
+        own = np.searchsorted(offsets, starts[kept], "right") - 1
+        return string[kept], doc[own], row[own], starts[kept] - offsets[own]
 
     return work
 
@@ -157,6 +168,41 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _longs(*names: str) -> str:
+    return ", ".join(f"`{n}` long" for n in names)
+
+
+def _shared_ranks(texts: DataFrame) -> DataFrame:
+    """First ranks found in more than one document."""
+    ranks = texts.mapInArrow(_each(_first_ranks, ["rank", "low", "high"]), _longs("rank", "low", "high"))
+    return saved(ranks.groupBy("rank").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("rank"), "ranks")
+
+
+def _shared_anchors(texts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Anchors with a shared first rank: those whose surroundings an earlier
+    document holds (``covered``), and the first of each surroundings where
+    there are several kinds."""
+    names = ["rank", "around", "doc", "row", "place", "before", "after"]
+    near = saved(texts.mapInArrow(_each(_second_ranks(_filter(ranks)), names), _longs(*names)), "around")
+    first = saved(near.groupBy("rank", "around").agg(F.min("doc").alias("first")), "first")
+    varied = first.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank", F.lit(True).alias("varied"))
+    first = saved(first.join(saved(varied, "varied"), "rank", "left").drop("rank"), "kinds")
+    near = near.drop("rank").join(first, "around").where("first < doc or varied")
+    return saved(near.select("row", "place", "before", "after", (F.col("first") < F.col("doc")).alias("covered")), "anchors")
+
+
+def _shared_strings(texts: DataFrame, spots: DataFrame) -> DataFrame:
+    """Starts of the 50-byte strings at ``spots`` that an earlier document
+    holds.  Most strings are unique, so only their hashes are compared first."""
+    at = _filter(spots)
+    strings = texts.mapInArrow(_each(_halves(at), ["string", "low", "high"]), _longs("string", "low", "high"))
+    first = strings.groupBy("string").agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first < last")
+    first = saved(first.drop("last"), "strings")
+    names = ["string", "doc", "row", "start"]
+    again = texts.mapInArrow(_each(_halves(at, _filter(first.select("string"))), names), _longs(*names))
+    return again.join(first, "string").where("first < doc").select("row", "start")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from every text each byte covered by a 50-byte string that also
     starts in a document with a smaller ``doc_id``.
@@ -170,25 +216,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
     texts = docs.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").alias("doc"), "row", "text")
-
-    ranks = texts.mapInArrow(_each(_first_ranks, ["rank", "low", "high"]), "rank long, low long, high long")
-    ranks = saved(ranks.groupBy("rank").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("rank"), "ranks")
-    names = ["rank", "around", "doc", "row", "place", "start", "end"]
-    near = saved(texts.mapInArrow(_each(_second_ranks(_filter(ranks)), names), ", ".join(f"`{n}` long" for n in names)), "around")
-    first = saved(near.groupBy("rank", "around").agg(F.min("doc").alias("first")), "first")
-    varied = first.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank", F.lit(True).alias("varied"))
-    first = saved(first.join(saved(varied, "varied"), "rank", "left").drop("rank"), "first")
-    near = saved(near.join(first, "around").where("first < doc or varied"), "near")
-    whole = near.where("first < doc").select("row", "start", "end")
-
-    open_ = near.where("first = doc").select("row", "place")
-    spots = open_.mapInArrow(_spots, "spot long")
-    names = ["string", "doc", "row", "start"]
-    strings = saved(texts.mapInArrow(_each(_halves(_filter(spots)), names), ", ".join(f"`{n}` long" for n in names)), "strings")
-    first = strings.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    parts = strings.join(saved(first, "first"), "string").where("first < doc").select("row", "start", (F.col("start") + LENGTH).alias("end"))
-
-    spans = whole.union(parts).distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    anchors = _shared_anchors(texts, _shared_ranks(texts))
+    whole = anchors.where("covered").select("row", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"))
+    spots = anchors.where("not covered").select("row", "place").mapInArrow(_spots, "spot long")
+    parts = _shared_strings(texts, spots).select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    spans = whole.union(parts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     rows = docs.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans")
     return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
