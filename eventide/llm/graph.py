@@ -17,6 +17,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` wrote in this run, once nothing reads them."""
+    for table in tables:
+        files = table.inputFiles()
+        if files and "/eventide-runs/" in files[0]:
+            path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+            path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def with_least(edges: DataFrame) -> DataFrame:
     """``edges`` with ``m``, the smallest ``b`` of each ``a`` (or ``a`` itself
     if smaller).  The minima are written before they are joined back, so Spark

@@ -182,7 +182,7 @@ def _texts(names: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.nda
                 frequent = names[place] == words if len(names) else np.zeros(len(words), bool)
                 row = np.repeat(np.arange(end - at), np.diff(rows))
                 place, own = place[frequent], row[frequent]
-                sums = [np.bincount(own, x[place], end - at) for x in (known, base, score)]
+                sums = [np.bincount(own, x[place], end - at).astype(np.float64) for x in (known, base, score)]
                 rare = np.append(0, np.cumsum(np.bincount(row[~frequent], minlength=end - at))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c][at:end] for c in ("doc_id", "held_out")), pa.array(np.diff(rows)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.graph import saved
+from eventide.llm.graph import discard, saved
 from eventide.llm.words import Ranges, mix, slices
 from eventide.session import ship_package
 
@@ -186,9 +186,11 @@ def _shared_anchors(texts: DataFrame, ranks: DataFrame) -> DataFrame:
     near = saved(texts.mapInArrow(_each(_second_ranks(_filter(ranks)), names), _longs(*names)), "around")
     first = saved(near.groupBy("rank", "around").agg(F.min("doc").alias("first")), "first")
     varied = first.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank", F.lit(True).alias("varied"))
-    first = saved(first.join(saved(varied, "varied"), "rank", "left").drop("rank"), "kinds")
-    near = near.drop("rank").join(first, "around").where("first < doc or varied")
-    return saved(near.select("row", "place", "before", "after", (F.col("first") < F.col("doc")).alias("covered")), "anchors")
+    kinds = saved(first.join(saved(varied, "varied"), "rank", "left").drop("rank"), "kinds")
+    found = near.drop("rank").join(kinds, "around").where("first < doc or varied")
+    found = saved(found.select("row", "place", "before", "after", (F.col("first") < F.col("doc")).alias("covered")), "anchors")
+    discard(near, first, kinds)
+    return found
 
 
 def _shared_strings(texts: DataFrame, spots: DataFrame) -> DataFrame:
