@@ -27,7 +27,7 @@ from eventide.llm.words import Lookup, Ranges, lower_latin, shingles, slices, ut
 from eventide.session import ship_package
 
 #: Labelled documents learned from, for either label.
-SAMPLE = 4_000
+SAMPLE = 2_000
 
 # Common words of the classes that the transducers read.
 INSULTS = "idiot moron stupid scum imbecile loser pathetic worthless disgusting trash clown"
@@ -123,33 +123,33 @@ class Grammar:
         return 1 / (1 + np.exp(-np.clip(self.patterns(data, offsets) @ self.weights, -30, 30)))
 
 
-def _telling(rows: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+def _telling(counts: list[Counter], share: float) -> dict[str, float]:
     """Terms found in toxic texts far more often than chance explains, with
-    strengths up to 1."""
-    counts = [Counter(t for r, own in zip(rows, toxic, strict=True) if own == k for t in r) for k in (0, 1)]
-    share = toxic.mean()
+    strengths up to 1, from the texts of either label that hold each term."""
     surprise = {t: -n * np.log(share) for t, n in counts[1].items() if counts[0][t] * 50 <= n}
-    return {t: min(1.0, 0.5 + s / 60) for t, s in surprise.items() if s > 14}
+    return {t.decode("utf-8", "ignore"): min(1.0, 0.5 + s / 60) for t, s in surprise.items() if s > 14}
 
 
 def learn(labelled: pd.DataFrame) -> Grammar:
     """A grammar from rows with ``text`` and ``toxic`` (0 or 1)."""
     if labelled["toxic"].nunique() < 2:
         return Grammar({}, {})
-    hashes, own = shingles(*utf8(pa.array(labelled["text"], pa.string())))
-    leasts = [hashes[own[i]] if own[i] < own[i + 1] else i for i in range(len(own) - 1)]
-    labelled = labelled[~pd.Series(leasts, index=labelled.index).duplicated()]  # one text of most groups of copies
-    words = []
-    for text in labelled["text"]:
+    leasts = []  # equal for most copies of a text, of which one is enough
+    for at, end, data, offsets in slices(pa.array(labelled["text"], pa.string())):
+        hashes, own = shingles(data, offsets)
+        leasts += [int(hashes[own[i]]) if own[i] < own[i + 1] else -at - i - 1 for i in range(end - at)]
+    labelled = labelled[~pd.Series(leasts, index=labelled.index, dtype=object).duplicated()]
+    toxic = labelled["toxic"].to_numpy()
+    words, stems = [Counter(), Counter()], [Counter(), Counter()]
+    for text, label in zip(labelled["text"], toxic.tolist(), strict=True):
         data = lower_latin(np.frombuffer(text.encode(), np.uint8))
         starts, ends, _ = word_bounds(data, np.array([0, len(data)]), OUTSIDE)
         raw = data.tobytes()
-        words.append({raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)})
-    toxic = labelled["toxic"].to_numpy()
-    terms = _telling(words, toxic)
-    stems = _telling([{w[:k] for w in own for k in STEMS if len(w) >= k} for own in words], toxic)
-    grammar = Grammar(*({t.decode("utf-8", "ignore"): x for t, x in found.items()} for found in (terms, stems)))
-    features = grammar.patterns(*utf8(pa.array(labelled["text"], pa.string())))
+        found = {raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)}
+        words[label].update(found)
+        stems[label].update({w[:k] for w in found for k in STEMS if len(w) >= k})
+    grammar = Grammar(_telling(words, toxic.mean()), _telling(stems, toxic.mean()))
+    features = np.concatenate([grammar.patterns(data, offsets) for _, _, data, offsets in slices(pa.array(labelled["text"], pa.string()))])
     weights = PRIOR.copy()
     for _ in range(30):  # Newton steps of a logistic regression drawn to the prior weights
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
