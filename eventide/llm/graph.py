@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from eventide.session import run_folder
 
 
+#: Makes Spark delete a query's shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared run folder and read back, which cuts its
-    lineage and survives lost executors."""
+    lineage and survives lost executors.  Its shuffle files go at once, since
+    nothing reads them after the table is written."""
     spark = df.sparkSession
     path = f"{run_folder(spark, name)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
