@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.graph import discard, saved
 from eventide.llm.segments import SegmentEncoder
-from eventide.llm.words import slices
+from eventide.llm.words import slices, utf8
 from eventide.session import ship_package
 
-#: Bytes of text encoded at a time.
+#: Bytes of text or ids handled at a time.
 SLICE = 1 << 22
 #: Appended to every document.
 END = 0
@@ -33,6 +34,12 @@ END = 0
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
+def binary_rows(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """A binary value for each range of bytes between ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Control bytes and data bytes of each row of unsigned 32-bit values."""
     size = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
@@ -43,8 +50,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
     codes = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
     ends = np.append(0, np.cumsum(size))[offsets]
-    rows = lambda at, raw: pa.Array.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(raw)]).cast(pa.binary())
-    return rows(control, codes), rows(ends, data)
+    return binary_rows(control, codes), binary_rows(ends, data)
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -70,32 +76,35 @@ def encoder(tokenizer: str) -> SegmentEncoder:
     return SegmentEncoder(lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)])
 
 
-def _count(tokenizer: str):
+def _encode(tokenizer: str):
+    """An Arrow function from ``doc_id`` and ``text`` to ``doc_id`` and ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
             for at, end, data, offsets in slices(batch["text"], SLICE):
-                ids, _, _, _ = encoder(tokenizer)(data, offsets)
-                own = np.bincount(ids, minlength=len(total))
-                own[:len(total)] += total
-                total = own
-                if not len(total):
-                    total = np.zeros(1, np.int64)
-                total[END] += end - at
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["id", "count"])
+                ids, own, _, _ = encoder(tokenizer)(data, offsets)
+                ids = np.insert(ids, own[1:], END).astype("<u4")
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary_rows(4 * (own + np.arange(len(own))), ids)], ["doc_id", "ids"])
 
     return run
 
 
-def _write(tokenizer: str, ranks: np.ndarray):
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        own = np.bincount(utf8(batch["ids"])[0].view("<u4"), minlength=len(total))
+        own[:len(total)] += total
+        total = own
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["id", "count"])
+
+
+def _pack(ranks: np.ndarray):
+    """An Arrow function that renumbers and packs ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, end, data, offsets in slices(batch["text"], SLICE):
-                ids, own, _, _ = encoder(tokenizer)(data, offsets)
-                ids = np.insert(ids, own[1:], END)
+            for at, end, data, offsets in slices(batch["ids"], SLICE):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][at:end], pa.array(np.diff(own) + 1, pa.int64()), *pack(ranks[ids], own + np.arange(len(own)))],
+                    [batch["doc_id"][at:end], pa.array(np.diff(offsets) // 4, pa.int64()), *pack(ranks[data.view("<u4")], offsets // 4)],
                     ["doc_id", "n_tokens", "control", "data"])
 
     return run
@@ -109,17 +118,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> None:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = docs.select("text").mapInArrow(_count(tokenizer), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    coded = saved(docs.mapInArrow(_encode(tokenizer), "doc_id long, ids binary"), "token_ids")
+    counts = coded.select("ids").mapInArrow(_count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     counts = counts.toArrow().to_pandas().sort_values(["count", "id"], ascending=[False, True])  # at most one row per vocabulary entry
     ranks = np.zeros(int(counts["id"].max() if len(counts) else 0) + 1, np.uint32)
     ranks[counts["id"]] = np.arange(len(counts), dtype=np.uint32)
     spark.createDataFrame([(r, int(i), int(n)) for r, (i, n) in enumerate(zip(counts["id"], counts["count"], strict=True))],
                           "rank long, id long, count long").coalesce(1).write.parquet(f"{folder}/ranks")
-    coded = docs.repartitionByRange("doc_id").mapInArrow(  # texts, so that choosing the ranges encodes nothing
-        _write(tokenizer, ranks), "doc_id long, n_tokens long, control binary, data binary")
-    coded = coded.sortWithinPartitions("doc_id", "n_tokens", "data")
-    coded.select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"),
+    packed = coded.repartitionByRange("doc_id").mapInArrow(_pack(ranks), "doc_id long, n_tokens long, control binary, data binary")
+    packed = packed.sortWithinPartitions("doc_id", "n_tokens", "data")
+    packed.select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"),
                  "doc_id", "n_tokens", "control", "data").write.parquet(f"{folder}/tokens")
+    discard(coded)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
