@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import byte_bpe
@@ -20,10 +20,15 @@ from eventide.llm.personal_data import find_personal_data
 from eventide.llm.toxicity import score_toxicity
 
 
+def _without_text(docs: DataFrame) -> Column:
+    return F.struct(*(docs[c] for c in docs.columns if c != "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the clause grammar, learned from ``labels``, lets pass."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_toxicity(docs, labels, carry=F.struct("*")).where("predicted = 0").select("row.*")
+    found = score_toxicity(docs, labels, carry=_without_text(docs), with_text=True).where("predicted = 0")
+    return found.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the names of the kinds in place of personal data."""
-    found = find_personal_data(docs, carry=F.struct(*(docs[c] for c in docs.columns if c != "text")), mask=True)
+    found = find_personal_data(docs, carry=_without_text(docs), mask=True)
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
     return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,12 @@ OVERLAP = 1_024
 
 
 class Codec:
-    """Encoder and decoder for the ranks in one vocabulary file."""
+    """Encoder and decoder for the ranks in one vocabulary file.  The encoder
+    is built on first use, so workers that only decode never hold one."""
 
     def __init__(self, ranks: bytes):
-        import tiktoken
-
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.encode = SegmentEncoder(lambda texts: [bpe.encode_ordinary(t) for t in texts])
+        self.ranks = ranks
+        table = self.table()
         tokens = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
             tokens[rank] = token
@@ -45,6 +43,16 @@ class Codec:
         self.first = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
+    def table(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+
+    @cached_property
+    def encode(self) -> SegmentEncoder:
+        import tiktoken
+
+        bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.table(), special_tokens={})
+        return SegmentEncoder(lambda texts: [bpe.encode_ordinary(t) for t in texts])
+
     def decode(self, ids: np.ndarray) -> bytes:
         return ragged(self.bytes, self.first[ids], self.size[ids]).tobytes()
 
@@ -66,7 +74,7 @@ def _whole(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec(ranks).encode
         for batch in batches:
-            for at, end, data, offsets in slices(batch["text"], 1 << 22):
+            for at, end, data, offsets in slices(batch["text"]):
                 ids, own, _, _ = encode(data, offsets)
                 binary = pa.Array.from_buffers(pa.large_binary(), end - at, [None, pa.py_buffer(own * 4), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary.cast(pa.binary())], ["doc_id", "ids"])

@@ -161,9 +161,12 @@ def learn(labelled: pd.DataFrame) -> Grammar:
     return grammar
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, carry: str | Column = "doc_id", sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, carry: str | Column = "doc_id", sample: int = SAMPLE,
+                   with_text: bool = False) -> DataFrame:
     """``row`` (the value of ``carry``), ``held_out``, ``score`` (0 to 1, higher: more likely toxic)
-    and ``predicted`` (1 from 0.5) for every row, from its whole text.
+    and ``predicted`` (1 from 0.5) for every row, from its whole text.  With
+    ``with_text``, ``text`` as well: a filter that needs it leaves it out of
+    ``carry``, and each text then travels only once.
 
     Learns from about ``sample`` labelled documents of either label, none held
     out.  Null and empty texts match no pattern and get the offset's score.
@@ -174,12 +177,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, carry: str | Column = "do
     rows = docs.select("doc_id", "text").where(~held_out(5)).join(known, "doc_id")
     grammar = learn(labelled_sample(rows, "toxic", sample))
 
+    kept = ["row", "held_out", "text"] if with_text else ["row", "held_out"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in slices(batch["text"]):
-                yield pa.RecordBatch.from_arrays([*(batch[c][at:end] for c in ("row", "held_out")), pa.array(grammar.scores(data, offsets))],
-                                                 ["row", "held_out", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch[c][at:end] for c in kept), pa.array(grammar.scores(data, offsets))], [*kept, "score"])
 
     rows = docs.select((F.col(carry) if isinstance(carry, str) else carry).alias("row"), held_out(5).alias("held_out"), "text")
-    found = rows.mapInArrow(run, StructType(rows.schema.fields[:2]).add("score", "double"))
+    found = rows.mapInArrow(run, StructType(rows.schema.fields[:len(kept)]).add("score", "double"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
