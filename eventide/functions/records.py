@@ -30,3 +30,18 @@ def sensor_record(sensor_id: Column, seconds: Column, temperature: Column) -> Co
                     F.lit("', timestamp="), _text_or_null(seconds),
                     F.lit(", temperature="), _text_or_null(double_text(temperature)),
                     F.lit("}"))
+
+
+def login_record(user: Column, ip: Column, event_type: Column, ts_ms: Column) -> Column:
+    """LoginEvent{userId='u', ipAddress='10.0.0.7', eventType='fail', timestamp=1714953617000}"""
+    return F.concat(F.lit("LoginEvent{userId='"), _text_or_null(user), F.lit("', ipAddress='"),
+                    _text_or_null(ip), F.lit("', eventType='"), _text_or_null(event_type),
+                    F.lit("', timestamp="), _text_or_null(ts_ms), F.lit("}"))
+
+
+def url_count_record(url: Column, count: Column, start_ms: Column, end_ms: Column) -> Column:
+    """UrlCountView{url='./x', count=3, startTime=2024-05-06 00:00:00.0, endTime=2024-05-06 00:00:10.0}"""
+    return F.concat(F.lit("UrlCountView{url='"), _text_or_null(url), F.lit("', count="),
+                    _text_or_null(count), F.lit(", startTime="),
+                    _text_or_null(minimal_fraction_text(start_ms)), F.lit(", endTime="),
+                    _text_or_null(minimal_fraction_text(end_ms)), F.lit("}"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, global_running, with_previous
+from eventide.operators.scan import ROWS_PER_BUCKET, global_running, keyed_running, with_previous
 from eventide.operators.windows import to_timestamps, tumble
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.session import python_stage_tasks, ship_package
@@ -132,6 +132,34 @@ SELECT o.order_id, c.seq, o.user_name, o.ts AS order_ts, c.ts AS click_ts, c.url
 FROM purchase_orders o JOIN c ON o.user_name = c.user_name
  AND c.ts BETWEEN o.ts - 5000 AND o.ts + 10000"""
 
+
+def order_last_page_job(spark: SparkSession, base: str,
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Each purchase order with the last page its buyer viewed up to then
+    (nulls if there is none), however long ago.
+
+    Orders and clicks are merged and scanned once per user in time order with
+    a running latest click; a click sorts before an order of the same time.
+    """
+    c = clicks(spark, base, ["seq", "user_name", "url", "ts"]).where(F.col("url").isNotNull())
+    orders = read_table(spark, base, "purchase_orders", ["order_id", "user_name", "ts"])
+    merged = c.withColumn("is_order", F.lit(0)).unionByName(
+        orders.withColumn("is_order", F.lit(1)), allowMissingColumns=True)
+    click = F.when((F.col("is_order") == 0) & F.col("user_name").isNotNull(),
+                   F.struct("ts", "seq", "url"))
+    found = keyed_running(merged, ["user_name"], ["ts", "is_order", "seq"],
+                          {"page": ("max", click)}, rows_per_bucket).where("is_order = 1")
+    return found.select("order_id", "user_name", F.col("ts").alias("order_ts"), "page.seq",
+                        F.col("page.ts").alias("click_ts"), "page.url")
+
+
+ORDER_LAST_PAGE_SQL = DISTINCT_CLICKS_CTE + """
+SELECT o.order_id, o.user_name, o.ts AS order_ts, p.seq, p.ts AS click_ts, p.url
+FROM purchase_orders o LEFT JOIN LATERAL (
+  SELECT seq, ts, url FROM c
+  WHERE c.user_name = o.user_name AND c.ts <= o.ts AND url IS NOT NULL
+  ORDER BY ts DESC, seq DESC LIMIT 1) p ON true"""
+
 RECONCILE_SCHEMA = ("order_id string, outcome string, app_seq long, provider_seq long, "
                     "app_ts long, provider_ts long")
 

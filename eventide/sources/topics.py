@@ -21,6 +21,7 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
+              .option("includeHeaders", "true")
               .option("startingOffsets", starting_offsets))
     if max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets)

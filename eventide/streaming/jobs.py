@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.casts import double_text
-from eventide.functions.records import click_record, sensor_record
+from eventide.functions.records import click_record, sensor_record, url_count_record
 from eventide.functions.text import words
+from eventide.functions.timefmt import floor_to
 from eventide.operators.scan import global_running, keyed_running
+from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.plans.running import click_changelog
 from eventide.session import python_stage_tasks, run_folder, ship_package
-from eventide.sources.lines import parse_sensor_lines
+from eventide.sources.lines import parse_click_lines, parse_sensor_lines
+from eventide.sources.topics import read_topic
 from eventide.streaming.sinks import (FileGroupSink, FileHashStore, Topic, VersionedState,
-                                      header_value, id_header)
+                                      header_text, header_value, id_header)
 from eventide.streaming.sources import stream_clicks, stream_table
 
 
@@ -73,6 +76,73 @@ def sensor_topic_etl_job(spark: SparkSession, base: str, out: str | None = None,
     return topic.read(spark).select(header_value("line_no").alias("line_no"), "value")
 
 
+def topic_source_parse(spark: SparkSession, base: str, out: str | None = None,
+                       max_files: int | None = None, bootstrap_servers: str | None = None
+                       ) -> DataFrame:
+    """Read click records as strings, parse them into typed clicks and
+    quarantine malformed values, unchanged, with their ``line_no``.
+
+    With ``bootstrap_servers``, records come from the ``click_lines`` topic
+    (from the latest offset if none is stored; ``line_no`` is a header);
+    otherwise each line of the table is one record.
+    """
+    out = out or run_folder(spark, "topic_source_parse")
+    if bootstrap_servers:
+        records = read_topic(spark, bootstrap_servers, "click_lines").select(
+            header_value("line_no").alias("line_no"), F.col("value").cast("string").alias("line"))
+    else:
+        records = stream_table(spark, base, "click_lines", max_files).select("line_no", "line")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_click_lines(batch).persist()
+        parsed.where("valid").select("line_no", "user_name", "url", "ts").write.mode(
+            "overwrite").parquet(f"{out}/clicks/batch={batch_id}")
+        parsed.where("not valid").select("line_no", "line").write.mode("overwrite").parquet(
+            f"{out}/quarantine/batch={batch_id}")
+        parsed.unpersist()
+
+    _run(records.writeStream.foreachBatch(split).option(
+        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    return spark.read.schema("line_no bigint, user_name string, url string, ts bigint").parquet(
+        f"{out}/clicks").select("line_no", "user_name", "url", "ts")
+
+
+def url_views_topic_job(spark: SparkSession, base: str, out: str | None = None,
+                        max_files: int | None = None, size_ms: int = 10_000) -> DataFrame:
+    """Count views per URL and 10 s window of the click stream and publish
+    each count as a ``UrlCountView{...}`` record to the ``url_views`` topic.
+
+    Counts never expire, so a click counts however late it comes: its window
+    is published again.  Counts only grow, so the largest is the last one.
+    """
+    out = out or run_folder(spark, "url_views_topic")
+    topic = Topic("url_views", f"{out}/topics")
+    views = stream_clicks(spark, base, max_files).where("url is not null").groupBy(
+        "url", floor_to(F.col("ts"), size_ms).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("views"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        start = F.col("window_start")
+        topic.write_batch(batch.select(
+            url_count_record(F.col("url"), F.col("views"), start, start + size_ms).alias("value"),
+            F.concat(*[id_header(c, c) for c in batch.columns]).alias("headers")), batch_id)
+
+    _run(views.writeStream.outputMode("update").foreachBatch(publish).option(
+        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    return topic.read(spark).groupBy(
+        header_text("url").alias("url"), header_value("window_start").alias("window_start")).agg(
+        F.max_by("value", header_value("views")).alias("value"))
+
+
+URL_VIEWS_TOPIC_SQL = DISTINCT_CLICKS_CTE + """,
+w AS (SELECT url, ts - ((ts % 10000) + 10000) % 10000 AS s, count(*) AS n
+      FROM c WHERE url IS NOT NULL GROUP BY ALL)
+SELECT url, s AS window_start, 'UrlCountView{url=''' || url || ''', count=' || n || ', startTime='
+       || strftime(epoch_ms(s), '%Y-%m-%d %H:%M:%S') || '.0, endTime='
+       || strftime(epoch_ms(s + 10000), '%Y-%m-%d %H:%M:%S') || '.0}' AS value
+FROM w"""
+
+
 def click_rolling_file_job(spark: SparkSession, base: str, out: str | None = None,
                            max_files: int | None = None, roll_records: int = 10_000_000,
                            roll_interval: str | None = None) -> DataFrame:

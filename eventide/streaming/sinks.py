@@ -61,10 +61,14 @@ def id_header(name: str, col: str):
                             F.col(col).cast("string").cast("binary").alias("value")))
 
 
+def header_text(name: str):
+    """Reads back the header ``name``."""
+    return F.filter(F.col("headers"), lambda h: h["key"] == name)[0]["value"].cast("string")
+
+
 def header_value(name: str):
     """Reads back the header ``name`` as a long."""
-    return F.filter(F.col("headers"), lambda h: h["key"] == name)[0]["value"] \
-        .cast("string").cast("long")
+    return header_text(name).cast("long")
 
 
 def _hadoop_path(spark: SparkSession, path: str):

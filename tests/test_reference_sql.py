@@ -64,6 +64,10 @@ CASES = [
     (joins.action_rule_alert_job, joins.ACTION_RULE_ALERT_SQL),
     (patterns.login_fail_alert_job, patterns.LOGIN_FAIL_ALERT_SQL),
     (patterns.sequence_matches, patterns.SEQUENCE_MATCHES_SQL),
+    (patterns.match_alerts, patterns.MATCH_ALERTS_SQL),
+    (patterns.purchase_funnel_job, patterns.PURCHASE_FUNNEL_SQL),
+    (joins.order_last_page_job, joins.ORDER_LAST_PAGE_SQL),
+    (stream_jobs.url_views_topic_job, stream_jobs.URL_VIEWS_TOPIC_SQL),
     (lateness.watermark_audit, lateness.WATERMARK_AUDIT_SQL),
     (lateness.watermark_monotonic, lateness.WATERMARK_MONOTONIC_SQL),
     (lateness.late_rows, lateness.LATE_ROWS_SQL),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import (global_running, keyed_history, keyed_running,
                                      smallest_at_or_above, with_previous)
+from eventide.operators.windows import hop, hop_counts
+from eventide.plans import joins, patterns
 
 from .compare import assert_same_rows, rows_of
 
@@ -83,3 +85,18 @@ def test_with_previous_position(events, rows_per_bucket):
     w = Window.partitionBy("key").orderBy("seq")
     exp = events.select("*", F.row_number().over(w).cast("long").alias("n"))
     assert_same_rows(rows_of(got.select(*exp.columns)), rows_of(exp), "position")
+
+
+def test_last_pages_and_funnels_do_not_depend_on_bucket_size(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    assert_same_rows(rows_of(joins.order_last_page_job(spark, base, rows_per_bucket=30)),
+                     rows_of(joins.order_last_page_job(spark, base)), "last page")
+    small = patterns.purchase_funnel_job(spark, base, str(tmp_path), rows_per_bucket=30)
+    assert_same_rows(rows_of(small), rows_of(patterns.purchase_funnel_job(spark, base)), "funnel")
+
+
+@pytest.mark.parametrize("size,slide", [(10, 5), (10, 4), (7, 7), (3, 5)])
+def test_counts_by_slice_equal_counts_of_copied_rows(spark, size, slide):
+    rows = spark.range(-40, 60, 3).selectExpr("id AS ts", "id % 2 AS k")
+    copied = hop(rows, "ts", size, slide).groupBy("k", "window_start", "window_end").count()
+    assert sorted(copied.collect()) == sorted(hop_counts(rows, ["k"], "ts", size, slide).collect())

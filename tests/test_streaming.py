@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from eventide.plans import rows, running, words
+from eventide.sources.lines import parse_click_lines
 from eventide.streaming import jobs
 
 from .compare import assert_same_rows, duck_rows, rows_of
@@ -267,3 +268,12 @@ def test_upserts_keep_the_latest_row_out_of_order(spark, source):
     folder = reversed_parts(source, "sensor_lines", "line_no")
     assert_same_rows(rows_of(jobs.sensor_latest_upsert_job(spark, folder, max_files=1)),
                      rows_of(jobs.sensor_latest_upsert_job(spark, source)), "sensors")
+
+
+def test_parsed_topic_records_and_quarantine_hold_every_record(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    got = jobs.topic_source_parse(spark, base, out=str(tmp_path))
+    parsed = parse_click_lines(spark.read.parquet(f"{base}/click_lines.parquet"))
+    expected = parsed.where("valid").select("line_no", "user_name", "url", "ts")
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert got.count() + spark.read.parquet(f"{tmp_path}/quarantine").count() == parsed.count()
