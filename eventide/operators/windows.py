@@ -38,6 +38,17 @@ def hop(df: DataFrame, ts: str, size_ms: int, slide_ms: int, start: str = "windo
               .drop("_k"))
 
 
+def hop_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, slide_ms: int,
+               out: str = "cnt") -> DataFrame:
+    """Rows per ``keys`` and sliding window.  Rows are counted once per slice
+    of time that no window cuts, and only these counts are copied to the
+    windows that hold the slice."""
+    part = floor_to(F.col(ts), math.gcd(size_ms, slide_ms)).alias("_slice")
+    counts = df.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_n"))
+    return hop(counts, "_slice", size_ms, slide_ms).groupBy(
+        *keys, "window_start", "window_end").agg(F.sum("_n").alias(out))
+
+
 def cumulate(df: DataFrame, ts: str, step_ms: int, max_ms: int, start: str = "window_start",
              end: str = "window_end") -> DataFrame:
     """One row per cumulative window holding ``ts``: within each period of

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import floor_div
 from eventide.operators.scan import ROWS_PER_BUCKET, first_per_key
-from eventide.operators.windows import count_groups, hop, sessions, to_timestamps, top_per_group, tumble
+from eventide.operators.windows import (count_groups, hop, hop_counts, sessions, to_timestamps,
+                                        top_per_group, tumble)
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.sources.tables import clicks, read_table
 
@@ -81,6 +82,11 @@ def _distinct_users_per_window(c: DataFrame) -> DataFrame:
     """``(window, user)`` pairs first, then one row per window."""
     pairs = c.groupBy("window_start", "window_end", "user_name").agg(
         F.count(F.lit(1)).alias("_n"))
+    return _per_window(pairs)
+
+
+def _per_window(pairs: DataFrame) -> DataFrame:
+    """Views and distinct users from ``_n``, the views of each window and user."""
     return pairs.groupBy("window_start", "window_end").agg(
         F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
@@ -116,9 +122,9 @@ def approx_unique_visitors_window(spark: SparkSession, base: str, size_ms: int =
 def hop_views_per_visitor(spark: SparkSession, base: str, size_ms: int = 10000,
                           slide_ms: int = 2000) -> DataFrame:
     """Views divided by distinct users in sliding windows."""
-    c = hop(clicks(spark, base, ["seq", "user_name", "ts"]), "ts", size_ms, slide_ms)
-    out = _distinct_users_per_window(c).withColumn(
-        "ratio", F.col("pv").cast("double") / F.col("uv"))
+    c = clicks(spark, base, ["seq", "user_name", "ts"])
+    pairs = hop_counts(c, ["user_name"], "ts", size_ms, slide_ms, "_n")
+    out = _per_window(pairs).withColumn("ratio", F.col("pv").cast("double") / F.col("uv"))
     return to_timestamps(out.select("window_start", "window_end", "pv", "uv", "ratio"),
                          ["window_start", "window_end"])
 
@@ -144,8 +150,7 @@ def approx_views_per_visitor_hop(spark: SparkSession, base: str, size_ms: int =
 def hop_count(spark: SparkSession, base: str, size_ms: int = 10000,
               slide_ms: int = 5000) -> DataFrame:
     """Views per URL in sliding windows."""
-    c = hop(_urls(spark, base), "ts", size_ms, slide_ms)
-    out = c.groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    out = hop_counts(_urls(spark, base), ["url"], "ts", size_ms, slide_ms)
     return to_timestamps(out, ["window_start", "window_end"])
 
 
@@ -158,8 +163,7 @@ FROM w GROUP BY url, ws"""
 
 def url_counts_per_window(spark: SparkSession, base: str, size_ms: int = 10000,
                           slide_ms: int = 5000) -> DataFrame:
-    c = hop(_urls(spark, base), "ts", size_ms, slide_ms)
-    return c.groupBy("window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("cnt"))
+    return hop_counts(_urls(spark, base), ["url"], "ts", size_ms, slide_ms)
 
 
 def sliding_top_urls_job(spark: SparkSession, base: str, n: int = 2, size_ms: int = 10000,
