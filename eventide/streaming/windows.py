@@ -1,9 +1,10 @@
 """Event-time window rankings as streams.
 
-Counts per URL and sliding window are a streaming aggregation in append
-mode: Spark keeps one count per (window, URL) in the state store and emits
-each window exactly once, when the watermark passes its end.  Every
-micro-batch therefore holds complete windows, which are ranked with the same
+Counts per URL and sliding window are a streaming aggregation in update
+mode: Spark keeps one count per (window, URL) in the state store and each
+micro-batch writes the counts it changed.  Counts never expire, so a click
+counts however late it comes, and no window waits for later input to close
+it.  The last count of each window and URL is ranked with the same
 ``row_number`` limit as the batch job.
 """
 
@@ -19,28 +20,24 @@ from eventide.streaming.sources import stream_clicks
 
 def sliding_top_urls_stream(spark: SparkSession, base: str, out: str | None = None,
                             max_files: int | None = None, n: int = 2,
-                            size: str = "10 seconds", slide: str = "5 seconds",
-                            delay: str = "4 hours") -> DataFrame:
-    """The ``n`` most viewed URLs of each sliding window, emitted once the
-    watermark (``delay`` behind the largest event time) closes the window.
-    Clicks later than ``delay`` are dropped; windows still open when the
-    input ends stay in state until later input closes them."""
+                            size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """The ``n`` most viewed URLs of each sliding window, ranked over every
+    click read once the input is drained.  Counts only grow, so the largest
+    written for a window and URL is the last one."""
     out = out or run_folder(spark, "sliding_top_urls_stream")
-    c = stream_clicks(spark, base, max_files, event_time_delay=delay).where(
-        F.col("url").isNotNull())
-    counts = c.groupBy(F.window("et", size, slide).alias("w"), "url").agg(
+    c = stream_clicks(spark, base, max_files).where(F.col("url").isNotNull())
+    counts = c.groupBy(F.window(F.timestamp_millis("ts"), size, slide).alias("w"), "url").agg(
         F.count(F.lit(1)).alias("cnt"))
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "url", "cnt")
-        ranked = top_per_group(flat, ["window_start"], [F.col("cnt").desc(), F.col("url")], n)
-        ranked.select("window_start", "window_end", "rn", "url", "cnt").write.mode(
-            "overwrite").parquet(f"{out}/ranked/batch={batch_id}")
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "url", "cnt").write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-    counts.writeStream.outputMode("append").foreachBatch(rank).option(
+    counts.writeStream.outputMode("update").foreachBatch(save).option(
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start() \
         .awaitTermination()
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, rn int, url string, cnt bigint").parquet(
-        f"{out}/ranked").select("window_start", "window_end", "rn", "url", "cnt")
+    last = spark.read.schema(
+        "window_start timestamp, window_end timestamp, url string, cnt bigint").parquet(
+        f"{out}/counts").groupBy("window_start", "window_end", "url").agg(F.max("cnt").alias("cnt"))
+    ranked = top_per_group(last, ["window_start"], [F.col("cnt").desc(), F.col("url")], n)
+    return ranked.select("window_start", "window_end", "rn", "url", "cnt")

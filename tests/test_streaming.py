@@ -34,6 +34,21 @@ def split_into(src: str, name: str, dest: str, parts: int, order: str, first: in
             os.utime(path, (stamp, stamp))
 
 
+def newest_first(src: str, *names: str) -> str:
+    """A folder whose tables come in three part files, the latest event times
+    first, so that most rows arrive far behind the newest one."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    for name in names:
+        df = pd.read_parquet(os.path.join(src, f"{name}.parquet")).sort_values(
+            "ts", ascending=False)
+        os.makedirs(os.path.join(folder, name))
+        for i, at in enumerate(np.array_split(np.arange(len(df)), 3)):
+            path = os.path.join(folder, name, f"part-{i:03d}.parquet")
+            df.iloc[at].to_parquet(path, index=False)
+            os.utime(path, (time.time() - 1000 + i,) * 2)
+    return folder
+
+
 @pytest.fixture()
 def source(data_root):
     return os.path.join(data_root, "sf0.001")
@@ -108,18 +123,19 @@ def test_sliding_top_urls_stream_equals_batch(spark, source):
 
     folder, out = tempfile.mkdtemp(prefix="top-in-"), tempfile.mkdtemp(prefix="top-out-")
     split_into(source, "click_events", folder, 3, "received_at", 3)
-    clicks = pd.read_parquet(os.path.join(source, "click_events.parquet"))
-    # A made-up click far in the future moves the watermark past every real window.
-    closer = clicks.iloc[:1].copy()
-    closer["seq"], closer["ts"] = -1, clicks.ts.max() + 10 * 3600 * 1000
-    closer["url"] = "./closer"
-    closer["received_at"] = clicks.received_at.max()
-    path = os.path.join(folder, "click_events", "part-999.parquet")
-    closer.to_parquet(path, index=False)
-    got = rows_of(sliding_top_urls_stream(spark, folder, out=out, max_files=1, delay="5 hours"))
+    got = rows_of(sliding_top_urls_stream(spark, folder, out=out, max_files=1))
     assert_same_rows(got, rows_of(sliding_top_urls_job(spark, source)), "stream top urls")
 
 
+def test_sliding_top_urls_stream_counts_clicks_however_late(spark, source):
+    from eventide.plans.click_windows import sliding_top_urls_job
+    from eventide.streaming.windows import sliding_top_urls_stream
+
+    folder = newest_first(source, "click_events")
+    assert_same_rows(rows_of(sliding_top_urls_stream(spark, folder, max_files=1)),
+                     rows_of(sliding_top_urls_job(spark, source)), "late clicks")
+
+
 def test_keyed_process_stream_equals_batch(spark, source):
     from eventide.plans.custom_jobs import keyed_process_job, keyed_process_stream_job
 
