@@ -313,7 +313,13 @@ FROM n GROUP BY user_name, g HAVING count(*) = 5"""
 
 def periodic_user_views_job(spark: SparkSession, base: str, period_ms: int = 10000) -> DataFrame:
     """Every ``period_ms`` from a user's first click, the user's cumulative
-    click count, including idle periods, up to the last event time.
+    click count, including idle periods, up to the last event time."""
+    c = clicks(spark, base, ["seq", "user_name", "ts"])
+    return periodic_views(c, c.agg(F.max("ts")).first()[0], period_ms)
+
+
+def periodic_views(c: DataFrame, horizon: int | None, period_ms: int) -> DataFrame:
+    """The periodic counts of the clicks ``c`` up to the time ``horizon``.
 
     Each click is counted at the first tick at or after it.  A running sum
     runs only over the ticks where a user's count changes (at most one row
@@ -324,8 +330,7 @@ def periodic_user_views_job(spark: SparkSession, base: str, period_ms: int = 100
     """
     from pyspark.sql import Window
 
-    c = clicks(spark, base, ["seq", "user_name", "ts"])
-    horizon = c.agg(F.max("ts")).first()[0]
+    spark = c.sparkSession
     if horizon is None:
         return spark.createDataFrame([], "user_name string, tick long, views long")
     h = F.lit(int(horizon))

@@ -37,8 +37,13 @@ def adjacent_matches(events: DataFrame, key: str, order: Sequence[str], column:
 def login_fail_alert_job(spark: SparkSession, base: str,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Three failed logins in a row per user, one alert per (overlapping) match."""
-    logins = read_table(spark, base, "login_events",
-                        ["seq", "user_id", "ip_address", "event_type", "ts"])
+    return login_fail_alerts(read_table(
+        spark, base, "login_events", ["seq", "user_id", "ip_address", "event_type", "ts"]),
+        rows_per_bucket)
+
+
+def login_fail_alerts(logins: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The alerts of the given login rows."""
     m = adjacent_matches(logins, "user_id", ["ts", "seq"], "event_type", ["fail"] * 3,
                          ["seq", "ts", "event_type"], rows_per_bucket)
     return m.select("user_id", F.col("_p")[0]["seq"].alias("first_seq"),

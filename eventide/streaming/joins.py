@@ -1,10 +1,10 @@
 """Two-stream joins: the order/click interval join and payment reconciliation.
 
-The interval join is Spark's stream-stream join with watermarks on both
-inputs and a time-range condition, so join state is dropped once the
-watermark makes a match impossible.  Reconciliation keeps at most one
-pending row per side and order in ``applyInPandasWithState``, with the
-pending row's deadline as the group's event-time timeout.
+The interval join is Spark's stream-stream join on user and time bucket.  Its
+state keeps every row, so a match is found however late either side comes.
+Reconciliation keeps at most one pending row per side and order in
+``applyInPandasWithState``, with the pending row's deadline as the group's
+event-time timeout; what is pending when the input ends is reported then.
 """
 
 from __future__ import annotations
@@ -17,28 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.plans.joins import RECONCILE_SCHEMA
+from eventide.plans.joins import RECONCILE_SCHEMA, interval_join, reconcile
 from eventide.session import run_folder, ship_package
-from eventide.streaming.sources import stream_clicks, stream_table
+from eventide.streaming.open_state import rows_of_keys, saved_state, whole_result
+from eventide.streaming.sources import stream_clicks, stream_table, table_glob, with_timers
 
 
 def order_click_interval_stream(spark: SparkSession, base: str, out: str | None = None,
                                 max_files: int | None = None, lower_ms: int = -5000,
-                                upper_ms: int = 10000, delay: str = "4 hours") -> DataFrame:
+                                upper_ms: int = 10000) -> DataFrame:
     """Each purchase order with the same user's clicks from 5 s before to
-    10 s after it, joined as two streams with event-time watermarks."""
+    10 s after it, joined as two streams."""
     out = out or run_folder(spark, "order_click_interval_stream")
-    orders = (stream_table(spark, base, "purchase_orders", max_files)
-              .withColumn("oet", F.timestamp_millis("ts")).withWatermark("oet", delay)
-              .select("order_id", F.col("user_name").alias("o_user"),
-                      F.col("ts").alias("order_ts"), "oet"))
-    clicks = stream_clicks(spark, base, max_files, event_time_delay=delay).select(
-        "seq", F.col("user_name").alias("c_user"), F.col("ts").alias("click_ts"), "url", "et")
-    cond = ((F.col("o_user") == F.col("c_user"))
-            & (F.col("et") >= F.col("oet") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
-            & (F.col("et") <= F.col("oet") + F.expr(f"INTERVAL {upper_ms} MILLISECONDS")))
-    joined = orders.join(clicks, cond).select(
-        "order_id", "seq", F.col("o_user").alias("user_name"), "order_ts", "click_ts", "url")
+    orders = stream_table(spark, base, "purchase_orders", max_files).select(
+        "order_id", "user_name", "ts")
+    clicks = stream_clicks(spark, base, max_files).select("seq", "user_name", "ts", "url")
+    joined = interval_join(orders, clicks, "user_name", lower_ms, upper_ms).select(
+        "o.order_id", "e.seq", "o.user_name", F.col("o.ts").alias("order_ts"),
+        F.col("e.ts").alias("click_ts"), "e.url")
     joined.writeStream.format("parquet").option("path", f"{out}/pairs").option(
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start() \
         .awaitTermination()
@@ -46,6 +42,13 @@ def order_click_interval_stream(spark: SparkSession, base: str, out: str | None
                              "click_ts bigint, url string").parquet(f"{out}/pairs")
 
 
+def _missing(order: str, side: int, seq: int, ts: int) -> tuple:
+    """The outcome of a pending row (0 app, 1 provider) that found no match."""
+    if side == 0:
+        return order, "provider_missing", seq, None, ts, None
+    return order, "app_missing", None, seq, None, ts
+
+
 def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 5000,
                      provider_wait_ms: int = 2000) -> DataFrame:
     """Per-order matching of two payment streams (append mode).
@@ -53,7 +56,9 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 500
     Both inputs need ``order_id, seq, ts`` and an event-time watermark on
     ``et``.  Within a micro-batch an order's rows are handled in ``(ts,
     side, seq)`` order; a pending row that no later row resolves expires
-    when the watermark passes its deadline.
+    when the watermark passes its deadline.  An order is marked late when a
+    row precedes a row or deadline that was handled before it; to notice that,
+    the last one (``done``) is kept for every order.
     """
     ship_package(app.sparkSession)
     tagged = (app.select("order_id", F.lit(0).alias("side"), "seq", "ts", "et")
@@ -61,29 +66,31 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 500
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         order = key[0]
-        pend = {0: None, 1: None}
+        pend, done, late = {0: None, 1: None}, [], False
         if state.exists:
-            pend = {int(k): v for k, v in json.loads(state.get[0]).items()}
+            pending, done, late = state.get
+            pend = {int(k): v for k, v in json.loads(pending).items()}
+            done = [int(d) for d in done]
         wait = {0: app_wait_ms, 1: provider_wait_ms}
-        missing = {0: "provider_missing", 1: "app_missing"}
         out: list[tuple] = []
 
         def expire(side: int) -> None:
-            seq, ts = pend[side]
-            out.append((order, missing[side], seq if side == 0 else None,
-                        seq if side == 1 else None, ts if side == 0 else None,
-                        ts if side == 1 else None))
+            out.append(_missing(order, side, *pend[side]))
             pend[side] = None
 
         if state.hasTimedOut:
             wm = state.getCurrentWatermarkMs()
             for side in (0, 1):
                 if pend[side] and wm > pend[side][1] + wait[side]:
+                    done = max(done, [pend[side][1] + wait[side], 2, 0])
                     expire(side)
         else:
             frames = [b for b in batches if len(b)]
             if frames:
                 rows = pd.concat(frames).sort_values(["ts", "side", "seq"])
+                places = rows[["ts", "side", "seq"]]
+                late = late or [int(v) for v in places.iloc[0]] < done
+                done = max(done, [int(v) for v in places.iloc[-1]])
                 for side, seq, ts in zip(rows["side"], rows["seq"], rows["ts"]):
                     side, seq, ts = int(side), int(seq), int(ts)
                     for s in (0, 1):
@@ -97,11 +104,9 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 500
                     else:
                         pend[side] = (seq, ts)
         deadlines = [pend[s][1] + wait[s] for s in (0, 1) if pend[s]]
+        state.update((json.dumps({str(k): v for k, v in pend.items()}), done, bool(late)))
         if deadlines:
-            state.update((json.dumps({str(k): v for k, v in pend.items()}),))
             state.setTimeoutTimestamp(max(min(deadlines) + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
         frame = pd.DataFrame(out, columns=["order_id", "outcome", "app_seq", "provider_seq",
                                            "app_ts", "provider_ts"])
         for c in ["app_seq", "provider_seq", "app_ts", "provider_ts"]:
@@ -109,24 +114,35 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 500
         yield frame
 
     return tagged.groupBy("order_id").applyInPandasWithState(
-        run, RECONCILE_SCHEMA, "pending string", "append", GroupStateTimeout.EventTimeTimeout)
+        run, RECONCILE_SCHEMA, "pending string, done array<bigint>, late boolean", "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def payment_reconciliation_stream(spark: SparkSession, base: str, out: str | None = None,
                                   max_files: int | None = None, delay: str = "4 hours"
                                   ) -> DataFrame:
-    """Reconcile the two payment tables read as streams; returns the outcomes
-    written so far (pending rows whose deadline the watermark has not yet
-    passed are still waiting)."""
+    """Reconcile the two payment tables read as streams.  Rows still pending
+    when the input ends are returned as missing their other side, and orders
+    with payments out of order are corrected."""
     out = out or run_folder(spark, "payment_reconciliation_stream")
 
     def side(name: str) -> DataFrame:
-        return (stream_table(spark, base, name, max_files)
-                .withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
-                .select("order_id", "seq", "ts", "et"))
+        return with_timers(stream_table(spark, base, name, max_files), delay).select(
+            "order_id", "seq", "ts", "et")
 
     outcomes = reconcile_stream(side("app_payments"), side("provider_payments"))
     outcomes.writeStream.format("parquet").option("path", f"{out}/outcomes").option(
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start() \
         .awaitTermination()
-    return spark.read.schema(RECONCILE_SCHEMA).parquet(f"{out}/outcomes")
+
+    def finish(order: str, pending: str, done) -> list[tuple]:
+        return [_missing(order, int(side), *row) for side, row in json.loads(pending).items() if row]
+
+    def correct(late: DataFrame) -> DataFrame:
+        return reconcile(*[rows_of_keys(spark.read.parquet(table_glob(base, name)).select(
+            "order_id", "seq", "ts"), "order_id", late)
+            for name in ("app_payments", "provider_payments")])
+
+    return whole_result(spark.read.schema(RECONCILE_SCHEMA).parquet(f"{out}/outcomes"),
+                        saved_state(spark, f"{out}/checkpoint", "order_id"), "order_id",
+                        finish, correct)

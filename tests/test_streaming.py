@@ -3,6 +3,7 @@ and equality with their batch forms."""
 
 from __future__ import annotations
 
+import importlib
 import os
 import tempfile
 import time
@@ -168,8 +169,7 @@ def test_order_click_interval_stream_equals_batch(spark, source):
     folder = tempfile.mkdtemp(prefix="oc-in-")
     split_into(source, "click_events", folder, 2, "received_at", 2)
     split_into(source, "purchase_orders", folder, 2, "ts", 2)
-    got = rows_of(order_click_interval_stream(spark, folder, out=tempfile.mkdtemp(), max_files=1,
-                                              delay="5 hours"))
+    got = rows_of(order_click_interval_stream(spark, folder, out=tempfile.mkdtemp(), max_files=1))
     assert_same_rows(got, rows_of(order_click_interval_job(spark, source)), "interval stream")
 
 
@@ -259,6 +259,28 @@ def test_periodic_views_stream_equals_batch(spark, source):
     assert_same_rows(got, rows_of(periodic_user_views_job(spark, source)), "periodic stream")
 
 
+@pytest.mark.parametrize("stream, batch, tables", [
+    ("periodic:periodic_user_views_stream", "click_windows:periodic_user_views_job",
+     ["click_events"]),
+    ("joins:payment_reconciliation_stream", "joins:payment_reconciliation_job",
+     ["app_payments", "provider_payments"]),
+    ("patterns:login_fail_alert_stream", "patterns:login_fail_alert_job", ["login_events"]),
+    ("joins:order_click_interval_stream", "joins:order_click_interval_job",
+     ["click_events", "purchase_orders"]),
+    (None, "custom_jobs:keyed_process_job", ["click_events"]),
+])
+def test_stream_reports_open_state_and_late_rows(spark, source, stream, batch, tables):
+    def job(package: str, name: str):
+        module, function = name.split(":")
+        return getattr(importlib.import_module(f"eventide.{package}.{module}"), function)
+
+    run = job("streaming", stream) if stream else job("plans", "custom_jobs:keyed_process_stream_job")
+    expected = rows_of(job("plans", batch)(spark, source))
+    assert_same_rows(rows_of(run(spark, source)), expected, "input read at once")
+    late = newest_first(source, *tables)
+    assert_same_rows(rows_of(run(spark, late, max_files=1)), expected, "newest rows first")
+
+
 def reversed_parts(source: str, name: str, order: str) -> str:
     """A folder with table ``name`` as a folder of six part files whose file
     times run against row order."""
