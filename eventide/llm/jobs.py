@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import byte_bpe, token_files
+from eventide.llm.centroids import cluster
 from eventide.llm.contamination import contained_items
 from eventide.llm.graph import saved
 from eventide.llm.language_id import identify_languages
 from eventide.llm.lattice_lm import read_pieces, score_texts
+from eventide.llm.lexical_search import search
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.nearest import top_scores
+from eventide.llm.page_text import extract_text
 from eventide.llm.personal_data import KINDS, find_personal_data, written
 from eventide.llm.repeated_text import remove_repeats
 from eventide.llm.toxicity import score_toxicity
@@ -92,3 +95,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(docs).select(F.col("row").alias("doc_id"), *counts, F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                                            written(F.col("spans")).alias("spans"))
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in eight clusters around their means."""
+    return cluster(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
