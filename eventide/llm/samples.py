@@ -24,3 +24,17 @@ def labelled_sample(docs: DataFrame, label: str, most: int) -> pd.DataFrame:
         share = F.when(F.col(label) == row[label], min(1.0, most / row["count"])).otherwise(share)
     chosen = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) < share * 1_000_000
     return docs.where(chosen).select(label, "text").toArrow().to_pandas().sort_values([label, "text"], ignore_index=True)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> pd.DataFrame:
+    """``label`` and ``text`` of about ``most`` documents for each value of
+    ``label``, or of all where there are fewer.  A hash of the id chooses among
+    the rows of ``labels`` (``doc_id`` and ``label``, neither null); only their texts are then fetched,
+    in one scan of ``docs``.  Of rows with equal ids the largest label and the first text count."""
+    chosen = F.lit(0.0)
+    for row in labels.groupBy(label).count().collect():
+        chosen = F.when(F.col(label) == row[label], min(1.0, most / row["count"])).otherwise(chosen)
+    ids = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chosen * 1_000_000).groupBy("doc_id").agg(F.max(label).alias(label))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), "doc_id")
+    rows = rows.groupBy("doc_id", label).agg(F.min("text").alias("text"))
+    return rows.select(label, "text").toArrow().to_pandas().sort_values([label, "text"], ignore_index=True)

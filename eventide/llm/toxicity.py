@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.llm.samples import held_out, labelled_sample
+from eventide.llm.samples import held_out, labelled_texts
 from eventide.llm.words import Lookup, Ranges, lower_latin, shingles, slices, utf8, word_bounds
 from eventide.session import ship_package
 
@@ -173,9 +173,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, carry: str | Column = "do
     Repeated rows stay repeated; labels with null or repeated ids do no harm.
     """
     ship_package(docs.sparkSession)
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").where(~held_out(5)).join(known, "doc_id")
-    grammar = learn(labelled_sample(rows, "toxic", sample))
+    known = labels.where("toxic is not null").where(~held_out(5)).select("doc_id", "toxic")
+    grammar = learn(labelled_texts(docs, known, "toxic", sample))
 
     kept = ["row", "held_out", "text"] if with_text else ["row", "held_out"]
 

@@ -4,16 +4,18 @@ columns whose names clash with those of the operators."""
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from eventide.llm import byte_bpe, contamination, language_id, lattice_lm, near_duplicates, nearest
-from eventide.llm import personal_data, repeated_text, tagger, token_files, toxicity
+from eventide.llm import personal_data, repeated_text, samples, tagger, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string, row long"
 EMPTY = "doc_id long, text string, lang string"
@@ -111,6 +113,7 @@ def test_byte_bpe_equals_whole_texts(docs, texts, nothing, ranks):
     want = sorted(np.array(plain.encode_ordinary(t or ""), "<u4").tobytes() for _, t, *_ in texts)
     for chunk in (byte_bpe.CHUNK, 500):
         got = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk, 60), ranks).collect()
+        assert sorted(got, key=str) == sorted(byte_bpe.encode(docs, ranks, chunk, 60, decoded=True).collect(), key=str)
         assert sorted(bytes(r.ids) for r in got) == want
         assert sorted(bytes(r.decoded).decode() for r in got) == sorted(t or "" for _, t, *_ in texts)
     odd = ["a   b", "it's  'tis", "x" * 3000, "né  ,.;' 12.5\r\n\r\n z ", "\x1c a\x85 b", "日本語 です。", "<|endoftext|>"]
@@ -233,3 +236,30 @@ def test_languages(spark, nothing):
     assert all(got[i].lang_pred == k and 0.9 < got[i].score <= 1 for i, _, k in rows[:150])
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (200, 201, 202))
     assert language_id.identify_languages(nothing).count() == 0
+
+
+def test_token_files_hold_what_the_library_encodes(spark, docs, texts, nothing, tmp_path):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        text = file.read()
+    own = Tokenizer.from_str(text)
+    own.encode_special_tokens = True
+    token_files.write_tokens(docs, f"{tmp_path}/all", text)
+    got = token_files.with_starts(token_files.read_tokens(spark, f"{tmp_path}/all")).orderBy("start").collect()
+    ids = [i for i, *_ in texts]
+    assert [r.doc_id for r in got] == sorted(ids, key=lambda i: -1 if i is None else i)
+    want = Counter((i, np.array([*own.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, t, *_ in texts)
+    assert Counter((r.doc_id, bytes(r.ids)) for r in got) == want
+    assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1].tolist()]
+    token_files.write_tokens(nothing, f"{tmp_path}/none", text)
+    assert token_files.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_labelled_texts_follow_the_labels(spark):
+    docs = spark.createDataFrame([(i % 50, f"text {i % 50}") for i in range(60)] + [(50, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 // 2) for i in range(50)] + [(3, 1), (50, 1), (99, 0)], "doc_id long, toxic int")
+    got = samples.labelled_texts(docs, labels, "toxic", 1_000)
+    assert sorted(zip(got["text"], got["toxic"])) == sorted((f"text {i}", 1 if i == 3 else i % 3 // 2) for i in range(50))
+    assert 0 < len(samples.labelled_texts(docs, labels, "toxic", 8)) < 40
+    assert not len(samples.labelled_texts(docs, labels.limit(0), "toxic", 8))
