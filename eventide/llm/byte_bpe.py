@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.segments import SegmentEncoder, ragged
+from eventide.llm.token_files import binary_rows
 from eventide.llm.words import slices, utf8
 from eventide.session import ship_package
 
@@ -70,14 +71,17 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _whole(ranks: bytes):
+def _whole(ranks: bytes, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = codec(ranks).encode
+        own = codec(ranks)
         for batch in batches:
             for at, end, data, offsets in slices(batch["text"]):
-                ids, own, _, _ = encode(data, offsets)
-                binary = pa.Array.from_buffers(pa.large_binary(), end - at, [None, pa.py_buffer(own * 4), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary.cast(pa.binary())], ["doc_id", "ids"])
+                ids, ends, _, _ = own.encode(data, offsets)
+                columns = {"doc_id": batch["doc_id"][at:end], "ids": binary_rows(ends * 4, ids)}
+                if decoded:
+                    sizes = np.append(0, np.cumsum(own.size[ids]))
+                    columns["decoded"] = binary_rows(sizes[ends], np.frombuffer(own.decode(ids), np.uint8))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -119,30 +123,35 @@ def stitched(chunks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], own: Codec
     return np.concatenate([*done, ids])
 
 
-def _stitch(ranks: bytes):
+def _stitch(ranks: bytes, decoded: bool):
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["begin"])
         parts = [(np.frombuffer(r["ids"], np.uint32), np.frombuffer(r["starts"], np.int64), np.frombuffer(r["sizes"], np.int64)) for r in rows]
-        return pa.table({"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "ids": pa.array([stitched(parts, codec(ranks)).tobytes()], pa.binary())})
+        ids = stitched(parts, codec(ranks))
+        columns = {"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "ids": pa.array([ids.tobytes()], pa.binary())}
+        return pa.table(columns | ({"decoded": pa.array([codec(ranks).decode(ids)], pa.binary())} if decoded else {}))
 
     return run
 
 
-def encode(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVERLAP, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``: the ids of its whole text
     as little-endian unsigned 32-bit integers.  A null text counts as empty,
-    and an empty text has no ids; repeated rows stay repeated."""
+    and an empty text has no ids; repeated rows stay repeated.  With
+    ``decoded``, the worker that encodes a text also decodes its ids, as
+    ``decode`` does in a pass of its own."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     long = F.coalesce(F.length("text"), F.lit(0)) > chunk + overlap
-    whole = docs.where(~long).mapInArrow(_whole(ranks), "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + ", decoded binary" * decoded
+    whole = docs.where(~long).mapInArrow(_whole(ranks, decoded), schema)
     begins = F.sequence(F.lit(0), F.length("text") - overlap - 1, F.lit(chunk))
     parts = docs.where(long).withColumn("row", F.monotonically_increasing_id()).withColumn("begin", F.explode(begins))
     parts = parts.select("doc_id", "row", F.col("begin").cast("long"),
                          F.substring("text", F.col("begin") + 1, F.lit(chunk + overlap)).alias("text"))
     coded = parts.repartition("row", "begin").mapInArrow(
         _chunks(ranks), "doc_id long, row long, begin long, ids binary, starts binary, sizes binary")
-    return whole.union(coded.groupBy("row").applyInArrow(_stitch(ranks), "doc_id long, ids binary"))
+    return whole.union(coded.groupBy("row").applyInArrow(_stitch(ranks, decoded), schema))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -48,8 +48,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the documents, decode the ids, and return digests of both:
     ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
-    ranks = byte_bpe.read_ranks()
-    found = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
+    found = byte_bpe.encode(_table(spark, folder, "documents"), byte_bpe.read_ranks(), decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

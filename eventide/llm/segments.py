@@ -15,8 +15,8 @@ import numpy as np
 
 from eventide.llm.words import IS_SPACE, Ranges
 
-#: Distinct segments that a worker remembers before it starts afresh.
-REMEMBERED = 3_000_000
+#: Bytes of distinct segments that a worker remembers before it starts afresh.
+REMEMBERED = 40 << 20
 
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = True
@@ -82,7 +82,7 @@ class SegmentEncoder:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != names[inside]
         if new.any():
-            if len(self.known) > REMEMBERED:
+            if 3 * self.known.nbytes + self.ids.nbytes > REMEMBERED:
                 self.forget()
                 new[:] = True
             raw = data.tobytes()
