@@ -62,8 +62,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit
     integers) and ``text``, decoded from the ids."""
-    ranks = byte_bpe.read_ranks()
-    found = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    found = byte_bpe.encode(docs, byte_bpe.read_ranks(), decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
