@@ -76,35 +76,40 @@ def encoder(tokenizer: str) -> SegmentEncoder:
     return SegmentEncoder(lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)])
 
 
-def _encode(tokenizer: str):
-    """An Arrow function from ``doc_id`` and ``text`` to ``doc_id`` and ``ids``."""
+def _encode(tokenizer: str, width: np.dtype):
+    """An Arrow function from ``doc_id`` and ``text`` to ``doc_id`` and ``ids``, integers of ``width``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in slices(batch["text"], SLICE):
                 ids, own, _, _ = encoder(tokenizer)(data, offsets)
-                ids = np.insert(ids, own[1:], END).astype("<u4")
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary_rows(4 * (own + np.arange(len(own))), ids)], ["doc_id", "ids"])
+                ids = np.insert(ids, own[1:], END).astype(width)
+                ends = width.itemsize * (own + np.arange(len(own)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][at:end], binary_rows(ends, ids)], ["doc_id", "ids"])
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        own = np.bincount(utf8(batch["ids"])[0].view("<u4"), minlength=len(total))
-        own[:len(total)] += total
-        total = own
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["id", "count"])
+def _count(width: np.dtype):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            own = np.bincount(utf8(batch["ids"])[0].view(width), minlength=len(total))
+            own[:len(total)] += total
+            total = own
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["id", "count"])
+
+    return run
 
 
-def _pack(ranks: np.ndarray):
+def _pack(ranks: np.ndarray, width: np.dtype):
     """An Arrow function that renumbers and packs ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in slices(batch["ids"], SLICE):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][at:end], pa.array(np.diff(offsets) // 4, pa.int64()), *pack(ranks[data.view("<u4")], offsets // 4)],
+                    [batch["doc_id"][at:end], pa.array(np.diff(offsets) // width.itemsize, pa.int64()),
+                     *pack(ranks[data.view(width)], offsets // width.itemsize)],
                     ["doc_id", "n_tokens", "control", "data"])
 
     return run
@@ -115,17 +120,22 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str) -> None:
     tokenizer file), append the end id, and write the files to ``folder``, a
     new folder that all executors share.  Rows with equal ``doc_id`` follow
     each other by content; null ids come first."""
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    coded = saved(docs.mapInArrow(_encode(tokenizer), "doc_id long, ids binary"), "token_ids")
-    counts = coded.select("ids").mapInArrow(_count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    # Ids are saved and shuffled in as few bytes as the vocabulary needs.
+    largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
+    width = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    coded = saved(docs.mapInArrow(_encode(tokenizer, width), "doc_id long, ids binary"), "token_ids")
+    counts = coded.select("ids").mapInArrow(_count(width), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     counts = counts.toArrow().to_pandas().sort_values(["count", "id"], ascending=[False, True])  # at most one row per vocabulary entry
     ranks = np.zeros(int(counts["id"].max() if len(counts) else 0) + 1, np.uint32)
     ranks[counts["id"]] = np.arange(len(counts), dtype=np.uint32)
     spark.createDataFrame([(r, int(i), int(n)) for r, (i, n) in enumerate(zip(counts["id"], counts["count"], strict=True))],
                           "rank long, id long, count long").coalesce(1).write.parquet(f"{folder}/ranks")
-    packed = coded.repartitionByRange("doc_id").mapInArrow(_pack(ranks), "doc_id long, n_tokens long, control binary, data binary")
+    packed = coded.repartitionByRange("doc_id").mapInArrow(_pack(ranks, width), "doc_id long, n_tokens long, control binary, data binary")
     packed = packed.sortWithinPartitions("doc_id", "n_tokens", "data")
     packed.select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"),
                  "doc_id", "n_tokens", "control", "data").write.parquet(f"{folder}/tokens")
