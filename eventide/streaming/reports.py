@@ -24,8 +24,9 @@ from eventide.functions.timefmt import floor_to
 from eventide.session import run_folder
 from eventide.streaming.stateful import processed, start, state_of, watched_clicks
 
-PART_SCHEMA = "user_name string, first long, end long, views long"
+PART_SCHEMA = "report string, user_name string, first long, end long, views long"
 REPORT_SCHEMA = f"{PART_SCHEMA}, version long"
+WINDOW = ["first", "end", "views"]
 STATE_SCHEMA = "windows binary, reported long, version long"
 
 
@@ -49,25 +50,26 @@ def joined(keys: np.ndarray, windows: np.ndarray, merging: bool) -> tuple[np.nda
     return order[at], np.stack([first[at], np.maximum.reduceat(end, at), np.add.reduceat(views, at)], axis=1)
 
 
-def combined(merging: bool):
-    """A pandas function that adds up the windows of each user in a batch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            users = pd.factorize(batch["user_name"], use_na_sentinel=False)[0]
-            at, windows = joined(users, batch[["first", "end", "views"]].to_numpy(np.int64), merging)
-            found = pd.DataFrame(windows, columns=["first", "end", "views"])
-            found.insert(0, "user_name", batch["user_name"].to_numpy()[at])
-            yield found
+def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows of each report and user in a batch, added up."""
+    for batch in batches:
+        for report, rows in batch.groupby("report"):
+            users = pd.factorize(rows["user_name"], use_na_sentinel=False)[0]
+            at, windows = joined(users, rows[WINDOW].to_numpy(np.int64), report == "session")
+            yield named(windows, report, rows["user_name"].to_numpy()[at])
+
 
-    return run
+def named(windows: np.ndarray, report: str, user) -> pd.DataFrame:
+    """Windows as rows of a report on ``user``: one, or one for each row."""
+    found = pd.DataFrame(windows, columns=WINDOW)
+    found.insert(0, "user_name", pd.Series(user if isinstance(user, np.ndarray) else [user] * len(found), dtype=object))
+    found.insert(0, "report", report)
+    return found
 
 
 class WindowReports(StatefulProcessor):
     """Reports a user's windows as they close, and again when they change."""
 
-    def __init__(self, merging: bool):
-        self.merging = merging
-
     def init(self, handle) -> None:
         self.handle = handle
         self.state = handle.getValueState("windows", STATE_SCHEMA)
@@ -78,34 +80,32 @@ class WindowReports(StatefulProcessor):
         windows, reported, version = self.state.get()
         return np.frombuffer(windows, np.int64).reshape(-1, 3), reported, version
 
-    def report(self, user: str, windows: np.ndarray, changed: np.ndarray, watermark: int, version: int) -> pd.DataFrame:
+    def report(self, key: tuple, windows: np.ndarray, changed: np.ndarray, watermark: int, version: int) -> pd.DataFrame:
         """Save the state, wait for the next window to close, and return the changed rows."""
         self.state.update((windows.tobytes(), watermark, version + 1))
         waiting = windows[windows[:, 1] > watermark, 1]
         if len(waiting):
             self.handle.registerTimer(int(waiting.min()))
-        found = pd.DataFrame(changed, columns=["first", "end", "views"])
-        found.insert(0, "user_name", pd.Series([user] * len(found), dtype=object))
-        return found.assign(version=version + 1)
+        return named(changed, *key).assign(version=version + 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         before, reported, version = self.load()
-        new = np.concatenate([before, *(r[["first", "end", "views"]].to_numpy(np.int64) for r in rows)])
-        _, windows = joined(np.zeros(len(new), np.int64), new, self.merging)
+        new = np.concatenate([before, *(r[WINDOW].to_numpy(np.int64) for r in rows)])
+        _, windows = joined(np.zeros(len(new), np.int64), new, key[0] == "session")
         watermark = max(reported, timerValues.getCurrentWatermarkInMs())
         told = before[before[:, 1] <= reported]
         same = np.isin(windows[:, 0], told[:, 0])
         same[same] = (told[np.searchsorted(told[:, 0], windows[same, 0])] == windows[same]).all(axis=1)
         gone = told[~np.isin(told[:, 0], windows[:, 0])] * [1, 1, 0]
         changed = np.concatenate([gone, windows[(windows[:, 1] <= watermark) & ~same]])
-        yield self.report(key[0], windows, changed, watermark, version)
+        yield self.report(key, windows, changed, watermark, version)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         windows, reported, version = self.load()
         watermark = timerValues.getCurrentWatermarkInMs()
         if watermark > reported:
             closed = windows[(windows[:, 1] > reported) & (windows[:, 1] <= watermark)]
-            yield self.report(key[0], windows, closed, watermark, version)
+            yield self.report(key, windows, closed, watermark, version)
 
     def close(self) -> None:
         pass
@@ -114,28 +114,26 @@ class WindowReports(StatefulProcessor):
 def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows in state that no timer has reported."""
     for batch in batches:
-        for user, packed, reported, version in batch.itertuples(index=False, name=None):
+        for report, user, packed, reported, version in batch.itertuples(index=False, name=None):
             windows = np.frombuffer(packed, np.int64).reshape(-1, 3)
-            found = pd.DataFrame(windows[windows[:, 1] > reported], columns=["first", "end", "views"])
-            found.insert(0, "user_name", pd.Series([user] * len(found), dtype=object))
-            yield found.assign(version=version + 1)
+            yield named(windows[windows[:, 1] > reported], report, user).assign(version=version + 1)
 
 
 def latest(spark: SparkSession, out: str) -> DataFrame:
-    """``user_name, first, end, views`` of every window in the report at
-    ``out``: its last version, and windows still open when the input ended."""
-    waiting = state_of(spark, out, "windows").select("key.user_name", "value.*").mapInPandas(still_open, REPORT_SCHEMA)
-    rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/rows").union(waiting)
-    last = rows.groupBy("user_name", "first").agg(F.max_by(F.struct("end", "views"), "version").alias("last"))
-    return last.select("user_name", "first", "last.*").where("views > 0")
+    """``report, user_name, first, end, views`` of every reported window: its
+    last version, and windows still open when the input ended."""
+    waiting = state_of(spark, out, "windows").select("key.*", "value.*").mapInPandas(still_open, REPORT_SCHEMA)
+    rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/rows").unionByName(waiting)
+    last = rows.groupBy("report", "user_name", "first").agg(F.max_by(F.struct("end", "views"), "version").alias("last"))
+    return last.select("report", "user_name", "first", "last.*").where("views > 0")
 
 
 def click_windows_stream_job(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
                              delay: str = "1 minute") -> DataFrame:
-    """Three live traffic reports from one click stream, each with its own
-    output folder: clicks per user in 5 s windows (``user``), clicks per user
-    session with gaps up to 2 s (``session``), and views and visitors of all
-    users in 10 s windows every 2 s (``visitors``).
+    """Three live traffic reports from one click stream, each in its own
+    folder under ``out``/rows: clicks per user in 5 s windows (``user``), clicks
+    per user session with gaps up to 2 s (``session``), and views and visitors
+    of all users in 10 s windows every 2 s (``visitors``).
 
     Returns ``report, user_name`` (null in ``visitors``), ``window_start,
     window_end, views, visitors`` and ``ratio`` (views per visitor) of every
@@ -144,24 +142,16 @@ def click_windows_stream_job(spark: SparkSession, base: str, out: str | None = N
     the window closes; the shares are added up here.
     """
     out = out or run_folder(spark, "click_windows_stream_job")
-    last_hop = floor_to(F.col("ts"), 2_000)
-    firsts = {
-        "user": (floor_to(F.col("ts"), 5_000), 5_000),
-        "session": (F.col("ts"), 2_000),
-        "visitors": (F.explode(F.array(*(last_hop - 2_000 * i for i in range(5)))), 10_000),
-    }
-    running = []
-    for report, (first, size) in firsts.items():
-        clicks = watched_clicks(spark, base, delay, max_files)
-        parts = clicks.select("user_name", first.alias("first")).selectExpr("*", f"first + {size} as end", "1L as views")
-        parts = parts.mapInPandas(combined(report == "session"), PART_SCHEMA)
-        running.append(start(processed(parts, "user_name", WindowReports(report == "session"), REPORT_SCHEMA), f"{out}/{report}"))
-    for query in running:
-        query.awaitTermination()
-    own = [latest(spark, f"{out}/{report}").select(F.lit(report).alias("report"), "user_name", "first", "end", "views", F.lit(1).cast("long").alias("visitors"))
-           for report in ("user", "session")]
-    shares = latest(spark, f"{out}/visitors").groupBy("first", "end").agg(F.sum("views").alias("views"), F.count("*").alias("visitors"))
-    found = own[0].union(own[1]).union(shares.select(F.lit("visitors"), F.lit(None).cast("string"), "first", "end", "views", "visitors"))
+    ts, last_hop = F.col("ts"), floor_to(F.col("ts"), 2_000)
+    firsts = [("user", floor_to(ts, 5_000), 5_000), ("session", ts, 2_000), *(("visitors", last_hop - 2_000 * i, 10_000) for i in range(5))]
+    windows = F.inline(F.array(*(F.struct(F.lit(report).alias("report"), first.alias("first"), (first + size).alias("end")) for report, first, size in firsts)))
+    parts = watched_clicks(spark, base, delay, max_files).select("user_name", windows).withColumn("views", F.lit(1).cast("long"))
+    parts = parts.mapInPandas(combined, PART_SCHEMA)
+    found = processed(parts, ["report", "user_name"], WindowReports(), REPORT_SCHEMA)
+    start(found, out, folders=("report",)).awaitTermination()
+    # A user's own report has one visitor; the shares of a window of all users have one each.
+    whole = F.when(F.col("report") != "visitors", F.col("user_name")).alias("user_name")
+    found = latest(spark, out).groupBy("report", whole, "first", "end").agg(F.sum("views").alias("views"), F.count("*").alias("visitors"))
     return found.select("report", "user_name", F.timestamp_millis("first").alias("window_start"), F.timestamp_millis("end").alias("window_end"),
                         "views", "visitors", (F.col("views") / F.col("visitors")).alias("ratio"))
 

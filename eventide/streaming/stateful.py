@@ -35,7 +35,7 @@ def watched_clicks(spark: SparkSession, base: str, delay: str, max_files: int |
     return watched(clicks, delay).dropDuplicates(["seq"])
 
 
-def processed(rows: DataFrame, key: str, processor: StatefulProcessor, schema: str,
+def processed(rows: DataFrame, key: str | list[str], processor: StatefulProcessor, schema: str,
               time: str = "eventTime") -> DataFrame:
     """The output rows of ``processor``, which sees each key's rows.
 
@@ -47,15 +47,16 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, schema: s
     return rows.groupBy(key).transformWithStateInPandas(processor, schema, "append", time)
 
 
-def start(rows: DataFrame, out: str, write=None) -> StreamingQuery:
-    """Append ``rows`` to the Parquet folder ``out``/rows, or hand each
-    micro-batch to ``write(batch, batch_id)``, until the input is drained."""
+def start(rows: DataFrame, out: str, write=None, folders: tuple = ()) -> StreamingQuery:
+    """Append ``rows`` to the Parquet folder ``out``/rows, with a folder for
+    each value of the columns ``folders``, or hand each micro-batch to
+    ``write(batch, batch_id)``, until the input is drained."""
     spark = rows.sparkSession
     before = spark.conf.get(PROVIDER)
     spark.conf.set(PROVIDER, ROCKSDB)
     try:
         writer = rows.writeStream.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True)
-        writer = writer.foreachBatch(write) if write else writer.format("parquet").option("path", f"{out}/rows")
+        writer = writer.foreachBatch(write) if write else writer.format("parquet").partitionBy(*folders).option("path", f"{out}/rows")
         return writer.start()
     finally:
         spark.conf.set(PROVIDER, before)

@@ -56,7 +56,7 @@ def test_windows_are_reported_before_the_input_ends(spark, tmp_path):
     got = reports.click_windows_stream_job(spark, str(tmp_path), out=out, max_files=1).where("report = 'session'")
     spans = got.select(F.unix_millis("window_start"), F.unix_millis("window_end"), "views").collect()
     assert sorted(map(tuple, spans)) == [(1_000, 8_000, 4), (900_000, 902_500, 2), (1_800_000, 1_802_000, 1)]
-    told = spark.read.parquet(f"{out}/session/rows").orderBy("version", "first").select("first", "end", "views").collect()
+    told = spark.read.parquet(f"{out}/rows/report=session").orderBy("version", "first").select("first", "end", "views").collect()
     assert [tuple(r) for r in told][:2] == [(1_000, 4_500, 2), (6_000, 8_000, 1)]
     assert (6_000, 8_000, 0) in [tuple(r) for r in told]
 
