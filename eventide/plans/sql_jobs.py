@@ -155,7 +155,7 @@ def click_csv_table_job(spark: SparkSession, base: str, user: str = HOT_USER,
     selected.write.mode("append").option("header", "false").option("escape", '"') \
         .csv(f"{out}/table")
     written = spark.read.schema(schema).option("header", "false").option("escape", '"') \
-        .csv(f"{out}/table")
+        .option("multiLine", "true").csv(f"{out}/table")
     written.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt")) \
         .write.mode("overwrite").parquet(f"{out}/counts")
     return written

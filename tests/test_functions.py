@@ -57,15 +57,15 @@ def test_minimal_fraction_text(spark):
 
 
 def test_records(spark):
-    df = spark.createDataFrame([("Mary", "./home", 1000), ("Bob", None, 2500)],
+    df = spark.createDataFrame([("Ines", "./shoes", 61000), ("Tarek", None, 2500)],
                                "u string, url string, ts long")
     got = [r[0] for r in df.select(click_record(F.col("u"), F.col("url"), F.col("ts"))).collect()]
-    assert got == ["Event{user='Mary', url='./home', timestamp=1970-01-01 00:00:01.0}",
-                   "Event{user='Bob', url='null', timestamp=1970-01-01 00:00:02.5}"]
-    s = spark.createDataFrame([("sensor_1", 1547718199, 35.8), ("sensor_7", 1, 46.0)],
+    assert got == ["Event{user='Ines', url='./shoes', timestamp=1970-01-01 00:01:01.0}",
+                   "Event{user='Tarek', url='null', timestamp=1970-01-01 00:00:02.5}"]
+    s = spark.createDataFrame([("sensor_3", 1714953617, 14.5), ("sensor_7", 1, 46.0)],
                               "i string, t long, v double")
     got = [r[0] for r in s.select(sensor_record(F.col("i"), F.col("t"), F.col("v"))).collect()]
-    assert got == ["SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}",
+    assert got == ["SensorReading{id='sensor_3', timestamp=1714953617, temperature=14.5}",
                    "SensorReading{id='sensor_7', timestamp=1, temperature=46.0}"]
 
 
