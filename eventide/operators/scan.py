@@ -10,11 +10,11 @@ of bounded size and scan in three steps:
    the buckets of each key to get what all earlier buckets contribute;
 3. that carry is joined back on ``(key, bucket)`` and combined.
 
-Every task then holds at most one bucket of one key.  The bucket width comes
-from one pass of ``min``, ``max`` and ``count`` over the order column so that
-buckets hold about ``rows_per_bucket`` rows, with at most ``max_buckets``
-buckets.  Global scans (no key) broadcast their per-bucket summary, whose
-size is bounded by ``max_buckets``.
+Every task then holds at most one bucket of one key.  The ranges end at
+quantiles of the order column, so buckets hold about ``rows_per_bucket`` rows
+however unevenly its values lie, with at most ``max_buckets`` buckets.  Global
+scans (no key) broadcast their per-bucket summary, whose size is bounded by
+``max_buckets``.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 16
+#: Rows per bucket whose order values decide where the buckets end.
+SAMPLED = 200
 BUCKET = "_bucket"
 
 _AGG = {
@@ -52,27 +54,38 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def add_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                max_buckets: int = MAX_BUCKETS,
                order: Sequence[str] | None = None) -> tuple[DataFrame, int]:
-    """Adds ``_bucket``, equal-width ranges of the numeric ``order_col``, and
-    returns the number of buckets.  One bucket means the data is small
-    enough for a plain window.
+    """Adds ``_bucket``, ranges of the whole-numbered ``order_col`` with about
+    equal numbers of rows, and returns the number of buckets.  One bucket means
+    the data is small enough for a plain window.
 
-    The sizing pass uses only duplicate-insensitive aggregates: ``min``,
-    ``max`` and the distinct count of the full ``order`` key, which is
+    The sizing pass counts distinct values of the full ``order`` key, which is
     unique per row.  Catalyst therefore drops an upstream ``distinct`` (such
     as replay removal) from this pass, which shuffles only the order key.
+    Larger data take a second pass for the ends of the ranges: quantiles of
+    the rows that a hash of the key picks, about ``SAMPLED`` for each bucket.
+    They only shape the ranges; every row is scanned.  Rows with equal
+    ``order_col`` share a bucket, and nulls fall into the first.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count_distinct(*[F.col(c) for c in (order or [order_col])]).alias("n")
-                   ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    key = [F.col(c) for c in (order or [order_col])]
+    n = df.agg(F.count_distinct(*key)).first()[0]
     buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
-    return df.withColumn(
-        BUCKET, F.call_function("div", F.col(order_col) - F.lit(int(lo)), F.lit(width))), buckets
+    one_in = max(1, n // (buckets * SAMPLED))
+    picked = df.where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0)
+    shares = [i / buckets for i in range(1, buckets)]
+    ends = picked.agg(F.percentile_approx(order_col, shares, max(10_000, 4 * buckets))).first()[0]
+    ends = sorted({int(e) for e in ends or []})
+    return df.withColumn(BUCKET, _ends_below(F.col(order_col), ends)), len(ends) + 1
+
+
+def _ends_below(value: Column, ends: Sequence[int]) -> Column:
+    """How many of the sorted ``ends`` are smaller than ``value``, by halving."""
+    table = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) < value, at + step).otherwise(at))
+    return found.cast("long")
 
 
 def _with_join_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -29,6 +29,7 @@ from eventide.plans.running import click_changelog
 from eventide.session import python_stage_tasks, run_folder, ship_package
 from eventide.sources.lines import parse_click_lines, parse_sensor_lines
 from eventide.sources.topics import read_topic
+from eventide.streaming.open_state import rows_of_keys
 from eventide.streaming.sinks import (FileGroupSink, FileHashStore, Topic, VersionedState,
                                       header_text, header_value, id_header)
 from eventide.streaming.sources import stream_clicks, stream_table
@@ -227,65 +228,69 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
     return sink.read(spark, schema)
 
 
-def word_count_stream_job(spark: SparkSession, base: str, out: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Running count of each word over text lines read as a stream: one row
-    per occurrence with the word's count so far in ``(line_no, pos)`` order.
+def _counted_so_far(rows: DataFrame, key: str, order: list[str], out: str) -> DataFrame:
+    """The rows of a stream, each with ``n``: how many rows its ``key`` has up
+    to it in ``order``, once the input is drained.
 
-    Within a batch the count is a bucketed keyed scan; the totals of earlier
-    batches come from a versioned ``word -> total`` table.
+    Within a batch the count is a bucketed keyed scan; a versioned table holds
+    each key's total and last place in earlier batches.  A key with a row that
+    belongs before that place is marked ``late``, and its written rows are
+    counted again when the result is read, so files may come in any order.
     """
-    out = out or run_folder(spark, "word_count_stream")
-    state = VersionedState(f"{out}/totals", "word string, total bigint")
-    occurrences = stream_table(spark, base, "text_lines", max_files).select(
-        "line_no", F.posexplode(words(F.col("value"))).alias("pos", "word"))
+    spark, place = rows.sparkSession, F.struct(*order)
+    place_type = rows.select(place.alias("p")).schema["p"].dataType.simpleString()
+    state = VersionedState(f"{out}/totals",
+                           f"{key} string, total bigint, last {place_type}, late boolean")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = state.before(spark, batch_id)
-        counted = keyed_running(batch, ["word"], ["line_no", "pos"], {"_k": ("count", F.lit(1))})
-        counted.join(before, "word", "left").select(
-            "line_no", "pos", "word", (F.col("_k") + F.coalesce("total", F.lit(0))).alias("n")
-        ).write.mode("overwrite").parquet(f"{out}/output/batch={batch_id}")
-        added = batch.groupBy("word").agg(F.count(F.lit(1)).alias("_c"))
-        state.write(before.join(added, "word", "full").select(
-            "word", (F.coalesce("total", F.lit(0)) + F.coalesce("_c", F.lit(0))).alias("total")),
+        counted = keyed_running(batch, [key], order, {"_k": ("count", F.lit(1))})
+        known = before.select(F.col(key).alias("_known"), "total")
+        counted.join(known, F.col(key).eqNullSafe(F.col("_known")), "left").select(
+            *rows.columns, (F.col("_k") + F.coalesce("total", F.lit(0))).alias("n")
+        ).write.mode("overwrite").parquet(f"{out}/counted/batch={batch_id}")
+        added = batch.groupBy(key).agg(F.count(F.lit(1)).alias("total"), F.max(place).alias("last"),
+                                       F.lit(False).alias("late"), F.min(place).alias("_first"))
+        both = before.withColumn("_end", F.col("last")).unionByName(added, allowMissingColumns=True)
+        state.write(both.groupBy(key).agg(
+            F.sum("total").alias("total"), F.max("last").alias("last"),
+            (F.max("late") | F.coalesce(F.min("_first") < F.max("_end"), F.lit(False))).alias("late")),
             batch_id)
         batch.unpersist()
 
-    _run(occurrences.writeStream.foreachBatch(per_batch).option(
+    _run(rows.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.schema("line_no bigint, pos int, word string, n bigint").parquet(
-        f"{out}/output").select("line_no", "pos", "word", "n")
+    written = spark.read.schema(f"{', '.join(f'{c} {t}' for c, t in rows.dtypes)}, n bigint").parquet(
+        f"{out}/counted").select(*rows.columns, "n")
+    late = state.latest(spark).where("late").select(key)
+    if late.isEmpty():
+        return written
+    again = keyed_running(rows_of_keys(written, key, late).drop("n"), [key], order,
+                          {"n": ("count", F.lit(1))})
+    return rows_of_keys(written, key, late, "left_anti").unionByName(again)
+
+
+def word_count_stream_job(spark: SparkSession, base: str, out: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Running count of each word over text lines read as a stream: one row
+    per occurrence with the word's count so far in ``(line_no, pos)`` order."""
+    occurrences = stream_table(spark, base, "text_lines", max_files).select(
+        "line_no", F.posexplode(words(F.col("value"))).alias("pos", "word"))
+    return _counted_so_far(occurrences, "word", ["line_no", "pos"],
+                           out or run_folder(spark, "word_count_stream"))
 
 
 def user_click_changelog_job(spark: SparkSession, base: str, out: str | None = None,
                              max_files: int | None = None) -> DataFrame:
-    """Expose the click stream as a SQL view, count clicks per user with SQL,
-    and emit the count's changelog (``+I``, then ``-U``/``+U`` pairs)."""
-    out = out or run_folder(spark, "user_click_changelog")
+    """Expose the click stream as a SQL view, count each user's clicks in
+    ``seq`` order, and return the count's changelog (``+I``, then ``-U``/``+U``
+    pairs)."""
     stream_clicks(spark, base, max_files).createOrReplaceTempView("click_stream")
     selected = spark.sql("SELECT seq, user_name FROM click_stream")
-    state = VersionedState(f"{out}/counts", "user_name string, total bigint")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        before = state.before(spark, batch_id)
-        counted = keyed_running(batch, ["user_name"], ["seq"], {"_k": ("count", F.lit(1))})
-        counted = counted.join(before, "user_name", "left").withColumn(
-            "n", F.col("_k") + F.coalesce("total", F.lit(0)))
-        click_changelog(counted).write.mode("overwrite").parquet(
-            f"{out}/changelog/batch={batch_id}")
-        added = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("_c"))
-        state.write(before.join(added, "user_name", "full").select(
-            "user_name", (F.coalesce("total", F.lit(0)) + F.coalesce("_c", F.lit(0))).alias(
-                "total")), batch_id)
-        batch.unpersist()
-
-    _run(selected.writeStream.foreachBatch(per_batch).option(
-        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.schema("seq bigint, op string, user_name string, cnt bigint").parquet(
-        f"{out}/changelog").select("seq", "op", "user_name", "cnt")
+    counted = _counted_so_far(selected, "user_name", ["seq"],
+                              out or run_folder(spark, "user_click_changelog"))
+    return click_changelog(counted)
 
 
 def _upsert_stream(spark: SparkSession, stream: DataFrame, store, hash_name: str, key: str,

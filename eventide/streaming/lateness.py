@@ -75,7 +75,9 @@ def late_url_counts_stream(spark: SparkSession, base: str, out: str | None = Non
                            delay_ms: int = 2000, lateness_ms: int = 60000) -> DataFrame:
     """URL counts per window on the click-line stream, with a firing when a
     window closes and one more per accepted late line; too-late lines go to
-    ``late/``.  A window's state is kept until its lateness has passed."""
+    ``late/``.  A window's state is kept until its lateness has passed.  Windows
+    still open when the input ends are reported with their counts so far, and
+    stay open for a later run."""
     out = out or run_folder(spark, "late_url_counts_stream")
     progress = VersionedState(f"{out}/progress", "m bigint")
     windows = VersionedState(f"{out}/windows",
@@ -129,7 +131,10 @@ def late_url_counts_stream(spark: SparkSession, base: str, out: str | None = Non
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start() \
         .awaitTermination()
     firings = spark.read.schema("url string, window_start bigint, firing int, cnt bigint") \
-        .parquet(f"{out}/firings")
+        .parquet(f"{out}/firings").drop("batch")
+    still_open = windows.latest(spark).where((F.col("c0") > 0) & ~F.col("fired"))
+    firings = firings.unionByName(still_open.select(*keys, F.lit(1).alias("firing"),
+                                                    F.col("c0").alias("cnt")))
     return firings.select("url", F.timestamp_millis("window_start").alias("window_start"),
                           F.timestamp_millis(F.col("window_start") + size_ms).alias("window_end"),
                           "firing", "cnt")

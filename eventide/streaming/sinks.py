@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,9 @@ class VersionedState:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.path}/v={earlier[-1]}")
 
+    def latest(self, spark: SparkSession) -> DataFrame:
+        return self.before(spark, sys.maxsize)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import (global_running, keyed_history, keyed_running,
+from eventide.operators.scan import (add_bucket, global_running, keyed_history, keyed_running,
                                      smallest_at_or_above, with_previous)
 from eventide.operators.windows import hop, hop_counts
 from eventide.plans import joins, patterns
@@ -28,6 +28,17 @@ def events(spark):
     return spark.createDataFrame(rows, "seq long, key string, value long, ts long")
 
 
+def test_buckets_hold_equal_numbers_of_rows_despite_far_values(spark):
+    times = [None, -5, 10 ** 15, *range(20_000), *(40_000 + i * i for i in range(20_000))]
+    df = spark.createDataFrame([(t,) for t in times], "ts long")
+    data, buckets = add_bucket(df, "ts", rows_per_bucket=1_000)
+    ranges = data.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"),
+                                         F.max("ts").alias("hi")).orderBy("_bucket").collect()
+    assert len(ranges) == buckets == 41
+    assert max(r.n for r in ranges) < 1_500 and sum(r.n for r in ranges) == len(times)
+    assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
+
+
 @pytest.mark.parametrize("rows_per_bucket", [7, 50, 1 << 20])
 def test_keyed_running_matches_window(events, rows_per_bucket):
     got = keyed_running(events, ["key"], ["seq"], {

@@ -35,13 +35,14 @@ def split_into(src: str, name: str, dest: str, parts: int, order: str, first: in
             os.utime(path, (stamp, stamp))
 
 
-def newest_first(src: str, *names: str) -> str:
+def newest_first(src: str, *names: str, order: str = "ts") -> str:
     """A folder whose tables come in three part files, the latest event times
-    first, so that most rows arrive far behind the newest one."""
+    (or largest values of ``order``) first, so that most rows arrive far behind
+    the newest one."""
     folder = tempfile.mkdtemp(prefix="late-")
     for name in names:
         df = pd.read_parquet(os.path.join(src, f"{name}.parquet")).sort_values(
-            "ts", ascending=False)
+            order, ascending=False)
         os.makedirs(os.path.join(folder, name))
         for i, at in enumerate(np.array_split(np.arange(len(df)), 3)):
             path = os.path.join(folder, name, f"part-{i:03d}.parquet")
@@ -65,6 +66,16 @@ def test_word_count_stream_survives_restart(spark, duck, source):
     assert_same_rows(got, duck_rows(con, words.RUNNING_WORD_COUNT_SQL), "word count stream")
 
 
+def test_running_counts_with_the_newest_file_first(spark, duck, source):
+    con = duck_views(duck, source)
+    folder = newest_first(source, "text_lines", order="line_no")
+    got = rows_of(jobs.word_count_stream_job(spark, folder, out=tempfile.mkdtemp(), max_files=1))
+    assert_same_rows(got, duck_rows(con, words.RUNNING_WORD_COUNT_SQL), "word count stream")
+    folder = newest_first(source, "click_events", order="seq")
+    got = rows_of(jobs.user_click_changelog_job(spark, folder, out=tempfile.mkdtemp(), max_files=1))
+    assert_same_rows(got, duck_rows(con, running.USER_CLICK_CHANGELOG_SQL), "changelog")
+
+
 def test_buffered_sink_exactly_once(spark, source):
     folder, out = tempfile.mkdtemp(prefix="buf-in-"), tempfile.mkdtemp(prefix="buf-out-")
     split_into(source, "click_events", folder, 3, "received_at", 2)
@@ -231,14 +242,7 @@ def test_late_url_counts_stream_equals_batch(spark, source):
 
     folder = tempfile.mkdtemp(prefix="late-in-")
     split_into(source, "click_lines", folder, 3, "line_no", 3)
-    lines = pd.read_parquet(os.path.join(source, "click_lines.parquet"))
-    # A made-up final line far in the future closes and expires every window.
-    closer = lines.iloc[:1].copy()
-    closer["line_no"] = lines.line_no.max() + 1
-    closer["line"] = f"~closer, ./closer, {10 ** 13}"
-    closer.to_parquet(os.path.join(folder, "click_lines", "part-999.parquet"), index=False)
-    got = [r for r in rows_of(late_url_counts_stream(spark, folder, out=tempfile.mkdtemp(),
-                                                     max_files=1)) if r[0] != "./closer"]
+    got = rows_of(late_url_counts_stream(spark, folder, out=tempfile.mkdtemp(), max_files=1))
     assert_same_rows(got, rows_of(late_url_counts_job(spark, source)), "late counts stream")
 
 
