@@ -23,13 +23,21 @@ from eventide.llm.words import slices
 from eventide.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
+#: An e-mail address is these characters, an ``@`` and a domain.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: The other plain forms.  Whole runs of digits are taken, so that long ones are read once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9]++([\x20-][0-9]++)*+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 DIGITS = re.compile("[0-9]+")
+#: An address in words, such as "name at host dot org" or "name [at] host [dot] org".
+SPELLED = re.compile(r"[\w.%+-]+\W{1,3}at\W{1,3}[\w-]+(\W{1,3}dot\W{1,3}[\w-]+)+", re.IGNORECASE)
+NAME = re.compile("[A-Za-z0-9._%+-]*")
+#: Anything that may be a number of a person, whatever its form.
+NUMBER = re.compile(r"[0-9][0-9\x20()\[\]./-]*[0-9]")
 #: Documents that the tagger learns from, and made spans.
 SAMPLE = 400
 MADE = 1_200
@@ -37,8 +45,20 @@ MADE = 1_200
 WINDOW, STEP = 64, 32
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 
-SIGN = np.zeros(256, dtype=bool)  # every span holds one of these bytes
+SIGN = np.zeros(256, dtype=bool)
 SIGN[48:58] = SIGN[64] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[65:91] = LETTER[97:123] = True
+
+
+def signs(data: np.ndarray) -> np.ndarray:
+    """Places of digits, ``@`` and the word "dot" in ASCII codes; every span
+    holds one of them."""
+    low = data | 32
+    dots = np.flatnonzero((low[:-2] == 100) & (low[1:-1] == 111) & (low[2:] == 116))
+    dots = dots[(dots > 0) & (dots + 3 < len(data))]
+    dots = dots[~LETTER[data[dots - 1]] & ~LETTER[data[np.minimum(dots + 3, len(data) - 1)]]]
+    return np.union1d(np.flatnonzero(SIGN[data]), dots)
 
 
 def passes(kind: str, found: str) -> bool:
@@ -51,13 +71,26 @@ def passes(kind: str, found: str) -> bool:
             return False
         doubled = [int(d) * 2 for d in digits[-2::-2]]
         return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
-    return kind == "email" or 10 <= len(digits) <= 15
+    return 10 <= len(digits) <= 15
+
+
+def addresses(text: str) -> list[tuple[str, int, int]]:
+    """Plain e-mail addresses, searched outwards from each ``@``."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            found.append(("email", start, domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+    return found
 
 
 def by_patterns(text: str) -> list[tuple[str, int, int]]:
     """Spans of the plain forms, by start and then kind."""
-    kinds = [k for k in KINDS if k != "email" or "@" in text]
-    found = [(k, m.start(), m.end()) for k in kinds for m in PATTERNS[k].finditer(text) if passes(k, m.group())]
+    found = [(k, m.start(), m.end()) for k, p in PATTERNS.items() for m in p.finditer(text) if passes(k, m.group())]
+    found += addresses(text)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -77,19 +110,23 @@ def made_spans(n: int) -> list[tuple[str | None, str]]:
     for _ in range(n):
         a, b, c, numbers = digits(3), digits(3), digits(4), [str(rng.integers(1, 256)) for _ in range(4)]
         four = [digits(4) for _ in range(4)]
-        user, host = word() + "." + digits(2), word() + digits(1) + ".example." + str(rng.choice(["com", "org", "net"]))
+        user, host = word() + str(rng.choice(["", "." + digits(2)])), word() + str(rng.choice(["", digits(1)])) + str(rng.choice([".", ".example."])) + str(rng.choice(["com", "org", "net"]))
+        name, end = str(rng.choice([word(), user])), str(rng.choice(["com", "org", "net", "example dot com"]))
         forms = [("phone", f"+1 ({a}) {b}-{c}"), ("phone", f"({a}) {b}-{c}"), ("phone", f"{a}-{b}-{c}"), ("phone", f"{a}.{b}.{c}"),
                  ("email", f"{user}@{host}"), ("email", f"{user} @ {host}"), ("email", f"{user}[@]{host}"),
+                 *[("email", f"{name}{at}{word()}{dot}{end}") for at, dot in ((" at ", " dot "), (" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"))],
                  ("ip", ".".join(numbers)), ("ip", "[.]".join(numbers)), ("card", "".join(four)), ("card", ".".join(four)), ("card", "/".join(four)),
                  (None, f"password={hexed(18)}"), (None, f'token = "{hexed(40)}"'), (None, "AKIA" + hexed(16).upper()), (None, digits(int(rng.integers(1, 9)))),
-                 (None, f"20{digits(2)}-0{1 + int(c) % 9}-1{digits(1)}"), (None, f"{digits(2)}.{digits(2)}"), (None, f"v{digits(1)}.{digits(1)}.{digits(2)}"), (None, f"{digits(2)}:{digits(2)}")]
+                 (None, f"20{digits(2)}-0{1 + int(c) % 9}-1{digits(1)}"), (None, f"{digits(2)}.{digits(2)}"), (None, f"v{digits(1)}.{digits(1)}.{digits(2)}"), (None, f"{digits(2)}:{digits(2)}"),
+                 (None, f"20{digits(2)}-0{1 + int(c) % 9}-1{digits(1)} {digits(2)}:{digits(2)}:{digits(2)}")]
         made.append(forms[int(rng.integers(len(forms)))])
     return made
 
 
 def train(texts: list[str]) -> Tagger:
     """A tagger from sample texts; tag 0 is outside, and each kind has a tag
-    for its first character and one for the rest."""
+    for its first character and one for the rest.  Windows with a long number
+    that no pattern explains are left out: nobody knows whose it is."""
     rng = np.random.default_rng(17)
     rows, tags = [], []
 
@@ -107,11 +144,14 @@ def train(texts: list[str]) -> Tagger:
 
     texts = texts or ["the words of a text that holds nothing else "]
     for text in texts:
-        signs = [m.start() for m in re.finditer("[0-9@]", text)]
-        for at in rng.choice(signs, min(2, len(signs)), replace=False) if signs else []:
+        places = [m.start() for m in re.finditer("[0-9@]", text)]
+        for at in rng.choice(places, min(2, len(places)), replace=False) if places else []:
             low = max(0, int(at) - 200)
-            near = text[low:int(at) + 200]
-            add(near, by_patterns(near), int(at) - low - int(rng.integers(0, WINDOW)))
+            near, start = text[low:int(at) + 200], int(at) - low - int(rng.integers(0, WINDOW))
+            spans = by_patterns(near)
+            numbers = [m.span() for m in NUMBER.finditer(near) if sum(map(str.isdigit, m.group())) >= 10 or len(m.group().split(".")) == 4]
+            if all(b <= start or a >= start + WINDOW or any(c < b and a < d for _, c, d in spans) for a, b in numbers):
+                add(near, spans, start)
     for kind, span in made_spans(MADE):
         text = re.sub("[0-9@]", "", texts[int(rng.integers(len(texts)))][:20_000])
         cut = int(rng.integers(0, max(1, len(text) - 80)))
@@ -126,14 +166,14 @@ def train(texts: list[str]) -> Tagger:
 def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger sees in each text.
 
-    Windows overlap by half and cover everything near a digit or ``@``.  Their
+    Windows overlap by half and cover everything near one of the ``signs``.  Their
     scores are added where they overlap, and each covered region is decoded as
     a whole.
     """
     coded, regions = [symbols(t) for t in texts], []
     for i, code in enumerate(coded):
-        signs = np.flatnonzero(((code >= 17) & (code <= 26)) | (code == 33))
-        blocks = np.unique(np.concatenate([signs // STEP - 1, signs // STEP, signs // STEP + 1]))
+        near = signs(code + 31) // STEP
+        blocks = np.unique(np.concatenate([near - 1, near, near + 1]))
         blocks = blocks[(blocks >= 0) & (blocks * STEP < len(code))]
         for run in np.split(blocks, np.flatnonzero(np.diff(blocks) > 1) + 1):
             if len(run):
@@ -164,7 +204,11 @@ def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int
                 end = first + 1
                 while end < len(row) and row[end] == row[first] + 1:
                     end += 1
-                found[i].append((KINDS[row[first] // 2], start + first, min(len(coded[i]), start + end)))
+                kind, a, b = KINDS[row[first] // 2], start + first, min(len(coded[i]), start + end)
+                if kind == "email":  # up to the ends of its first and last word
+                    a -= len(NAME.match(texts[i][max(0, a - WINDOW):a][::-1]).group())
+                    b += len(NAME.match(texts[i], b, b + WINDOW).group().rstrip("."))
+                found[i].append((kind, a, b))
     return found
 
 
@@ -173,7 +217,7 @@ def plausible(kind: str, found: str) -> bool:
     parts = DIGITS.findall(found)
     digits = sum(map(len, parts))
     if kind == "email":
-        return "@" in found and "." in found.rpartition("@")[2] and len(found) >= 6
+        return ("@" in found and "." in found.rpartition("@")[2] and len(found) >= 6) or bool(SPELLED.fullmatch(found))
     if kind == "card":
         return passes(kind, "".join(parts)) and not re.search("[A-Za-z]", found)
     if kind == "ip":
@@ -214,15 +258,18 @@ def find_personal_data(docs: DataFrame, carry: str | Column = "doc_id", mask: bo
                 base: list[list] = [[] for _ in range(end - at)]
                 more = list(base)
                 clean = batch["text"][at:end].to_pylist() if mask else []
-                rows = np.unique(np.searchsorted(offsets, np.flatnonzero(SIGN[data]), "right") - 1).tolist()
+                rows = np.unique(np.searchsorted(offsets, signs(data), "right") - 1).tolist()
                 texts = [data[offsets[r]:offsets[r + 1]].tobytes().decode() for r in rows]
                 for row, text, tagged in zip(rows, texts, by_tagger(tagger, texts), strict=True):
                     base[row] = own = by_patterns(text)
                     taken = sorted((a, b) for _, a, b in own)
                     starts = np.array([a for a, _ in taken])
                     ends = np.maximum.accumulate([b for _, b in taken]) if taken else starts
-                    free = [(k, a, b) for k, a, b in tagged if plausible(k, text[a:b])
-                            and ((i := int(np.searchsorted(starts, b))) == 0 or ends[i - 1] <= a)]
+                    free = []
+                    for k, a, b in sorted(tagged, key=lambda s: s[1]):
+                        clear = (i := int(np.searchsorted(starts, b))) == 0 or ends[i - 1] <= a
+                        if clear and plausible(k, text[a:b]) and not (free and free[-1][2] > a):
+                            free.append((k, a, b))
                     more[row] = sorted(own + free, key=lambda s: (s[1], KINDS.index(s[0])))
                     if mask:
                         clean[row] = masked(text, more[row])

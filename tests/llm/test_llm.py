@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -209,6 +210,41 @@ def test_personal_data(spark, texts, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_plain_forms_are_the_leftmost_matches():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(8)
+    for _ in range(5_000):
+        text = "".join(rng.choices("a1é.@- +25(", k=rng.randint(0, 40)))
+        want = [(m.start(), i, m.end()) for i, (k, p) in enumerate(plain.items()) for m in re.finditer(p, text)
+                if k == "email" or personal_data.passes(k, m.group())]
+        assert [(a, personal_data.KINDS.index(k), b) for k, a, b in personal_data.by_patterns(text)] == sorted(want)
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000 + "@", "1" * 1_000_000, "a@" * 300_000])
+def test_long_runs_take_linear_time(text):
+    start = time.process_time()
+    assert personal_data.by_patterns(text) == []
+    assert time.process_time() - start < 5
+
+
+def test_tagger_adds_unusual_forms_though_the_sample_is_full_of_them(spark):
+    rng = random.Random(6)
+    digits = lambda k: "".join(rng.choices("0123456789", k=k))
+    rows, spans = [], {}
+    for i in range(300):  # made-up numbers and addresses
+        name, host = prose(1_000 + i, 2)
+        span = f"({digits(3)}) {digits(3)}-{digits(4)}" if i % 3 else f"{name} (at) {host} (dot) org"
+        before = " ".join(prose(i, 12))
+        rows.append((i, f"{before} {span} {' '.join(prose(-i, 12))}"))
+        spans[i] = ("phone" if i % 3 else "email", len(before) + 1, len(before) + 1 + len(span))
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.base == [] for r in got)
+    for kind in ("phone", "email"):
+        right = [spans[r.row] in [tuple(s) for s in r.spans] for r in got if spans[r.row][0] == kind]
+        assert sum(right) >= 0.8 * len(right), (kind, sum(right), len(right))
+
+
 def test_remove_repeats(docs, texts, nothing):
     first: dict[bytes, int] = {}
     known = [(i, (t or "").encode()) for i, t, *_ in texts if i is not None]
