@@ -40,7 +40,7 @@ NAME = re.compile("[A-Za-z0-9._%+-]*")
 NUMBER = re.compile(r"[0-9][0-9\x20()\[\]./-]*[0-9]")
 #: Documents that the tagger learns from, and made spans.
 SAMPLE = 400
-MADE = 1_200
+MADE = 1_600
 #: Characters of a window, and from one window to the next.
 WINDOW, STEP = 64, 32
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
@@ -153,16 +153,26 @@ def train(texts: list[str]) -> Tagger:
             if all(b <= start or a >= start + WINDOW or any(c < b and a < d for _, c, d in spans) for a, b in numbers):
                 add(near, spans, start)
     for kind, span in made_spans(MADE):
-        text = re.sub("[0-9@]", "", texts[int(rng.integers(len(texts)))][:20_000])
+        text = re.sub(r"[0-9@]|\b[Dd]ot\b", "", texts[int(rng.integers(len(texts)))][:20_000])
         cut = int(rng.integers(0, max(1, len(text) - 80)))
         before, after = text[cut:cut + 40].rpartition(" ")[0], text[cut + 40:cut + 80].partition(" ")[2]
         start = len(before) + 1
         add(f"{before} {span} {after}", [(kind, start, start + len(span))] if kind else [], start - int(rng.integers(0, 30)))
     tagger = Tagger(98, 1 + 2 * len(KINDS))
-    tagger.fit(np.array(rows), np.array(tags), epochs=8)
+    tagger.fit(np.array(rows), np.array(tags), epochs=8, rate=0.04)
     return tagger
 
 
+def whole_address(text: str, a: int, b: int) -> tuple[int, int]:
+    """A tagged part of an address up to the ends of its words, or of the
+    address in words that it belongs to."""
+    low = max(0, a - WINDOW)
+    for m in SPELLED.finditer(text, low, b + WINDOW) if b - a <= WINDOW else ():
+        if m.start() < b and m.end() > a:
+            return m.span()
+    return a - len(NAME.match(text[low:a][::-1]).group()), b + len(NAME.match(text, b, b + WINDOW).group().rstrip("."))
+
+
 def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger sees in each text.
 
@@ -205,10 +215,7 @@ def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int
                 while end < len(row) and row[end] == row[first] + 1:
                     end += 1
                 kind, a, b = KINDS[row[first] // 2], start + first, min(len(coded[i]), start + end)
-                if kind == "email":  # up to the ends of its first and last word
-                    a -= len(NAME.match(texts[i][max(0, a - WINDOW):a][::-1]).group())
-                    b += len(NAME.match(texts[i], b, b + WINDOW).group().rstrip("."))
-                found[i].append((kind, a, b))
+                found[i].append((kind, *(whole_address(texts[i], a, b) if kind == "email" else (a, b))))
     return found
 
 

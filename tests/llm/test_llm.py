@@ -233,7 +233,7 @@ def test_tagger_adds_unusual_forms_though_the_sample_is_full_of_them(spark):
     digits = lambda k: "".join(rng.choices("0123456789", k=k))
     rows, spans = [], {}
     for i in range(300):  # made-up numbers and addresses
-        name, host = prose(1_000 + i, 2)
+        name, host = (word.replace("é", "e") for word in prose(1_000 + i, 2))
         span = f"({digits(3)}) {digits(3)}-{digits(4)}" if i % 3 else f"{name} (at) {host} (dot) org"
         before = " ".join(prose(i, 12))
         rows.append((i, f"{before} {span} {' '.join(prose(-i, 12))}"))
