@@ -12,6 +12,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -103,9 +104,26 @@ def _chunks(ranks: bytes):
     return run
 
 
+def joined(run: list[tuple[np.ndarray, np.ndarray, np.ndarray]], own: Codec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One chunk for neighbours whose overlaps are each filled by one segment,
+    encoded once as one text."""
+    texts = [own.decode(ids).decode() for ids, _, _ in run]
+    heads = [text[:int(after[1][0] - chunk[1][0])] for text, (chunk, after) in zip(texts, pairwise(run))]
+    data = np.frombuffer("".join([*heads, texts[-1]]).encode(), np.uint8)
+    ids, _, at, sizes = own.encode(data, np.array([0, len(data)]))
+    return ids, run[0][1][0] + np.cumsum((data & 0xC0) != 0x80)[at] - 1, sizes
+
+
 def stitched(chunks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], own: Codec) -> np.ndarray:
     """Ids of a text from those of its chunks in order; a chunk is its ids,
     the places in the text where its segments start, and their numbers of ids."""
+    runs = [chunks[:1]]
+    for left, right in pairwise(chunks):
+        if len(np.intersect1d(left[1], right[1][1:])):
+            runs.append([right])
+        else:
+            runs[-1].append(right)
+    chunks = [run[0] if len(run) == 1 else joined(run, own) for run in runs]
     done = []
     ids, starts, sizes = chunks[0]
     for after, places, counts in chunks[1:]:
@@ -115,11 +133,8 @@ def stitched(chunks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], own: Codec
             done.append(ids[:cut])
             k = np.searchsorted(places, both[0])
             ids, starts, sizes = after[int(counts[:k].sum()):], places[k:], counts[k:]
-        else:  # one segment fills the overlap: encode both chunks as one text
-            head = own.decode(ids).decode()[:int(places[0] - starts[0])]
-            data = np.frombuffer((head + own.decode(after).decode()).encode(), np.uint8)
-            ids, _, at, sizes = own.encode(data, np.array([0, len(data)]))
-            starts = starts[0] + np.cumsum((data & 0xC0) != 0x80)[at] - 1
+        else:
+            ids, starts, sizes = joined([(ids, starts, sizes), (after, places, counts)], own)
     return np.concatenate([*done, ids])
 
 

@@ -28,10 +28,19 @@ PUNCTUATION[39] = False  # an apostrophe may open a contraction
 
 def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the segments of the rows start; no segment spans two rows."""
-    letter = np.zeros(len(data), bool)  # at the last byte of a two-byte Latin letter
-    letter[1:] = (data[:-1] >= 0xC3) & (data[:-1] <= 0xC9)
+    letter = np.zeros(len(data), bool)  # at the last byte of a Latin or Cyrillic letter
+    letter[1:] = ((data[:-1] >= 0xC3) & (data[:-1] <= 0xC9)) | (data[:-1] == 0xD0) | (data[:-1] == 0xD1)
     letter[1:] &= ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
     starts = np.zeros(len(data), bool)
+    wide = np.flatnonzero(data >= 0xE3)  # Chinese characters, kana, and their stops
+    wide = wide[wide < len(data) - 2]
+    if len(wide):
+        a, b, c = data[wide], data[wide + 1], data[wide + 2]
+        kana = (a == 0xE3) & (((b == 0x81) & (c >= 0x81)) | ((b == 0x83) & (c <= 0xBA)))
+        letter[wide[((a >= 0xE5) & (a <= 0xE8)) | kana] + 2] = True
+        stops = wide[((a == 0xE3) & (b == 0x80) & ((c == 0x81) | (c == 0x82))) | ((a == 0xEF) & (b == 0xBC) & (c == 0x8C))]
+        stops = stops[stops > 0]
+        starts[stops[letter[stops - 1]]] = True
     starts[1:] = IS_SPACE[data[1:]] & (PRINTED[data] | letter)[:-1]
     starts[1:] |= PUNCTUATION[data[1:]] & (ALNUM[data] | letter)[:-1]
     starts[offsets[:-1][np.diff(offsets) > 0]] = True

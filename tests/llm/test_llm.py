@@ -210,6 +210,22 @@ def test_personal_data(spark, texts, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_long_texts_in_any_script_are_stitched_as_the_library_encodes_them():
+    import tiktoken
+
+    own = byte_bpe.Codec(byte_bpe.read_ranks())
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.PATTERN, mergeable_ranks=own.table(), special_tokens={})
+    rng = random.Random(4)
+    for letters in ("日本語のテキスト、。，ー々", "русский текст, ёж. ", "a1Zé9+/", "x", "漢 字'sカ\n\t!、 。", "‑ἀ中٣ب ،。"):
+        text = "".join(rng.choices(letters, k=6_000))
+        chunks = []
+        for begin in range(0, len(text) - 100, 500):
+            data = np.frombuffer(text[begin:begin + 600].encode(), np.uint8)
+            ids, _, at, sizes = own.encode(data, np.array([0, len(data)]))
+            chunks.append((ids, begin + np.cumsum((data & 0xC0) != 0x80)[at] - 1, sizes))
+        assert byte_bpe.stitched(chunks, own).tolist() == library.encode_ordinary(text), letters
+
+
 def test_plain_forms_are_the_leftmost_matches():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
