@@ -111,3 +111,11 @@ def test_counts_by_slice_equal_counts_of_copied_rows(spark, size, slide):
     rows = spark.range(-40, 60, 3).selectExpr("id AS ts", "id % 2 AS k")
     copied = hop(rows, "ts", size, slide).groupBy("k", "window_start", "window_end").count()
     assert sorted(copied.collect()) == sorted(hop_counts(rows, ["k"], "ts", size, slide).collect())
+
+
+def test_histories_of_one_large_key_are_made_by_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id AS seq", "'k' AS key")
+    found = keyed_history(rows, ["key"], "seq", "seq", "h")
+    found = found.select("seq", F.size("h").alias("n"), F.element_at("h", -1).alias("last"), F.spark_partition_id().alias("task"))
+    found = found.agg(F.count_if(F.expr("n = seq + 1 AND last = seq")), F.count_distinct("task")).first()
+    assert found[0] == 20_000 and found[1] > 1
