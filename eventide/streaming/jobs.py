@@ -16,6 +16,9 @@ plain DataFrame code (bucketed scans, joins) with no Python in the row path.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,7 +176,8 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
 
     Per batch, the pending rows left by the previous batch and the new rows
     are numbered in ``seq`` order (bucketed global scan); full groups are
-    written by the executors, one sink write per group, and the remainder
+    written by the executors, one sink write per group and many writes to a
+    file, and the remainder
     becomes the new pending state.  When the input is drained the remainder
     is written as a final short group and the pending state is cleared;
     ``flush_at_end=False`` stops without flushing, as a stop before the end
@@ -188,19 +192,14 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
 
     def deliver(rows: DataFrame, batch_id: int, label: str) -> None:
         def write_groups(it):
-            write = sink.open_writer()
-            group, buf = None, []
-            for r in it:
-                g = r["_g"]
-                if group is not None and g != group:
-                    write(batch_id, f"{label}{group:08d}", buf)
-                    buf = []
-                group = g
-                buf.append({k: r[k] for k in ("seq", "user_name", "url", "ts")})
-            if buf:
-                write(batch_id, f"{label}{group:08d}", buf)
-
-        rows.repartition(python_stage_tasks(spark), "_g").sortWithinPartitions(
+            for file, own in groupby(it, key=itemgetter("_file")):
+                with sink.open_file(batch_id, f"{label}{file:08d}") as write:
+                    for _, group in groupby(own, key=itemgetter("_g")):
+                        write({k: r[k] for k in ("seq", "user_name", "url", "ts")} for r in group)
+
+        file = F.call_function("div", F.col("_g"), F.lit(sink.WRITES_PER_FILE))
+        rows.withColumn("_file", file).repartition(
+            python_stage_tasks(spark), "_file").sortWithinPartitions(
             "_g", "seq").foreachPartition(write_groups)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -210,7 +209,7 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
         full = (total // group_size) * group_size
         numbered = numbered.withColumn("_g", F.call_function("div", F.col("_i") - 1,
                                                              F.lit(group_size)))
-        deliver(numbered.where(F.col("_i") <= full), batch_id, "g")
+        deliver(numbered.where(F.col("_i") <= full), batch_id, "full")
         pending.write(numbered.where(F.col("_i") > full).select("seq", "user_name", "url", "ts"),
                       batch_id)
         both.unpersist()
@@ -222,7 +221,7 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
         last = versions[-1]
         rest = pending.before(spark, last + 1).withColumn("_g", F.lit(0)).persist()
         if rest.limit(1).count():
-            deliver(rest, last, "final")
+            deliver(rest, last, "rest")
             pending.write(spark.createDataFrame([], schema), last)
         rest.unpersist()
     return sink.read(spark, schema)

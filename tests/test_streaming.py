@@ -89,6 +89,13 @@ def test_buffered_sink_exactly_once(spark, source):
     assert all(s == 10 for s in sizes[:-1]) and 0 < sizes[-1] <= 10
 
 
+def test_buffered_sink_keeps_many_writes_in_a_file(spark, source, tmp_path):
+    clicks = jobs.buffered_click_sink_job(spark, source, out=str(tmp_path)).count()
+    sizes = jobs.FileGroupSink(f"{tmp_path}/sink").write_sizes(spark)
+    assert sizes == [10] * (clicks // 10) + [clicks % 10] * (clicks % 10 > 0)
+    assert len(list(tmp_path.glob("sink/*.json"))) <= 2
+
+
 def test_changelog_stream_survives_restart(spark, duck, source):
     folder, out = tempfile.mkdtemp(prefix="cl-in-"), tempfile.mkdtemp(prefix="cl-out-")
     split_into(source, "click_events", folder, 3, "seq", 1)
