@@ -96,6 +96,15 @@ def test_buffered_sink_keeps_many_writes_in_a_file(spark, source, tmp_path):
     assert len(list(tmp_path.glob("sink/*.json"))) <= 2
 
 
+def test_periodic_report_has_one_row_for_each_stretch_of_equal_counts():
+    from eventide.streaming.periodic import _report
+
+    saved = {"next": 20, "counted": 1, "pending": {"40": 2, "5000000": 1, "90000000": 1}}
+    assert list(_report("u", saved, 10, 60_000_005)) == [
+        ("u", 20, 30, 1), ("u", 40, 4_999_990, 3), ("u", 5_000_000, 60_000_000, 4)]
+    assert saved == {"next": 60_000_010, "counted": 4, "pending": {"90000000": 1}}
+
+
 def test_changelog_stream_survives_restart(spark, duck, source):
     folder, out = tempfile.mkdtemp(prefix="cl-in-"), tempfile.mkdtemp(prefix="cl-out-")
     split_into(source, "click_events", folder, 3, "seq", 1)
