@@ -5,7 +5,9 @@ array, and drop out as soon as their prefix is unique.  The first rank covers
 25 bytes and is needed only at anchors: the smallest hash in every window of a
 50-byte string, so equal strings have equal anchors.  The second rank covers
 the 75 bytes around an anchor.  Where that still differs between documents,
-both 25-byte halves of each 50-byte string decide.
+each 50-byte string holds the anchor and 13 bytes on one side of it, so only
+sides that several documents share go on.  For these both 25-byte halves of
+each string decide.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from eventide.session import ship_package
 #: Bytes of a repeated string, and of a first-rank prefix.
 LENGTH = 50
 HALF = LENGTH // 2
-#: Bits of the filters that keep most unique positions out of a shuffle; a
-#: full filter lets more rows through and changes no result.
-FILTER_BITS = 1 << 27
+#: Bytes on one side of an anchor that a 50-byte string around it holds at least.
+SIDE = (LENGTH - HALF + 1) // 2
+#: Bits per value, and most bits, of the filters that keep unique positions out
+#: of a shuffle; a fuller filter lets more rows through and changes no result.
+BITS_EACH, MOST_BITS = 16, 1 << 29
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -67,26 +71,42 @@ class Anchors:
         end = np.minimum(place + LENGTH, self.offsets[row + 1])
         return start, end, mix(self.ranges(start, end) + (place - start).astype(np.uint64))
 
+    def sides(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of chosen anchors with the bytes before them, and with those
+        after them; 0 where the row is too short."""
+        place, row = self.place[chosen], self.row[chosen]
+        start, end = place - SIDE, place + HALF + SIDE
+        left, right = start >= self.offsets[row], end <= self.offsets[row + 1]
+        before, after = np.zeros(len(place), np.uint64), np.zeros(len(place), np.uint64)
+        before[left] = self.ranges(start[left], place[left] + HALF)
+        after[right] = mix(self.ranges(place[right], end[right]))
+        return before, after
+
 
 def spot(row: np.ndarray, place: np.ndarray) -> np.ndarray:
     """One 64-bit name for a place in a row."""
     return mix(row.astype(np.int64).view(np.uint64) + mix(place.astype(np.uint64)))
 
 
-def _filter(names: DataFrame) -> np.ndarray:
-    """Bits set for the 64-bit values in the only column of ``names``."""
-    bit = F.col(names.columns[0]).bitwiseAND(FILTER_BITS - 1)
+def _filter(names: DataFrame, n: int) -> np.ndarray:
+    """Bits set for the ``n`` 64-bit values in the only column of ``names``."""
+    size = min(MOST_BITS, max(1 << 20, 1 << (BITS_EACH * n - 1).bit_length()))
+    bit = F.col(names.columns[0]).bitwiseAND(size - 1)
     one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
     words = names.select(F.shiftright(bit, 6).alias("word"), one.alias("bits"))
     words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found = np.zeros(size // 64, np.int64)
     found[words["word"].to_numpy()] = words["bits"].to_numpy()
     return found.view(np.uint64)
 
 
 def _passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
-    at = names & np.uint64(FILTER_BITS - 1)
-    return np.flatnonzero(bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
+    return np.flatnonzero(_among(bits, names))
+
+
+def _among(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    at = names & np.uint64(64 * len(bits) - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _batch(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
@@ -130,16 +150,34 @@ def _second_ranks(bits: np.ndarray):
     return work
 
 
-def _halves(bits: np.ndarray, strings: np.ndarray | None = None):
-    """Ranks of the 50-byte strings around chosen anchors, from the ranks of
-    both halves: the documents of each, or, for those that pass the filter
-    ``strings``, every place."""
+def _at_spots(bits: np.ndarray, row, offsets, anchors: Anchors) -> np.ndarray:
+    return _passes(bits, spot(row[anchors.row], anchors.place - offsets[anchors.row]))
+
+
+def _sides(bits: np.ndarray):
+    """Both sides of chosen anchors, with the documents of each."""
+    def work(doc, row, data, offsets):
+        anchors = Anchors(data, offsets)
+        chosen = _at_spots(bits, row, offsets, anchors)
+        ranks, docs = np.concatenate(anchors.sides(chosen)), np.tile(doc[anchors.row[chosen]], 2)
+        return _extremes(ranks[ranks > 0], docs[ranks > 0])
+
+    return work
+
+
+def _halves(bits: np.ndarray, sides: np.ndarray, strings: np.ndarray | None = None):
+    """Ranks of the 50-byte strings that hold a side in the filter ``sides`` of
+    chosen anchors, from the ranks of both halves: the documents of each, or,
+    for those that pass the filter ``strings``, every place."""
     def work(doc, row, data, offsets):
         anchors = Anchors(data, offsets)
-        chosen = _passes(bits, spot(row[anchors.row], anchors.place - offsets[anchors.row]))
+        chosen = _at_spots(bits, row, offsets, anchors)
         start, end, _ = anchors.around(chosen)
-        starts = start[:, None] + np.arange(HALF + 1)
-        starts = np.unique(starts[starts + LENGTH <= end[:, None]])
+        before, after = ((ranks > 0) & _among(sides, ranks) for ranks in anchors.sides(chosen))
+        back = np.arange(LENGTH - HALF + 1)
+        starts = anchors.place[chosen][:, None] - back
+        held = np.where(back < SIDE, after[:, None], before[:, None])
+        starts = np.unique(starts[held & (starts >= start[:, None]) & (starts + LENGTH <= end[:, None])])
         string = mix(anchors.ranges(starts, starts + HALF) + mix(anchors.ranges(starts + HALF, starts + LENGTH)))
         if strings is None:
             return _extremes(string, doc[np.searchsorted(offsets, starts, "right") - 1])
@@ -172,10 +210,11 @@ def _longs(*names: str) -> str:
     return ", ".join(f"`{n}` long" for n in names)
 
 
-def _shared_ranks(texts: DataFrame) -> DataFrame:
-    """First ranks found in more than one document."""
-    ranks = texts.mapInArrow(_each(_first_ranks, ["rank", "low", "high"]), _longs("rank", "low", "high"))
-    return saved(ranks.groupBy("rank").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("rank"), "ranks")
+def _shared(texts: DataFrame, work, name: str) -> DataFrame:
+    """Ranks that ``work`` finds in more than one document, with the ``first`` of these."""
+    ranks = texts.mapInArrow(_each(work, ["rank", "low", "high"]), _longs("rank", "low", "high"))
+    found = ranks.groupBy("rank").agg(F.min("low").alias("first"), F.max("high").alias("last"))
+    return saved(found.where("first < last").drop("last"), name)
 
 
 def _shared_anchors(texts: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -183,7 +222,7 @@ def _shared_anchors(texts: DataFrame, ranks: DataFrame) -> DataFrame:
     document holds (``covered``), and the first of each surroundings where
     there are several kinds."""
     names = ["rank", "around", "doc", "row", "place", "before", "after"]
-    near = saved(texts.mapInArrow(_each(_second_ranks(_filter(ranks)), names), _longs(*names)), "around")
+    near = saved(texts.mapInArrow(_each(_second_ranks(_filter(ranks.select("rank"), ranks.count())), names), _longs(*names)), "around")
     first = saved(near.groupBy("rank", "around").agg(F.min("doc").alias("first")), "first")
     varied = first.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank", F.lit(True).alias("varied"))
     kinds = saved(first.join(saved(varied, "varied"), "rank", "left").drop("rank"), "kinds")
@@ -195,14 +234,16 @@ def _shared_anchors(texts: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def _shared_strings(texts: DataFrame, spots: DataFrame) -> DataFrame:
     """Starts of the 50-byte strings at ``spots`` that an earlier document
-    holds.  Most strings are unique, so only their hashes are compared first."""
-    at = _filter(spots)
-    strings = texts.mapInArrow(_each(_halves(at), ["string", "low", "high"]), _longs("string", "low", "high"))
-    first = strings.groupBy("string").agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first < last")
-    first = saved(first.drop("last"), "strings")
-    names = ["string", "doc", "row", "start"]
-    again = texts.mapInArrow(_each(_halves(at, _filter(first.select("string"))), names), _longs(*names))
-    return again.join(first, "string").where("first < doc").select("row", "start")
+    holds.  Most strings are unique, so only their hashes are compared first,
+    and only on sides of an anchor that several documents share."""
+    at = _filter(spots.select("row", "place").mapInArrow(_spots, "spot long"), spots.count())
+    sides = _shared(texts, _sides(at), "sides")
+    shared = _filter(sides.select("rank"), sides.count())
+    discard(sides)
+    first = _shared(texts, _halves(at, shared), "strings")
+    names = ["rank", "doc", "row", "start"]
+    again = texts.mapInArrow(_each(_halves(at, shared, _filter(first.select("rank"), first.count())), names), _longs(*names))
+    return again.join(first, "rank").where("first < doc").select("row", "start")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -218,11 +259,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
     texts = docs.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").alias("doc"), "row", "text")
-    anchors = _shared_anchors(texts, _shared_ranks(texts))
+    anchors = _shared_anchors(texts, _shared(texts, _first_ranks, "ranks"))
     whole = anchors.where("covered").select("row", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"))
-    spots = anchors.where("not covered").select("row", "place").mapInArrow(_spots, "spot long")
-    parts = _shared_strings(texts, spots).select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    parts = _shared_strings(texts, anchors.where("not covered")).select("row", "start", (F.col("start") + LENGTH).alias("end"))
     spans = whole.union(parts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Written before the texts are shuffled, so that both shuffles never fill the disk together.
+    spans = saved(spans, "spans")
+    discard(anchors)
     rows = docs.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans")
     return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -279,6 +279,24 @@ def test_remove_repeats(docs, texts, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_short_common_phrases_need_no_string_comparison():
+    """Made-up texts around one phrase: only a long phrase gives anchors a side that several texts share."""
+    rng, everything = np.random.default_rng(3), np.full(1 << 14, ~np.uint64(0))
+    for size, some in ((30, False), (60, True)):
+        phrase = rng.integers(97, 123, size, np.uint8)
+        data = np.concatenate([np.concatenate([rng.integers(97, 123, 80, np.uint8), phrase, rng.integers(97, 123, 80, np.uint8)]) for _ in range(40)])
+        doc, offsets = np.arange(40), np.arange(41) * (160 + size)
+        ranks, low, high = repeated_text._sides(everything)(doc, doc, data, offsets)
+        assert (low < high).any() == some
+        bits = np.zeros(1 << 14, np.uint64)
+        at = ranks[low < high] & np.uint64(64 * len(bits) - 1)
+        np.bitwise_or.at(bits, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
+        strings, low, high = repeated_text._halves(everything, bits)(doc, doc, data, offsets)
+        texts = [{data[a + k:a + k + 50].tobytes() for k in range(111 + size)} for a in offsets[:-1]]
+        assert (low < high).sum() == sum(n > 1 for n in Counter(t for own in texts for t in own).values())
+        assert len(strings) < 40 * 30
+
+
 def test_languages(spark, nothing):
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["schr", "ung", "ü"], "cc": ["eau", "oi", "é"]}
     rng = random.Random(5)
