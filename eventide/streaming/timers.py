@@ -1,12 +1,15 @@
 """Timers after each click, in event time and by the clock of arrival.
 
-Each user's due times wait in state behind one registered timer, set to the
-first of them.  When it fires it emits a row for every time that is due, and
-is set to the next one.
+The users' due times are dealt over a fixed number of slots, so that one call
+of the processor serves many users and a busy user is spread over all tasks.
+Those of a slot wait in state behind one registered timer, set to the first of
+them.  When it fires it emits a row for every time that is due, and is set to
+the next one.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +23,13 @@ from eventide.streaming.sources import stream_table
 from eventide.streaming.stateful import processed, start, state_of, watched, watched_clicks
 
 TIMER_SCHEMA = "kind string, seq long, user_name string, time long"
+#: Groups of users' due times.  Each is one call per micro-batch.
+SLOTS = 1024
+
+
+def due_times(users: str, times: bytes) -> pd.DataFrame:
+    """``user_name`` and ``time`` of a slot's waiting timers, from its state."""
+    return pd.DataFrame({"user_name": pd.Series(json.loads(users), dtype=object), "time": np.frombuffer(times, np.int64)})
 
 
 class DelayedRows(StatefulProcessor):
@@ -30,30 +40,30 @@ class DelayedRows(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getValueState("waiting", "times binary")
+        self.waiting = handle.getValueState("waiting", "users string, times binary")
 
-    def times(self) -> np.ndarray:
-        return np.frombuffer(self.waiting.get()[0], np.int64) if self.waiting.exists() else np.zeros(0, np.int64)
+    def due(self) -> pd.DataFrame:
+        return due_times(*(self.waiting.get() if self.waiting.exists() else ("[]", b"")))
 
-    def wait(self, times: np.ndarray) -> None:
-        self.waiting.update((times.tobytes(),))
-        if len(times):
-            self.handle.registerTimer(int(times[0]))
+    def wait(self, due: pd.DataFrame) -> None:
+        self.waiting.update((json.dumps(due["user_name"].tolist()), due["time"].to_numpy(np.int64).tobytes()))
+        if len(due):
+            self.handle.registerTimer(int(due["time"].min()))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        due = [self.times()]
+        due = [self.due()]
         for frame in rows:
-            due.append(frame["time"].to_numpy(np.int64) + self.delay_ms)
+            due.append(frame[["user_name", "time"]].assign(time=frame["time"] + self.delay_ms))
             yield frame.assign(kind="arrival")[["kind", "seq", "user_name", "time"]]
-        self.wait(np.unique(np.concatenate(due)))
+        self.wait(pd.concat(due).drop_duplicates())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentWatermarkInMs()
-        times = self.times()
-        fired = pd.DataFrame({"kind": "timer", "seq": pd.array([None] * int((times <= now).sum()), "Int64"), "user_name": key[0], "time": times[times <= now]})
-        if len(fired):
-            self.wait(times[times > now])
-            yield fired
+        due = self.due()
+        now = due["time"] <= timerValues.getCurrentWatermarkInMs()
+        if now.any():
+            self.wait(due[~now])
+            fired = due[now].assign(kind="timer", seq=pd.array([None] * int(now.sum()), "Int64"))
+            yield fired[["kind", "seq", "user_name", "time"]]
 
     def close(self) -> None:
         pass
@@ -63,14 +73,15 @@ def _fired(spark: SparkSession, rows: DataFrame, out: str, delay_ms: int) -> Dat
     """Run the timers over ``rows`` (``seq, user_name, time``).  Those still
     waiting when the input ends fire then, and a time that two micro-batches
     waited for counts once."""
-    start(processed(rows, "user_name", DelayedRows(delay_ms), TIMER_SCHEMA), out).awaitTermination()
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64("user_name", "time"), F.lit(SLOTS)))
+    start(processed(rows, "slot", DelayedRows(delay_ms), TIMER_SCHEMA), out).awaitTermination()
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for user, times in batch.itertuples(index=False, name=None):
-                yield pd.DataFrame({"user_name": user, "time": np.frombuffer(times, np.int64)}, dtype=object)
+            for users, times in batch.itertuples(index=False, name=None):
+                yield due_times(users, times)
 
-    waiting = state_of(spark, out, "waiting").select("key.user_name", "value.times").mapInPandas(rest, "user_name string, time long")
+    waiting = state_of(spark, out, "waiting").select("value.users", "value.times").mapInPandas(rest, "user_name string, time long")
     written = spark.read.schema(TIMER_SCHEMA).parquet(f"{out}/rows")
     timers = written.where("kind = 'timer'").select("user_name", "time").union(waiting).distinct()
     return written.where("kind = 'arrival'").union(timers.selectExpr("'timer'", "cast(null as long)", "user_name", "time"))
