@@ -61,13 +61,15 @@ def test_windows_are_reported_before_the_input_ends(spark, tmp_path):
     assert (6_000, 8_000, 0) in [tuple(r) for r in told]
 
 
-def test_timers_of_many_users_share_state(spark, tmp_path):
+@pytest.mark.parametrize("job", [timers.event_timers_stream, timers.processing_timers_stream])
+def test_timers_of_many_users_share_state(spark, tmp_path, job):
     """Made-up clicks: one busy user, and many who click once."""
     users = ["busy"] * 2_000 + [f"u{i}" for i in range(2_000)]
     frame = pd.DataFrame({"seq": np.arange(4_000), "user_name": users, "url": None, "ts": np.arange(4_000) // 2})
+    frame["received_at"] = pd.to_datetime(frame["ts"], unit="ms", utc=True).astype("datetime64[us, UTC]")
     frame.to_parquet(tmp_path / "click_events.parquet", index=False)
     out = f"{tmp_path}/out"
-    got = timers.event_timers_stream(spark, str(tmp_path), out=out).groupBy("kind").count().collect()
+    got = job(spark, str(tmp_path), out=out).groupBy("kind").count().collect()
     assert dict(map(tuple, got)) == {"arrival": 4_000, "timer": 3_000}
     assert timers.state_of(spark, out, "waiting").count() <= timers.SLOTS
 
