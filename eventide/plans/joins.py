@@ -209,16 +209,18 @@ def reconcile_sorted(batches: Iterator[pd.DataFrame], app_wait_ms: int,
                 else:
                     prov = (seq, ts)
         if len(out) >= 10000:
-            yield _reconcile_frame(out)
+            yield outcome_frame(out)
             out = []
     flush_all()
     if out:
-        yield _reconcile_frame(out)
+        yield outcome_frame(out)
 
 
-def _reconcile_frame(rows: list[tuple]) -> pd.DataFrame:
+def outcome_frame(rows: list[tuple]) -> pd.DataFrame:
+    """Outcomes as a frame.  Numbers beside nulls never pass through floats,
+    which would cut the last digits of a long ``seq``."""
     df = pd.DataFrame(rows, columns=["order_id", "outcome", "app_seq", "provider_seq", "app_ts",
-                                     "provider_ts"])
+                                     "provider_ts"], dtype=object)
     for c in ["app_seq", "provider_seq", "app_ts", "provider_ts"]:
         df[c] = df[c].astype("Int64")
     return df

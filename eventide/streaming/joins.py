@@ -2,14 +2,14 @@
 
 The interval join is Spark's stream-stream join on user and time bucket.  Its
 state keeps every row, so a match is found however late either side comes.
-Reconciliation keeps at most one pending row per side and order in
-``applyInPandasWithState``, with the pending row's deadline as the group's
-event-time timeout; what is pending when the input ends is reported then.
+Reconciliation keeps at most one pending row per side and order.  The orders
+are dealt over a fixed number of slots, so that one call of Python serves many
+of them; the first deadline in a slot is its event-time timeout.  What is
+pending when the input ends is reported then.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.plans.joins import RECONCILE_SCHEMA, interval_join, reconcile
+from eventide.plans.joins import RECONCILE_SCHEMA, interval_join, outcome_frame, reconcile
 from eventide.session import run_folder, ship_package
 from eventide.streaming.open_state import rows_of_keys, saved_state, whole_result
-from eventide.streaming.sources import stream_clicks, stream_table, table_glob, with_timers
+from eventide.streaming.sources import slot, stream_clicks, stream_table, table_glob, with_timers
+
+#: The orders of a slot: pending rows as seq and time, and the last thing done.
+ORDERS_SCHEMA = ("orders array<struct<order_id: string, app: array<bigint>, provider: array<bigint>, "
+                 "done: array<bigint>, late: boolean>>")
 
 
 def order_click_interval_stream(spark: SparkSession, base: str, out: str | None = None,
@@ -63,59 +67,48 @@ def reconcile_stream(app: DataFrame, provider: DataFrame, app_wait_ms: int = 500
     ship_package(app.sparkSession)
     tagged = (app.select("order_id", F.lit(0).alias("side"), "seq", "ts", "et")
               .unionByName(provider.select("order_id", F.lit(1).alias("side"), "seq", "ts", "et")))
+    wait = (app_wait_ms, provider_wait_ms)
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        order = key[0]
-        pend, done, late = {0: None, 1: None}, [], False
-        if state.exists:
-            pending, done, late = state.get
-            pend = {int(k): v for k, v in json.loads(pending).items()}
-            done = [int(d) for d in done]
-        wait = {0: app_wait_ms, 1: provider_wait_ms}
+    def run(_: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        # order_id: [order_id, pending app row, pending provider row, done, late]
+        orders = {kept[0]: list(kept) for kept in state.get[0]} if state.exists else {}
         out: list[tuple] = []
 
-        def expire(side: int) -> None:
-            out.append(_missing(order, side, *pend[side]))
-            pend[side] = None
-
-        if state.hasTimedOut:
-            wm = state.getCurrentWatermarkMs()
+        def expire(order: list, now: int) -> None:
             for side in (0, 1):
-                if pend[side] and wm > pend[side][1] + wait[side]:
-                    done = max(done, [pend[side][1] + wait[side], 2, 0])
-                    expire(side)
-        else:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                rows = pd.concat(frames).sort_values(["ts", "side", "seq"])
-                places = rows[["ts", "side", "seq"]]
-                late = late or [int(v) for v in places.iloc[0]] < done
-                done = max(done, [int(v) for v in places.iloc[-1]])
-                for side, seq, ts in zip(rows["side"], rows["seq"], rows["ts"]):
-                    side, seq, ts = int(side), int(seq), int(ts)
-                    for s in (0, 1):
-                        if pend[s] and ts > pend[s][1] + wait[s]:
-                            expire(s)
-                    other = pend[1 - side]
-                    if other:
-                        a, p = ((seq, ts), other) if side == 0 else (other, (seq, ts))
-                        out.append((order, "matched", a[0], p[0], a[1], p[1]))
-                        pend[1 - side] = None
-                    else:
-                        pend[side] = (seq, ts)
-        deadlines = [pend[s][1] + wait[s] for s in (0, 1) if pend[s]]
-        state.update((json.dumps({str(k): v for k, v in pend.items()}), done, bool(late)))
+                pending = order[1 + side]
+                if pending and now > pending[1] + wait[side]:
+                    out.append(_missing(order[0], side, *pending))
+                    order[1 + side] = None
+                    order[3] = max(order[3], [pending[1] + wait[side], 2, 0])
+
+        frames = [b for b in batches if len(b)]
+        if frames:
+            rows = pd.concat(frames).sort_values(["ts", "side", "seq"])
+            for key, side, seq, ts in zip(*(rows[c].tolist() for c in ("order_id", "side", "seq", "ts"))):
+                order = orders.setdefault(key, [key, None, None, [], False])
+                order[4] = order[4] or [ts, side, seq] < order[3]
+                expire(order, ts)
+                order[3] = max(order[3], [ts, side, seq])
+                other = order[2 - side]
+                if other:
+                    a, p = ((seq, ts), other) if side == 0 else (other, (seq, ts))
+                    out.append((key, "matched", a[0], p[0], a[1], p[1]))
+                    order[2 - side] = None
+                else:
+                    order[1 + side] = [seq, ts]
+        watermark = state.getCurrentWatermarkMs()
+        for order in orders.values():
+            expire(order, watermark)
+        state.update(([tuple(order) for order in orders.values()],))
+        deadlines = [order[1 + side][1] + wait[side] for order in orders.values() for side in (0, 1) if order[1 + side]]
         if deadlines:
-            state.setTimeoutTimestamp(max(min(deadlines) + 1, state.getCurrentWatermarkMs() + 1))
-        frame = pd.DataFrame(out, columns=["order_id", "outcome", "app_seq", "provider_seq",
-                                           "app_ts", "provider_ts"])
-        for c in ["app_seq", "provider_seq", "app_ts", "provider_ts"]:
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+            state.setTimeoutTimestamp(max(min(deadlines), watermark) + 1)
+        if out:
+            yield outcome_frame(out)
 
-    return tagged.groupBy("order_id").applyInPandasWithState(
-        run, RECONCILE_SCHEMA, "pending string, done array<bigint>, late boolean", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return tagged.withColumn("slot", slot("order_id")).groupBy("slot").applyInPandasWithState(
+        run, RECONCILE_SCHEMA, ORDERS_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def payment_reconciliation_stream(spark: SparkSession, base: str, out: str | None = None,
@@ -135,14 +128,15 @@ def payment_reconciliation_stream(spark: SparkSession, base: str, out: str | Non
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start() \
         .awaitTermination()
 
-    def finish(order: str, pending: str, done) -> list[tuple]:
-        return [_missing(order, int(side), *row) for side, row in json.loads(pending).items() if row]
+    def finish(order: str, app, provider, done) -> list[tuple]:
+        return [_missing(order, side, *map(int, row)) for side, row in enumerate((app, provider)) if row is not None]
 
     def correct(late: DataFrame) -> DataFrame:
         return reconcile(*[rows_of_keys(spark.read.parquet(table_glob(base, name)).select(
             "order_id", "seq", "ts"), "order_id", late)
             for name in ("app_payments", "provider_payments")])
 
-    return whole_result(spark.read.schema(RECONCILE_SCHEMA).parquet(f"{out}/outcomes"),
-                        saved_state(spark, f"{out}/checkpoint", "order_id"), "order_id",
+    orders = saved_state(spark, f"{out}/checkpoint", "slot").select(F.inline("orders"))
+    unfinished = orders.where("late or app is not null or provider is not null")
+    return whole_result(spark.read.schema(RECONCILE_SCHEMA).parquet(f"{out}/outcomes"), unfinished, "order_id",
                         finish, correct)

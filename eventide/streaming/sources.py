@@ -8,7 +8,7 @@ state holds one key per click; on a cluster, keep it in the RocksDB provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import distinct_clicks
@@ -16,6 +16,13 @@ from eventide.sources.tables import distinct_clicks
 
 # The column metadata by which Spark finds the event time of a stateful operator.
 WATERMARK_KEY = "spark.watermarkDelayMs"
+#: Groups over which keys with state are dealt.  Each is one call of Python per micro-batch.
+SLOTS = 256
+
+
+def slot(*columns: str) -> Column:
+    """The slot of a row, by the hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SLOTS))
 
 
 def table_glob(folder: str, name: str) -> str:

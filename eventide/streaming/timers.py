@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.session import run_folder
-from eventide.streaming.sources import stream_table
+from eventide.streaming.sources import SLOTS, slot, stream_table
 from eventide.streaming.stateful import processed, start, state_of, watched, watched_clicks
 
 TIMER_SCHEMA = "kind string, seq long, user_name string, time long"
-#: Groups of users' due times.  Each is one call per micro-batch.
-SLOTS = 1024
 
 
 def due_times(users: str, times: bytes) -> pd.DataFrame:
@@ -73,7 +71,7 @@ def _fired(spark: SparkSession, rows: DataFrame, out: str, delay_ms: int) -> Dat
     """Run the timers over ``rows`` (``seq, user_name, time``).  Those still
     waiting when the input ends fire then, and a time that two micro-batches
     waited for counts once."""
-    rows = rows.withColumn("slot", F.pmod(F.xxhash64("user_name", "time"), F.lit(SLOTS)))
+    rows = rows.withColumn("slot", slot("user_name", "time"))
     start(processed(rows, "slot", DelayedRows(delay_ms), TIMER_SCHEMA), out).awaitTermination()
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import joins, running
 from eventide.streaming import reports, rules, timers
+from eventide.streaming.joins import payment_reconciliation_stream
 
 from .compare import assert_same_rows, duck_rows, rows_of
 from .conftest import duck_views
@@ -74,6 +75,25 @@ def test_timers_of_many_users_share_state(spark, tmp_path, job):
     assert timers.state_of(spark, out, "waiting").count() <= timers.SLOTS
 
 
+def test_payments_of_many_orders_share_state(spark, tmp_path):
+    """Made-up payments: every third order lacks its provider's side."""
+    app = pd.DataFrame({"seq": np.arange(3_000), "order_id": [f"o{i}" for i in range(3_000)], "ts": np.arange(3_000) * 10})
+    app.to_parquet(tmp_path / "app_payments.parquet", index=False)
+    paid = app[app["seq"] % 3 > 0]
+    paid.assign(seq=paid["seq"] + 5_000, ts=paid["ts"] + 1_000).to_parquet(tmp_path / "provider_payments.parquet", index=False)
+    out = f"{tmp_path}/out"
+    got = payment_reconciliation_stream(spark, str(tmp_path), out=out).groupBy("outcome").count().collect()
+    assert dict(map(tuple, got)) == {"matched": 2_000, "provider_missing": 1_000}
+    assert spark.read.format("statestore").load(f"{out}/checkpoint").count() <= timers.SLOTS
+
+
+def test_payment_numbers_keep_all_digits():
+    """Made-up outcomes: one side of each is missing."""
+    seq = 2 ** 60 + 1
+    frame = joins.outcome_frame([("a", "provider_missing", seq, None, 1, None), ("b", "app_missing", None, seq, None, 1)])
+    assert frame["app_seq"][0] == seq and frame["provider_seq"][1] == seq
+
+
 def test_joined_windows():
     keys = np.array([1, 0, 0, 1, 0])
     windows = np.array([[5, 9, 1], [0, 4, 2], [4, 6, 3], [5, 7, 4], [7, 8, 5]])
