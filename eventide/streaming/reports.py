@@ -1,17 +1,20 @@
 """Live window reports that later clicks correct.
 
-A user's windows are kept in state as ``(start, end, clicks)``.  A timer at
-the end of the next open window reports it when the watermark passes; a click
+Users are dealt over a fixed number of slots, so that one call of Python serves
+many of them.  A slot keeps its clicks as one row per user and second: the first
+and last time and the number of clicks.  All windows follow from these.  A timer
+at the end of the next open window reports it when the watermark passes; a click
 that arrives later reports the changed window again under a higher version.
 Sessions grow, and two of them merge when a late click fills the gap: the one
 that vanishes is reported again with no clicks.
 
-Clicks are counted per task before they reach a user's state, so even a user
-with much of the traffic sends one row per window and task.
+Clicks are counted per task before they reach a slot, so a user with much of
+the traffic sends few rows.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from eventide.functions.timefmt import floor_to
 from eventide.session import run_folder
+from eventide.streaming.sources import slot
 from eventide.streaming.stateful import processed, start, state_of, watched_clicks
 
-PART_SCHEMA = "report string, user_name string, first long, end long, views long"
-REPORT_SCHEMA = f"{PART_SCHEMA}, version long"
-WINDOW = ["first", "end", "views"]
-STATE_SCHEMA = "windows binary, reported long, version long"
+PART_SCHEMA = "user_name string, first long, last long, views long"
+REPORT_SCHEMA = "report string, slot int, user_name string, first long, end long, views long, visitors long, version long"
+STATE_SCHEMA = "users string, clicks binary, reported long, version long"
+REPORTS = ["user", "session", "visitors"]
+WINDOW = ["user", "first", "end", "views", "visitors"]
+#: Stretches of this length are kept as one row: it divides every window and is below the gap of a session.
+STRETCH_MS = 1_000
+#: Clicks of a task that are counted together before they are sent to their slots.
+COUNTED_ROWS = 1 << 20
 
 
 def joined(keys: np.ndarray, windows: np.ndarray, merging: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -50,62 +58,124 @@ def joined(keys: np.ndarray, windows: np.ndarray, merging: bool) -> tuple[np.nda
     return order[at], np.stack([first[at], np.maximum.reduceat(end, at), np.add.reduceat(views, at)], axis=1)
 
 
-def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The windows of each report and user in a batch, added up."""
-    for batch in batches:
-        for report, rows in batch.groupby("report"):
-            users = pd.factorize(rows["user_name"], use_na_sentinel=False)[0]
-            at, windows = joined(users, rows[WINDOW].to_numpy(np.int64), report == "session")
-            yield named(windows, report, rows["user_name"].to_numpy()[at])
+def stretches(clicks: np.ndarray) -> np.ndarray:
+    """Clicks (rows of user, first time, last time and number) of the same user
+    and second as one row."""
+    second = clicks[:, 1] // STRETCH_MS
+    order = np.lexsort([second, clicks[:, 0]])
+    (user, first, last, views), second = clicks[order].T, second[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (second[1:] != second[:-1]) | (user[1:] != user[:-1])
+    at = np.flatnonzero(new)
+    if not len(at):
+        return clicks
+    return np.stack([user[at], np.minimum.reduceat(first, at), np.maximum.reduceat(last, at), np.add.reduceat(views, at)], axis=1)
+
+
+def numbered(frames: Iterator[pd.DataFrame], users: dict) -> Iterator[np.ndarray]:
+    """The clicks of each frame, with users as numbers; new ones are added to ``users``."""
+    for frame in frames:
+        codes, names = pd.factorize(frame["user_name"], use_na_sentinel=False)
+        own = np.array([users.setdefault(n if isinstance(n, str) else None, len(users)) for n in names], np.int64)
+        yield np.column_stack([own[codes], frame[["first", "last", "views"]].to_numpy(np.int64)])
+
+
+def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The clicks of a task, added up per user and second."""
+    def found() -> pd.DataFrame:
+        rows = pd.DataFrame(stretches(np.concatenate(held)), columns=["user_name", "first", "last", "views"])
+        return rows.assign(user_name=np.array(list(users), object)[rows["user_name"]])
+
+    users, held, n = {}, [], 0
+    for clicks in numbered(batches, users):
+        held.append(clicks)
+        n += len(clicks)
+        if n >= COUNTED_ROWS:
+            yield found()
+            users.clear()
+            held, n = [], 0
+    if n:
+        yield found()
+
+
+def windows_of(report: str, clicks: np.ndarray) -> pd.DataFrame:
+    """The windows of a report that hold ``clicks``; ``visitors`` has one for all users (-1)."""
+    user, first, last, views = clicks.T
+    if report == "session":
+        found = np.stack([first, last + 2_000, views], axis=1)
+    elif report == "user":
+        first = first - first % 5_000
+        found = np.stack([first, first + 5_000, views], axis=1)
+    else:
+        first = (first - first % 2_000 - 2_000 * np.arange(5)[:, None]).ravel()
+        found, user = np.stack([first, first + 10_000, np.tile(views, 5)], axis=1), np.tile(user, 5)
+    at, found = joined(user, found, report == "session")
+    user, visitors = user[at], np.ones(len(at), np.int64)
+    if report == "visitors":
+        everyone = np.zeros(len(at), np.int64)
+        visitors = joined(everyone, np.column_stack([found[:, :2], visitors]), False)[1][:, 2]
+        found = joined(everyone, found, False)[1]
+        user = np.full(len(found), -1)
+    return pd.DataFrame(np.column_stack([user, found, visitors]), columns=WINDOW)
 
 
-def named(windows: np.ndarray, report: str, user) -> pd.DataFrame:
-    """Windows as rows of a report on ``user``: one, or one for each row."""
-    found = pd.DataFrame(windows, columns=WINDOW)
-    found.insert(0, "user_name", pd.Series(user if isinstance(user, np.ndarray) else [user] * len(found), dtype=object))
-    found.insert(0, "report", report)
-    return found
+def named(windows: pd.DataFrame, report: str, slot: int, users: list, version: int) -> pd.DataFrame:
+    """Windows as rows of a report."""
+    names = np.array([*users, None], object)[windows["user"]]
+    return windows.assign(report=report, slot=slot, user_name=names, version=version)[
+        ["report", "slot", "user_name", "first", "end", "views", "visitors", "version"]]
 
 
 class WindowReports(StatefulProcessor):
-    """Reports a user's windows as they close, and again when they change."""
+    """Reports the windows of a slot's users as they close, and again when they change."""
 
     def init(self, handle) -> None:
         self.handle = handle
         self.state = handle.getValueState("windows", STATE_SCHEMA)
 
-    def load(self) -> tuple[np.ndarray, int, int]:
+    def load(self) -> tuple[list, np.ndarray, int, int]:
         if not self.state.exists():
-            return np.zeros((0, 3), np.int64), -1, 0
-        windows, reported, version = self.state.get()
-        return np.frombuffer(windows, np.int64).reshape(-1, 3), reported, version
-
-    def report(self, key: tuple, windows: np.ndarray, changed: np.ndarray, watermark: int, version: int) -> pd.DataFrame:
-        """Save the state, wait for the next window to close, and return the changed rows."""
-        self.state.update((windows.tobytes(), watermark, version + 1))
-        waiting = windows[windows[:, 1] > watermark, 1]
-        if len(waiting):
-            self.handle.registerTimer(int(waiting.min()))
-        return named(changed, *key).assign(version=version + 1)
+            return [], np.zeros((0, 4), np.int64), -1, 0
+        users, clicks, reported, version = self.state.get()
+        return json.loads(users), np.frombuffer(clicks, np.int64).reshape(-1, 4), reported, version
+
+    def report(self, key: tuple, users: list, before: np.ndarray, clicks: np.ndarray, reported: int, watermark: int,
+               version: int) -> Iterator[pd.DataFrame]:
+        """Save the state, wait for the next window to close, and return the
+        windows that closed or changed since those up to ``reported`` were told."""
+        self.state.update((json.dumps(users), clicks.tobytes(), watermark, version + 1))
+        waiting = []
+        for report in REPORTS:
+            now = windows_of(report, clicks)
+            closed = now["end"] <= watermark
+            waiting.append(now["end"][~closed].min())
+            if before is clicks:
+                changed = now[closed & (now["end"] > reported)]
+            else:
+                told = windows_of(report, before)
+                told = told[told["end"] <= reported]
+                # Of a window that changed, only the new form is told; one that vanished has no clicks.
+                changed = pd.concat([told.assign(old=True), now.assign(old=False)]).drop_duplicates(WINDOW, keep=False)
+                changed = changed.sort_values("old").drop_duplicates(["user", "first"])
+                changed = changed[changed["old"] | (changed["end"] <= watermark)]
+                changed = changed.assign(views=changed["views"].where(~changed["old"], 0))[WINDOW]
+            if len(changed):
+                yield named(changed, report, key[0], users, version + 1)
+        if not np.isnan(waiting).all():
+            self.handle.registerTimer(int(np.nanmin(waiting)))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before, reported, version = self.load()
-        new = np.concatenate([before, *(r[WINDOW].to_numpy(np.int64) for r in rows)])
-        _, windows = joined(np.zeros(len(new), np.int64), new, key[0] == "session")
+        users, before, reported, version = self.load()
+        numbers = {user: i for i, user in enumerate(users)}
+        clicks = stretches(np.concatenate([before, *numbered(rows, numbers)]))
         watermark = max(reported, timerValues.getCurrentWatermarkInMs())
-        told = before[before[:, 1] <= reported]
-        same = np.isin(windows[:, 0], told[:, 0])
-        same[same] = (told[np.searchsorted(told[:, 0], windows[same, 0])] == windows[same]).all(axis=1)
-        gone = told[~np.isin(told[:, 0], windows[:, 0])] * [1, 1, 0]
-        changed = np.concatenate([gone, windows[(windows[:, 1] <= watermark) & ~same]])
-        yield self.report(key, windows, changed, watermark, version)
+        yield from self.report(key, list(numbers), before, clicks, reported, watermark, version)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        windows, reported, version = self.load()
+        users, clicks, reported, version = self.load()
         watermark = timerValues.getCurrentWatermarkInMs()
         if watermark > reported:
-            closed = windows[(windows[:, 1] > reported) & (windows[:, 1] <= watermark)]
-            yield self.report(key, windows, closed, watermark, version)
+            yield from self.report(key, users, clicks, clicks, reported, watermark, version)
 
     def close(self) -> None:
         pass
@@ -114,17 +184,19 @@ class WindowReports(StatefulProcessor):
 def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows in state that no timer has reported."""
     for batch in batches:
-        for report, user, packed, reported, version in batch.itertuples(index=False, name=None):
-            windows = np.frombuffer(packed, np.int64).reshape(-1, 3)
-            yield named(windows[windows[:, 1] > reported], report, user).assign(version=version + 1)
+        for slot_id, users, packed, reported, version in batch.itertuples(index=False, name=None):
+            for report in REPORTS:
+                windows = windows_of(report, np.frombuffer(packed, np.int64).reshape(-1, 4))
+                yield named(windows[windows["end"] > reported], report, slot_id, json.loads(users), version + 1)
 
 
 def latest(spark: SparkSession, out: str) -> DataFrame:
-    """``report, user_name, first, end, views`` of every reported window: its
-    last version, and windows still open when the input ended."""
+    """``report, user_name, first, end, views, visitors`` of every reported
+    window of a slot: its last version, and windows still open when the input ended."""
     waiting = state_of(spark, out, "windows").select("key.*", "value.*").mapInPandas(still_open, REPORT_SCHEMA)
     rows = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/rows").unionByName(waiting)
-    last = rows.groupBy("report", "user_name", "first").agg(F.max_by(F.struct("end", "views"), "version").alias("last"))
+    last = rows.groupBy("report", "slot", "user_name", "first").agg(
+        F.max_by(F.struct("end", "views", "visitors"), "version").alias("last"))
     return last.select("report", "user_name", "first", "last.*").where("views > 0")
 
 
@@ -138,20 +210,16 @@ def click_windows_stream_job(spark: SparkSession, base: str, out: str | None = N
     Returns ``report, user_name`` (null in ``visitors``), ``window_start,
     window_end, views, visitors`` and ``ratio`` (views per visitor) of every
     window and session.  Every click counts, however late; replays count once.
-    The ``visitors`` folder holds each user's share of a window, reported when
-    the window closes; the shares are added up here.
+    The ``visitors`` folder holds the share of each slot of users in a window,
+    reported when the window closes; the shares are added up here.
     """
     out = out or run_folder(spark, "click_windows_stream_job")
-    ts, last_hop = F.col("ts"), floor_to(F.col("ts"), 2_000)
-    firsts = [("user", floor_to(ts, 5_000), 5_000), ("session", ts, 2_000), *(("visitors", last_hop - 2_000 * i, 10_000) for i in range(5))]
-    windows = F.inline(F.array(*(F.struct(F.lit(report).alias("report"), first.alias("first"), (first + size).alias("end")) for report, first, size in firsts)))
-    parts = watched_clicks(spark, base, delay, max_files).select("user_name", windows).withColumn("views", F.lit(1).cast("long"))
-    parts = parts.mapInPandas(combined, PART_SCHEMA)
-    found = processed(parts, ["report", "user_name"], WindowReports(), REPORT_SCHEMA)
-    start(found, out, folders=("report",)).awaitTermination()
-    # A user's own report has one visitor; the shares of a window of all users have one each.
-    whole = F.when(F.col("report") != "visitors", F.col("user_name")).alias("user_name")
-    found = latest(spark, out).groupBy("report", whole, "first", "end").agg(F.sum("views").alias("views"), F.count("*").alias("visitors"))
+    clicks = watched_clicks(spark, base, delay, max_files).select(
+        "user_name", F.col("ts").alias("first"), F.col("ts").alias("last"), F.lit(1).cast("long").alias("views"))
+    clicks = clicks.mapInPandas(counted, PART_SCHEMA).withColumn("slot", slot("user_name"))
+    start(processed(clicks, "slot", WindowReports(), REPORT_SCHEMA), out, folders=("report",)).awaitTermination()
+    found = latest(spark, out).groupBy("report", "user_name", "first", "end").agg(
+        F.sum("views").alias("views"), F.sum("visitors").alias("visitors"))
     return found.select("report", "user_name", F.timestamp_millis("first").alias("window_start"), F.timestamp_millis("end").alias("window_end"),
                         "views", "visitors", (F.col("views") / F.col("visitors")).alias("ratio"))
 

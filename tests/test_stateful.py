@@ -75,6 +75,17 @@ def test_timers_of_many_users_share_state(spark, tmp_path, job):
     assert timers.state_of(spark, out, "waiting").count() <= timers.SLOTS
 
 
+def test_reports_of_many_users_share_state(spark, tmp_path):
+    """Made-up clicks: each user clicks twice, 2 s apart."""
+    frame = pd.DataFrame({"seq": np.arange(2_000), "url": None, "user_name": [f"u{i % 1_000}" for i in range(2_000)]})
+    frame["ts"] = frame["seq"] // 1_000 * 2_000
+    frame.to_parquet(tmp_path / "click_events.parquet", index=False)
+    out = f"{tmp_path}/out"
+    got = reports.click_windows_stream_job(spark, str(tmp_path), out=out).groupBy("report").agg(F.count("*"), F.sum("views")).collect()
+    assert sorted(map(tuple, got)) == [("session", 1_000, 2_000), ("user", 1_000, 2_000), ("visitors", 6, 10_000)]
+    assert reports.state_of(spark, out, "windows").count() <= timers.SLOTS
+
+
 def test_payments_of_many_orders_share_state(spark, tmp_path):
     """Made-up payments: every third order lacks its provider's side."""
     app = pd.DataFrame({"seq": np.arange(3_000), "order_id": [f"o{i}" for i in range(3_000)], "ts": np.arange(3_000) * 10})
