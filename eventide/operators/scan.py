@@ -84,12 +84,17 @@ def add_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BU
 
 
 def _ends_below(value: Column, ends: Sequence[int]) -> Column:
-    """How many of the sorted ``ends`` are smaller than ``value``, by halving."""
+    """How many of the sorted ``ends`` are smaller than ``value``, by halving.
+
+    The value is named outside the function of the steps too.  Otherwise Spark
+    does not see that the expression needs that column, and may copy it as a
+    filter to the other side of a join on the bucket, where the column is
+    missing."""
     table = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<bigint>")
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))])
     found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         F.get(table, at + step - 1) < value, at + step).otherwise(at))
-    return found.cast("long")
+    return F.when(value.isNull(), F.lit(0)).otherwise(found).cast("long")
 
 
 def _with_join_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -7,6 +7,7 @@ import importlib
 import os
 import tempfile
 import time
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,12 @@ def test_changelog_stream_survives_restart(spark, duck, source):
     assert_same_rows(got, duck_rows(con, running.USER_CLICK_CHANGELOG_SQL), "changelog")
 
 
+def test_changelog_of_batches_larger_than_a_bucket(spark, duck, source, monkeypatch):
+    monkeypatch.setattr(jobs, "keyed_running", partial(jobs.keyed_running, rows_per_bucket=300))
+    got = rows_of(jobs.user_click_changelog_job(spark, source))
+    assert_same_rows(got, duck_rows(duck_views(duck, source), running.USER_CLICK_CHANGELOG_SQL), "changelog")
+
+
 def test_topic_etl_restart_equals_batch(spark, source):
     folder, out = tempfile.mkdtemp(prefix="etl-in-"), tempfile.mkdtemp(prefix="etl-out-")
     split_into(source, "click_events", folder, 2, "received_at", 1)
