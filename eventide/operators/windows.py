@@ -38,13 +38,19 @@ def hop(df: DataFrame, ts: str, size_ms: int, slide_ms: int, start: str = "windo
               .drop("_k"))
 
 
+def slice_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
+                 slide_ms: int) -> DataFrame:
+    """Rows (``_n``) per ``keys`` and ``_slice``, the slices of time that no
+    sliding window cuts."""
+    part = floor_to(F.col(ts), math.gcd(size_ms, slide_ms)).alias("_slice")
+    return df.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def hop_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, slide_ms: int,
                out: str = "cnt") -> DataFrame:
-    """Rows per ``keys`` and sliding window.  Rows are counted once per slice
-    of time that no window cuts, and only these counts are copied to the
-    windows that hold the slice."""
-    part = floor_to(F.col(ts), math.gcd(size_ms, slide_ms)).alias("_slice")
-    counts = df.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows per ``keys`` and sliding window.  Rows are counted once per slice,
+    and only these counts are copied to the windows that hold the slice."""
+    counts = slice_counts(df, keys, ts, size_ms, slide_ms)
     return hop(counts, "_slice", size_ms, slide_ms).groupBy(
         *keys, "window_start", "window_end").agg(F.sum("_n").alias(out))
 

@@ -10,13 +10,13 @@ Rankings use ``row_number`` with a limit, which Spark turns into a partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import floor_div
 from eventide.operators.scan import ROWS_PER_BUCKET, first_per_key
-from eventide.operators.windows import (count_groups, hop, hop_counts, sessions, to_timestamps,
-                                        top_per_group, tumble)
+from eventide.operators.windows import (count_groups, hop, hop_counts, sessions, slice_counts,
+                                        to_timestamps, top_per_group, tumble)
 from eventide.plans.rows import DISTINCT_CLICKS_CTE
 from eventide.sources.tables import clicks, read_table
 
@@ -82,11 +82,6 @@ def _distinct_users_per_window(c: DataFrame) -> DataFrame:
     """``(window, user)`` pairs first, then one row per window."""
     pairs = c.groupBy("window_start", "window_end", "user_name").agg(
         F.count(F.lit(1)).alias("_n"))
-    return _per_window(pairs)
-
-
-def _per_window(pairs: DataFrame) -> DataFrame:
-    """Views and distinct users from ``_n``, the views of each window and user."""
     return pairs.groupBy("window_start", "window_end").agg(
         F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
@@ -122,11 +117,22 @@ def approx_unique_visitors_window(spark: SparkSession, base: str, size_ms: int =
 def hop_views_per_visitor(spark: SparkSession, base: str, size_ms: int = 10000,
                           slide_ms: int = 2000) -> DataFrame:
     """Views divided by distinct users in sliding windows."""
-    c = clicks(spark, base, ["seq", "user_name", "ts"])
-    pairs = hop_counts(c, ["user_name"], "ts", size_ms, slide_ms, "_n")
-    out = _per_window(pairs).withColumn("ratio", F.col("pv").cast("double") / F.col("uv"))
-    return to_timestamps(out.select("window_start", "window_end", "pv", "uv", "ratio"),
-                         ["window_start", "window_end"])
+    views = hop_visitors(clicks(spark, base, ["seq", "user_name", "ts"]), size_ms, slide_ms)
+    out = views.withColumn("ratio", F.col("pv").cast("double") / F.col("uv"))
+    return to_timestamps(out, ["window_start", "window_end"])
+
+
+def hop_visitors(c: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """Views (``pv``) and distinct users (``uv``) of each sliding window.
+
+    A user counts at the first slice of time in which a window sees them, which
+    is the one whose previous slice of that user lies before the window.  So
+    only windows are aggregated, not every pair of a user and a window."""
+    by_time = Window.partitionBy("user_name").orderBy("_slice")
+    slices = slice_counts(c, ["user_name"], "ts", size_ms, slide_ms).withColumn("_before", F.lag("_slice").over(by_time))
+    new = F.col("_before").isNull() | (F.col("_before") < F.col("window_start"))
+    return hop(slices, "_slice", size_ms, slide_ms).groupBy("window_start", "window_end").agg(
+        F.sum("_n").alias("pv"), F.count_if(new).alias("uv"))
 
 
 HOP_VIEWS_PER_VISITOR_SQL = DISTINCT_CLICKS_CTE + """,
@@ -328,8 +334,6 @@ def periodic_views(c: DataFrame, horizon: int | None, period_ms: int) -> DataFra
     ``sequence``, so the large tick-level output is generated in place and
     never shuffled or sorted.
     """
-    from pyspark.sql import Window
-
     spark = c.sparkSession
     if horizon is None:
         return spark.createDataFrame([], "user_name string, tick long, views long")

@@ -4,6 +4,7 @@ Python execution only where a job runs caller or state-machine logic."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -59,3 +60,10 @@ def test_plan_shape(spark, data_root, job):
 def test_scan_prunes_and_pushes_filters(spark, data_root):
     text = plan_text(click_windows.sliding_top_urls_job(spark, os.path.join(data_root, "sf0.001")))
     assert "IsNotNull(url)" in text and "user_name" not in text.split("ReadSchema")[1][:200]
+
+
+def test_sliding_visitors_keep_no_map_of_users_and_windows(spark, data_root):
+    df = click_windows.hop_views_per_visitor(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert grouped and not [keys for keys in grouped if "user_name" in keys and "window_start" in keys]
