@@ -356,7 +356,11 @@ def periodic_views(c: DataFrame, horizon: int | None, period_ms: int) -> DataFra
                                                                  Window.unboundedFollowing))))
     # The expansion multiplies rows; spread the small change table over all
     # cores first so that AQE's coalescing of it does not serialise the output.
-    runs = runs.repartition(spark.sparkContext.defaultParallelism)
+    # Users whose ticks fall on the same times lie together: files then keep
+    # the repeated times in little space, and times are most of the output.
+    at = F.pmod("f", F.lit(period_ms))
+    runs = runs.repartitionByRange(spark.sparkContext.defaultParallelism, at, "user_name", "k") \
+        .sortWithinPartitions(at, "user_name", "k")
     counted = runs.select("user_name", "f", "views", F.explode(
         F.sequence(F.col("k"), F.col("_next") - 1)).alias("k"))
     leading = runs.where((F.col("k") == F.col("_first")) & (F.col("_first") > 1)).select(

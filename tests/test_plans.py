@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import (click_windows, custom_jobs, joins, lateness, patterns, rows, running,
                             sensors, sql_jobs, words)
@@ -67,3 +68,11 @@ def test_sliding_visitors_keep_no_map_of_users_and_windows(spark, data_root):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan)
     assert grouped and not [keys for keys in grouped if "user_name" in keys and "window_start" in keys]
+
+
+def test_periodic_views_keep_users_with_equal_ticks_together(spark):
+    clicks = [(i, f"user{i}", 1_000 * (i % 4)) for i in range(120)]
+    df = click_windows.periodic_views(spark.createDataFrame(clicks, "seq long, user_name string, ts long"), 95_000, 10_000)
+    rows = df.select(F.spark_partition_id(), F.col("tick") % 10_000).collect()
+    assert len(rows) == 120 * 9
+    assert sum(a != b for a, b in zip(rows, rows[1:])) < 4 + spark.sparkContext.defaultParallelism
