@@ -56,22 +56,23 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def add_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-               max_buckets: int = MAX_BUCKETS,
-               order: Sequence[str] | None = None) -> tuple[DataFrame, int]:
+               max_buckets: int = MAX_BUCKETS, order: Sequence[str] | None = None,
+               rows: int | None = None) -> tuple[DataFrame, int]:
     """Adds ``_bucket``, ranges of the whole-numbered ``order_col`` with about
     equal numbers of rows, and returns the number of buckets.  One bucket means
     the data is small enough for a plain window.
 
     The sizing pass counts distinct values of the full ``order`` key, which is
     unique per row.  Catalyst therefore drops an upstream ``distinct`` (such
-    as replay removal) from this pass, which shuffles only the order key.
+    as replay removal) from this pass, which shuffles only the order key.  A
+    caller that knows the number of ``rows`` spares the pass.
     Larger data take a second pass for the ends of the ranges: quantiles of
     the rows that a hash of the key picks, about ``SAMPLED`` for each bucket.
     They only shape the ranges; every row is scanned.  Rows with equal
     ``order_col`` share a bucket, and nulls fall into the first.
     """
     key = [F.col(c) for c in (order or [order_col])]
-    n = df.agg(F.count_distinct(*key)).first()[0]
+    n = df.agg(F.count_distinct(*key)).first()[0] if rows is None else rows
     buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
@@ -195,13 +196,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: i
 
 
 def global_running(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[str, Column]],
-                   inclusive: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   inclusive: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET,
+                   rows: int | None = None) -> DataFrame:
     """Running aggregates over all rows in ``order`` (no key).
 
     With ``inclusive=False`` a row sees only the rows strictly before it.
+    ``rows`` is the number of rows, where it is known already.
     """
     order = list(order)
-    data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order)
+    data, buckets = add_bucket(df, order[0], rows_per_bucket, order=order, rows=rows)
     upper = 0 if inclusive else -1
     if buckets == 1:
         # Bounded by rows_per_bucket rows, so one ordered task is fine.

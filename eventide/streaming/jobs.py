@@ -177,8 +177,8 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
     Per batch, the pending rows left by the previous batch and the new rows
     are numbered in ``seq`` order (bucketed global scan); full groups are
     written by the executors, one sink write per group and many writes to a
-    file, and the remainder
-    becomes the new pending state.  When the input is drained the remainder
+    file.  The remainder, which is the last few rows by ``seq``, becomes the
+    new pending state.  When the input is drained the remainder
     is written as a final short group and the pending state is cleared;
     ``flush_at_end=False`` stops without flushing, as a stop before the end
     of the input would.
@@ -204,14 +204,13 @@ def buffered_click_sink_job(spark: SparkSession, base: str, out: str | None = No
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         both = pending.before(spark, batch_id).unionByName(batch).persist()
-        numbered = global_running(both, ["seq"], {"_i": ("count", F.lit(1))})
         total = both.count()
         full = (total // group_size) * group_size
+        numbered = global_running(both, ["seq"], {"_i": ("count", F.lit(1))}, rows=total)
         numbered = numbered.withColumn("_g", F.call_function("div", F.col("_i") - 1,
                                                              F.lit(group_size)))
         deliver(numbered.where(F.col("_i") <= full), batch_id, "full")
-        pending.write(numbered.where(F.col("_i") > full).select("seq", "user_name", "url", "ts"),
-                      batch_id)
+        pending.write(both.orderBy(F.desc("seq")).limit(total - full), batch_id)
         both.unpersist()
 
     _run(source.writeStream.foreachBatch(per_batch).option(

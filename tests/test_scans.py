@@ -71,6 +71,14 @@ def test_global_running_matches_window(events, rows_per_bucket, inclusive):
     assert_same_rows(rows_of(got.select(*exp.columns)), rows_of(exp), "global_running")
 
 
+def test_known_number_of_rows_spares_the_sizing_pass(spark, events):
+    spark.sparkContext.setJobGroup("known rows", "")
+    got = global_running(events, ["seq"], {"n": ("count", F.lit(1))}, rows=600)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("known rows")
+    assert sorted(r.n for r in got.collect()) == list(range(1, 601))
+
+
 def test_keyed_history_matches_window(events):
     got = keyed_history(events, ["key"], "seq", "seq", "h", rows_per_bucket=11)
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)

@@ -97,6 +97,26 @@ def test_buffered_sink_keeps_many_writes_in_a_file(spark, source, tmp_path):
     assert len(list(tmp_path.glob("sink/*.json"))) <= 2
 
 
+def test_buffered_sink_numbers_each_batch_once(spark, tmp_path, monkeypatch):
+    """Made-up clicks: some without a user or URL, and each of them twice."""
+    clicks = [(i * 7 % 47, None if i % 5 == 0 else f"u{i}", None if i % 3 == 0 else "./a", i) for i in range(47)]
+    for i, part in enumerate((clicks[:24], clicks[24:] + clicks)):
+        os.makedirs(tmp_path / "click_events", exist_ok=True)
+        file = tmp_path / "click_events" / f"{i}.parquet"
+        pd.DataFrame(part, columns=["seq", "user_name", "url", "ts"]).to_parquet(file, index=False)
+        os.utime(file, (time.time() - 1000 + i,) * 2)
+    plans, scans = [], []
+    write, scan = jobs.VersionedState.write, partial(jobs.global_running, rows_per_bucket=8)
+    monkeypatch.setattr(jobs.VersionedState, "write", lambda self, df, batch_id: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(self, df, batch_id)))
+    monkeypatch.setattr(jobs, "global_running", lambda *a, **b: (scans.append(b.get("rows")), scan(*a, **b))[1])
+    got = jobs.buffered_click_sink_job(spark, str(tmp_path), out=f"{tmp_path}/out", max_files=1)
+    assert_same_rows(rows_of(got), clicks, "buffered sink")
+    assert jobs.FileGroupSink(f"{tmp_path}/out/sink").write_sizes(spark) == [10, 10, 10, 10, 7]
+    assert scans == [24, 27] and len(plans) == 3
+    assert not any("Window" in plan for plan in plans)  # the rows left over are found without numbering all
+
+
 def test_periodic_report_has_one_row_for_each_stretch_of_equal_counts():
     from eventide.streaming.periodic import _report
 
