rule_alert_stream_job: one call of the processor serves many users

Symptom: Nearly all time went to Python: the stateful processor was called once for each user, and where values of seq lie far apart, each action was stored in an entry of its own.
Evidence: On 200,000 actions of 20,071 users the stateful stage took 108 task seconds, and the whole job 9,220 seconds of Python CPU and 9,472 of all CPU per GB.
Fix: Users are dealt over slots, and a slot's pairs are stored in order of user and seq, in blocks cut by their number instead of by ranges of seq. A batch reads and writes only the blocks where its rows belong, and a late action still corrects the pairs around it. Checkpoints of earlier versions cannot be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1951 -> 356 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7509 -> 978 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 213 -> 223 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 1321 -> 390 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 42 -> 84 MB.

@@ -1,7 +1,8 @@
 """Alerts on pairs of actions by rules that change while actions arrive.
 
 Each user's actions are kept in state, so the previous action is known across
-micro-batches, and a late action corrects the pairs around it.  Pairs and
+micro-batches, and a late action corrects the pairs around it.  Users are dealt
+over a fixed number of slots, so one call of Python serves many.  Pairs and
 rules are stored as they arrive.  A micro-batch judges its own pairs by all
 rules known so far; a new rule also judges again the earlier pairs from its
 start on, so the order of arrival never matters.
@@ -10,6 +11,8 @@ start on, so the order of arrival never matters.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,61 +22,70 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.plans.joins import BROADCAST_ROW_LIMIT, rules_in_force
 from eventide.session import run_folder
-from eventide.streaming.sources import stream_table
+from eventide.streaming.sources import slot, stream_table
 from eventide.streaming.stateful import processed, start
 
 PAIR_SCHEMA = "user_id string, seq long, ts long, action1 string, action2 string, version long"
 EVENT_SCHEMA = f"{PAIR_SCHEMA}, rule_id long, valid_from long, is_rule boolean, batch long"
 ALERT_SCHEMA = "user_id string, seq long, rule_id long, action1 string, action2 string, version long, batch long"
-#: Range of ``seq`` whose rows of a user are stored together.
-BLOCK = 4_096
+#: Pairs that are stored together; blocks of more than twice as many are cut.
+BLOCK = 256
+#: Start of a slot's first block, before all rows.
+FIRST = (False, "", -2 ** 63)
 
 
 class ActionPairs(StatefulProcessor):
-    """Each of a user's actions with the one before it, by ``seq``.
+    """Each action of a slot's users with the same user's action before it, by ``seq``.
 
     A pair whose first action changes because a row arrived late is returned
-    again with a higher version.  Rows in order touch only the newest block."""
+    again with a higher version.  The pairs of a slot are stored in order of
+    user and ``seq``, cut into blocks of neighbours.  New rows touch only the
+    blocks where they belong, however far apart the values of ``seq`` lie."""
 
     def init(self, handle) -> None:
-        self.newest = handle.getValueState("newest", "seq long, action string, version long")
-        self.blocks = handle.getMapState("blocks", "block long", "rows string")
-
-    def rows(self, block: int) -> dict[int, list]:
-        """``seq: [ts, action]`` of the stored rows of a block."""
-        key = (block,)
-        found = json.loads(self.blocks.getValue(key)[0]) if self.blocks.containsKey(key) else {}
-        return {int(seq): row for seq, row in found.items()}
+        self.slot = handle.getValueState("slot", "starts string, version long")
+        self.blocks = handle.getMapState("blocks", "no_user boolean, user_id string, seq long", "pairs string")
+
+    def pairs(self, new: dict[tuple, tuple]) -> Iterator[tuple]:
+        """The pairs that new rows make or change.  Rows go by ``(no_user, user_id,
+        seq)``; new ones have a time and an action, and stored ones the action
+        before it as well."""
+        saved, version = self.slot.get() if self.slot.exists() else (None, 1)
+        starts = [tuple(start) for start in json.loads(saved)] if saved else [FIRST]
+        places, cuts, last = defaultdict(list), set(starts), None
+        for row in new:
+            places[bisect_right(starts, row) - 1].append(row)
+        for i in sorted({*places, *(i + 1 for i in places if i + 1 < len(starts))}):
+            # Without new rows, a block changes only if its first row follows a new one of the same user.
+            if i not in places and (last is None or last[0][:2] != starts[i][:2]):
+                continue
+            block = {tuple(row[:3]): row[3:] for row in json.loads(self.blocks.getValue(starts[i])[0])} if saved else {}
+            old = set(block)
+            block |= {row: [*new[row], block[row][2] if row in old else None] for row in places.get(i, ())}
+            before, rows = last, []
+            for row, (ts, action, first) in sorted(block.items()):
+                follows = before is not None and before[0][:2] == row[:2]
+                first = before[1] if follows else first
+                if row in new or follows and before[0] in new:
+                    yield None if row[0] else row[1], row[2], ts, first, action, version + 1 if row in old else 1
+                rows.append((*row, ts, action, first))
+                before = row, action
+            last = before if before[0] in new else None
+            size = BLOCK if len(rows) > 2 * BLOCK else len(rows)
+            for at in range(0, len(rows), size):
+                start = rows[at][:3] if at else starts[i]
+                self.blocks.updateValue(start, (json.dumps(rows[at:at + size]),))
+                cuts.add(start)
+        self.slot.update((json.dumps(sorted(cuts)), version + 1))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = {int(seq): [int(ts), None if pd.isna(action) else action]
-               for frame in rows for seq, ts, action in frame[["seq", "ts", "action"]].itertuples(index=False, name=None)}
-        newest, last, version = self.newest.get() if self.newest.exists() else (None, None, 0)
-        touched = {block: self.rows(block) for block in {seq // BLOCK for seq in new}}
-        known = {seq: row for block in touched.values() for seq, row in block.items()}
-        if newest is None or min(new) > newest:
-            known |= {} if newest is None else {newest: [0, last]}
-        else:  # late rows: their neighbours may lie in the next stored blocks to either side
-            stored = sorted(block for block, in self.blocks.keys())
-            for block in touched:
-                for near in (max((b for b in stored if b < block), default=None), min((b for b in stored if b > block), default=None)):
-                    if near is not None and near not in touched:
-                        known |= self.rows(near)
-        for seq, row in new.items():
-            touched[seq // BLOCK][seq] = row
-        for block, found in touched.items():
-            self.blocks.updateValue((block,), (json.dumps(found),))
-        known |= new
-        order = sorted(known)
-        if newest is None or order[-1] > newest:
-            newest, last = order[-1], known[order[-1]][1]
-        self.newest.update((newest, last, version + 1))
-        out = []
-        for i, seq in enumerate(order):
-            before = order[i - 1] if i else None
-            if seq in new or before in new:
-                out.append((key[0], seq, known[seq][0], None if before is None else known[before][1], known[seq][1], version + 1))
-        yield pd.DataFrame(out, columns=["user_id", "seq", "ts", "action1", "action2", "version"]).astype({"action1": object, "action2": object})
+        for frame in rows:
+            new = {}
+            for user, seq, ts, action in frame[["user_id", "seq", "ts", "action"]].itertuples(index=False, name=None):
+                named = isinstance(user, str)
+                new[not named, user if named else "", int(seq)] = int(ts), action if isinstance(action, str) else None
+            found = pd.DataFrame(self.pairs(new), columns=["user_id", "seq", "ts", "action1", "action2", "version"])
+            yield found.astype({"user_id": object, "action1": object, "action2": object})
 
     def close(self) -> None:
         pass
@@ -115,7 +127,7 @@ def rule_alert_stream_job(spark: SparkSession, base: str, out: str | None = None
     """
     out = out or run_folder(spark, "rule_alert_stream_job")
     actions = stream_table(spark, base, "user_actions", max_files).select("seq", "user_id", "action", "ts")
-    pairs = processed(actions, "user_id", ActionPairs(), PAIR_SCHEMA, "none")
+    pairs = processed(actions.withColumn("slot", slot("user_id")), "slot", ActionPairs(), PAIR_SCHEMA, "none")
     rules = stream_table(spark, base, "action_rules", max_files)
     empty = {"user_id": "string", "seq": "long", "ts": "long", "version": "long"}
     rules = rules.select(*(F.lit(None).cast(t).alias(c) for c, t in empty.items()), "action1", "action2",

@@ -113,3 +113,43 @@ def test_joined_windows():
     at, found = reports.joined(keys, windows, False)
     assert found.tolist() == [[0, 4, 2], [4, 6, 3], [7, 8, 5], [5, 9, 5]]
     assert len(reports.joined(keys[:0], windows[:0], True)[1]) == 0
+
+
+def test_action_pairs_in_any_order_of_arrival(monkeypatch):
+    """Made-up actions, some without a user or an action and some sent twice, stored in small blocks."""
+    class Stored(dict):
+        exists, containsKey, getValue, updateValue = dict.__len__, dict.__contains__, dict.__getitem__, dict.__setitem__
+        get, update = (lambda self: self[0]), (lambda self, value: self.__setitem__(0, value))
+
+    monkeypatch.setattr(rules, "BLOCK", 3)
+    rng = np.random.default_rng(3)
+    users, actions = np.array([None, "", "a", "b", "busy", "busy", "busy"], object), np.array([None, "x", "y", "z"], object)
+    for _ in range(40):
+        seq = rng.choice(10 ** 9, 60, replace=False)
+        frame = pd.DataFrame({"user_id": rng.choice(users, 60), "seq": seq, "action": rng.choice(actions, 60), "ts": seq * 2})
+        sent = frame.iloc[rng.permutation(np.append(np.arange(60), rng.integers(0, 60, 10)))]
+        slot, blocks, pairs = Stored(), Stored(), rules.ActionPairs()
+        pairs.slot, pairs.blocks = slot, blocks
+        cuts = np.sort(rng.integers(1, 70, 6))
+        frames = [sent.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, 70]) if a < b]
+        told = pd.concat(pairs.handleInputRows((0,), iter(frames), None))
+        assert not told.duplicated(["seq", "version"]).any()
+        last = told.sort_values("version").drop_duplicates("seq", keep="last").set_index("seq")
+        frame = frame.sort_values("seq")
+        frame["before"] = frame.groupby("user_id", dropna=False)["action"].shift()
+        want = {r.seq: (r.user_id, r.ts, r.before, r.action) for r in frame.itertuples()}
+        got = {r.Index: (r.user_id, r.ts, r.action1, r.action2) for r in last.itertuples()}
+        plain = lambda rows: {seq: tuple(None if pd.isna(v) else v for v in row) for seq, row in rows.items()}
+        assert plain(got) == plain(want)
+        assert len(blocks) < 30
+
+
+def test_actions_of_many_users_share_state(spark, tmp_path):
+    """Made-up actions far apart in ``seq``: each user logs in and pays."""
+    frame = pd.DataFrame({"seq": np.arange(4_000) * 10 ** 6, "user_id": [f"u{i % 2_000}" for i in range(4_000)]})
+    frame["action"], frame["ts"] = np.where(np.arange(4_000) < 2_000, "login", "pay"), np.arange(4_000)
+    frame.to_parquet(tmp_path / "user_actions.parquet", index=False)
+    pd.DataFrame({"rule_id": [1], "action1": "login", "action2": "pay", "valid_from": 3_000}).to_parquet(tmp_path / "action_rules.parquet", index=False)
+    out = f"{tmp_path}/out"
+    assert rules.rule_alert_stream_job(spark, str(tmp_path), out=out).count() == 1_000
+    assert timers.state_of(spark, out, "slot").count() <= timers.SLOTS
