@@ -1,9 +1,11 @@
 """Exact top-k search by inner product with a pivot table.
 
 Every vector's distances to the pivots are computed once.  The triangle
-inequality turns them into the highest score that a query and a candidate can
-reach.  Candidates are evaluated in the order of that bound until no bound left
-reaches the k-th best score, so nothing is missed.
+inequality turns them into the highest score that a query and any candidate of
+a tile can reach; a tile holds candidates that are near the same pivot.  The tile
+of the highest bound is evaluated first, then all whose bound reaches the k-th
+best score found there, so nothing is missed.  The scores of a tile and several
+queries come from one matrix product.
 """
 
 from __future__ import annotations
@@ -23,35 +25,40 @@ PIVOTS = 16
 #: Vectors that meet in one task: candidates, and queries.
 CANDIDATES = 8192
 QUERIES = 512
-#: Candidates of the highest bounds that are evaluated first.
-FIRST = 256
+#: Candidates that are ruled out or evaluated together, and queries.
+TILE = 256
+TOGETHER = 16
 _NONE = np.iinfo(np.int64).max  # stands for a null id
 
 
-def best(queries: dict[str, np.ndarray], others: dict[str, np.ndarray], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, its place, and the places and scores of its ``k`` best
-    among ``others``."""
-    own, far = queries["vector"], others["vector"]
-    square = (far ** 2).sum(axis=1)
-    pivots = np.ascontiguousarray(others["pivots"].T)
-    for i, query in enumerate(own):
-        apart = np.zeros(len(far), np.float32)
-        for distance, to in zip(queries["pivots"][i], pivots, strict=True):
-            np.maximum(apart, np.abs(to - distance), out=apart)
-        bound = (query @ query + square - np.maximum(0, apart * (1 - 1e-5) - 1e-2) ** 2) / 2
-        bound[others["row"] == queries["row"][i]] = -np.inf
-        order = np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else np.arange(len(bound))
-        score = far[order] @ query
-        enough = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-        if len(bound) > FIRST:
-            rest = bound >= enough
-            rest[order] = False
-            more = np.flatnonzero(rest)
-            order, score = np.append(order, more), np.append(score, far[more] @ query)
-        fine = bound[order] > -np.inf
-        order, score = order[fine], score[fine]
-        top = np.lexsort((others["vec_id"][order], -score))[:k]
-        yield i, order[top], score[top]
+def best(queries: dict[str, np.ndarray], others: dict[str, np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` best of ``others`` for each query: places of the queries and of
+    the others, and their scores.  Sorted by pivot, more are ruled out."""
+    far, starts = others["vector"], np.arange(0, len(others["row"]), TILE)
+    nearest, farthest = np.minimum.reduceat(others["pivots"], starts), np.maximum.reduceat(others["pivots"], starts)
+    square = np.maximum.reduceat((far ** 2).sum(axis=1), starts)
+    for at in range(0, len(queries["row"]), TOGETHER):
+        row, own, distance = (queries[name][at:at + TOGETHER] for name in ("row", "vector", "pivots"))
+        apart = np.maximum(nearest - distance[:, None], distance[:, None] - farthest).max(axis=2)
+        bound = ((own ** 2).sum(axis=1)[:, None] + square - np.maximum(0, apart * (1 - 1e-5) - 1e-2) ** 2) / 2
+        score, enough = np.full((len(own), len(far)), -np.inf), np.full(len(own), -np.inf)
+        for n, i in enumerate(np.argsort(-bound.max(axis=0))):
+            if (bound[:, i] >= enough).any():
+                tile = slice(starts[i], starts[i] + TILE)
+                score[:, tile] = np.where(row[:, None] == others["row"][tile], -np.inf, own @ far[tile].T)
+                if n == 0:
+                    enough = _kth(score[:, tile], k)
+        one, other = np.nonzero((score >= _kth(score, k)[:, None]) & (score > -np.inf))
+        top = np.lexsort([others["vec_id"][other], -score[one, other], one])
+        one, other = one[top], other[top]
+        first = np.arange(len(one)) - np.searchsorted(one, one) < k
+        one, other = one[first], other[first]
+        yield at + one, other, score[one, other]
+
+
+def _kth(score: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th best score of each query, if it has that many."""
+    return np.partition(score, -k, axis=1)[:, -k] if score.shape[1] >= k else np.full(len(score), -np.inf)
 
 
 def _arrays(vectors: pa.Scalar, dim: int) -> dict[str, np.ndarray]:
@@ -61,6 +68,12 @@ def _arrays(vectors: pa.Scalar, dim: int) -> dict[str, np.ndarray]:
             "vector": read("vector", np.float64).reshape(-1, dim), "pivots": read("pivots", np.float32)}
 
 
+def _by_pivot(vectors: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The vectors near the same pivot together, by their distance from it."""
+    order = np.lexsort([vectors["pivots"].min(axis=1), vectors["pivots"].argmin(axis=1)])
+    return {name: column[order] for name, column in vectors.items()}
+
+
 def _prepare(dim: int, pivots: np.ndarray | None):
     """Whole-number vectors padded to ``dim``, with their pivot distances."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +125,9 @@ def top_scores(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for queries, candidates in zip(batch["queries"], batch["others"], strict=True):
-                own, far = _arrays(queries, dim), _arrays(candidates, dim)
-                found = list(best(own, far, k))
-                sizes = [len(at) for _, at, _ in found]
-                at = np.concatenate([at for _, at, _ in found])
-                asker = np.repeat([i for i, _, _ in found], sizes)
-                columns = own["row"][asker], own["vec_id"][asker], far["vec_id"][at], np.concatenate([s for _, _, s in found]).astype(np.int64)
+                own, far = _by_pivot(_arrays(queries, dim)), _by_pivot(_arrays(candidates, dim))
+                asker, at, score = map(np.concatenate, zip(*best(own, far, k), strict=True))
+                columns = own["row"][asker], own["vec_id"][asker], far["vec_id"][at], score.astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "query_id", "vec_id", "score"])
 
     pairs = asked.join(others, "group").select("queries", "others").repartition(groups * blocks)

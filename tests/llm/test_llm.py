@@ -140,6 +140,25 @@ def test_top_scores(spark):
     assert nearest.top_scores(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [1, 40])
+def test_best_scores_of_queries_that_share_tiles(monkeypatch, spread):
+    """Made-up vectors around a few centres: equal ones, equal ids, and queries that are candidates too."""
+    monkeypatch.setattr(nearest, "TILE", 16)
+    rng = np.random.default_rng(1)
+    vectors = np.floor(rng.normal(size=(5, 3))[rng.integers(0, 5, 400)] * spread * 10 + rng.normal(size=(400, 3)) * 3)
+    pivots = np.sqrt(((vectors[:, None] - vectors[:4]) ** 2).sum(axis=2)).astype(np.float32)
+    table = {"row": np.arange(400), "vec_id": np.arange(400) // 2, "vector": vectors, "pivots": pivots}
+    others = nearest._by_pivot(table)
+    queries = {name: column[:50] for name, column in table.items()}
+    found = list(nearest.best(queries, others, 7))
+    assert len(found) == -(-50 // nearest.TOGETHER)
+    asked, at, score = map(np.concatenate, zip(*found))
+    for i in range(50):
+        want = sorted((-int(vectors[i] @ v), j // 2) for j, v in enumerate(vectors) if j != i)[:7]
+        mine = asked == i
+        assert list(zip(-score[mine], others["vec_id"][at[mine]])) == want
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b" a": -1.0, b" ab": -2.0, b"b": -1.5, b"bc": -2.5, b"c": -0.5}
     lattice = lattice_lm.Lattice(pieces)
